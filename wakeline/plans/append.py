@@ -9,12 +9,12 @@ from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.plans import star
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, ROUTES, SHIPS, SOURCE_ORDER
-from wakeline.plans.warehouse import Warehouse, highest
+from wakeline.plans.warehouse import ParquetWarehouse, highest
 from wakeline.session import run_together
 
 
 def append_records(
-    warehouse: Warehouse,
+    warehouse: ParquetWarehouse,
     records: DataFrame,
     order: Sequence[str] = SOURCE_ORDER,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
@@ -40,19 +40,13 @@ def append_records(
         after = highest(known, "month_id") if last_month_id is None else last_month_id
         warehouse.table(MONTHS).append(star.months(records, order, known, after))
 
-    in_order, *_ = run_together(
+    in_order, last_id, *_ = run_together(
         warehouse.spark,
         lambda: OrderedGroups.of(records, [], order),
+        warehouse.last_fact_id,
         lambda: add_unseen(SHIPS, star.ships_as_first_reported(records, order)),
         lambda: add_unseen(ROUTES, star.routes(records)),
         add_unseen_months,
     )
-    append_as_facts(warehouse, in_order, thresholds, tag)
-
-
-def append_as_facts(warehouse: Warehouse, records: OrderedGroups, thresholds: Thresholds, tag: str = "") -> None:
-    """Number, key, grade, stamp and append records whose dimension rows are already stored."""
-    last_id = warehouse.last_fact_id()
-    keyed = star.with_month_id(records.numbered("id", last_id).rows, warehouse.read(MONTHS))
-    facts = star.with_load_time(star.fact_columns(keyed, "month_id", "id", thresholds=thresholds))
-    warehouse.append_facts(facts, last_id + records.row_count, tag)
+    facts = star.keyed_facts(in_order, warehouse.read(MONTHS), last_id, thresholds)
+    warehouse.append_facts(facts, last_id + in_order.row_count, tag)

@@ -13,18 +13,20 @@ from wakeline.operators.constraints import cut_to_widths, is_too_wide, key_viola
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import union_all
 from wakeline.plans import star
-from wakeline.plans.append import append_as_facts
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, ROUTES, SHIPS, SOURCE_ORDER, Star
-from wakeline.plans.warehouse import QUARANTINED_RECORDS, REFUSED_LINES, Warehouse
-from wakeline.schema import LABELS, TEXT_WIDTHS
+from wakeline.plans.warehouse import Warehouse
+from wakeline.schema import LABELS, widths_of
 from wakeline.session import run_together
 from wakeline.sources.csv_files import FILE_ORDER, extract
 from wakeline.sources.scratch import materialize, scratch_scope
+from wakeline.sources.table import Table
 from wakeline.sources.text_lines import read_lines
 
 log = logging.getLogger(__name__)
 
-_LABEL_WIDTHS = {name: TEXT_WIDTHS[name] for name in LABELS}
+# The table of a quarantine folder that holds records which could never be stored.
+UNSTORABLE_RECORDS = "unstorable_records"
+
 _CONSTRAINTS = {"key_violations": "primary key", "orphans": "foreign key", "width_violations": "text width"}
 _COUNTS = ("incoming_rows", *_CONSTRAINTS, "rows_before")
 
@@ -46,22 +48,25 @@ class LoadReport:
     quarantined_rows: int
 
 
-def checked_load(source: str, warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> LoadReport:
+def checked_load(
+    source: str, warehouse: Warehouse, quarantine: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> LoadReport:
     """Load the CSV files at ``source`` under the warehouse's constraints, creating it if need be.
 
-    Faulty files and records that could never be stored are set aside with their reasons. Keys that
-    are already stored raise :class:`LoadRefused`, so loading the same files again writes nothing.
+    Faulty files, and records that could never be stored, go to the folder ``quarantine`` with their reasons.
+    Keys that are already stored raise :class:`LoadRefused`, so loading the same files again writes nothing.
     """
     with scratch_scope():
         extraction = extract(read_lines(warehouse.spark, source))
         judged = extraction.records.withColumn("reason", _quarantine_reason())
-        loadable = cut_to_widths(judged.where(F.isnull("reason")).drop("reason"), _LABEL_WIDTHS)
+        loadable = cut_to_widths(judged.where(F.isnull("reason")).drop("reason"), widths_of(LABELS))
         strict_append(warehouse, loadable, FILE_ORDER, thresholds)
+        unstorable = Table(warehouse.spark, f"{quarantine}/{UNSTORABLE_RECORDS}")
         refused_files, row_counts, _ = run_together(
             warehouse.spark,
-            lambda: extraction.report_faults(warehouse.table(REFUSED_LINES)),
+            lambda: extraction.report_faults(quarantine),
             judged.agg(F.count("*"), F.count("reason")).first,
-            lambda: warehouse.table(QUARANTINED_RECORDS).append(judged.where(F.isnotnull("reason"))),
+            lambda: unstorable.append(judged.where(F.isnotnull("reason"))),
         )
     report = LoadReport(refused_files, *row_counts)
     log.info("loaded %s: %s", source, report)
@@ -85,10 +90,8 @@ def strict_append(
     dimensions = {SHIPS: ships, ROUTES: routes, MONTHS: months}
     facts = star.fact_columns(star.with_month_id(records, months), "month_id", thresholds=thresholds)
     audit = _enforce(audit_append(warehouse, dimensions | {FACTS: facts}))
-    in_order, _ = run_together(
-        warehouse.spark, lambda: OrderedGroups.of(records, [], order), lambda: warehouse.append(dimensions)
-    )
-    append_as_facts(warehouse, in_order, thresholds)
+    numbered = star.keyed_facts(OrderedGroups.of(records, [], order), months, warehouse.last_fact_id(), thresholds)
+    warehouse.append(dimensions | {FACTS: numbered})
     return audit
 
 
@@ -104,7 +107,7 @@ def audit_append(warehouse: Warehouse, incoming: Star) -> DataFrame:
 
     def audit_table(name: str, rows: DataFrame) -> DataFrame:
         tallies = [
-            tally(rows, incoming_rows=1, width_violations=is_too_wide(warehouse.widths(name))),
+            tally(rows, incoming_rows=1, width_violations=is_too_wide(widths_of(rows.columns))),
             tally(stored[name], rows_before=1),
         ]
         if name == FACTS:
@@ -139,6 +142,6 @@ def _quarantine_reason() -> Column:
     null_keys = [F.when(F.isnull(key), f"{key} is null") for key in ("ship_id", "route_id")]
     too_wide = [
         F.when(stored_length(name) > width, f"{name} exceeds {width} characters")
-        for name, width in _LABEL_WIDTHS.items()
+        for name, width in widths_of(LABELS).items()
     ]
     return F.coalesce(*null_keys, *too_wide)

@@ -12,9 +12,10 @@ from wakeline.operators.ordered import number_rows
 from wakeline.plans import dashboard, maintenance, star
 from wakeline.plans.append import append_records
 from wakeline.plans.checked_load import LoadRefused, checked_load, strict_append
+from wakeline.plans.exported import restored_warehouse, scratch_warehouse
 from wakeline.plans.refresh import control_totals, refresh
 from wakeline.plans.star import FACTS, MONTHS, SHIPS, SOURCE_ORDER
-from wakeline.plans.warehouse import Warehouse, highest, read_exported_star
+from wakeline.plans.warehouse import DatabaseWarehouse, highest
 from wakeline.schema import KPIS, SOURCE_COLUMNS
 from wakeline.sources.database import DatabaseSettings, embedded_database
 from wakeline.sources.datasets import dataset_path, read_dataset, read_datasets
@@ -24,19 +25,6 @@ from wakeline.sources.scratch import materialize, scratch_folder
 _REHEARSAL_SETTINGS = {"DB_USER": "app", "DB_PASSWORD": "", "DB_HOST": "embedded", "DB_NAME": "fleet"}
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse folder without tables that lasts as long as the application."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def restored_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A scratch warehouse filled from the data folder's copy of the named tables, or of all four."""
-    warehouse = scratch_warehouse(spark)
-    warehouse.create()
-    warehouse.append(read_exported_star(spark, data_dir, *tables))
-    return warehouse
-
-
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "voyages").select("src_seq", *SOURCE_COLUMNS)
 
@@ -144,8 +132,9 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the database load on an embedded database, and return the control totals read from it."""
     with embedded_database(spark, DatabaseSettings.from_environment(_REHEARSAL_SETTINGS)) as database:
-        database.replace(star.build_star(_records(spark, data_dir)))
-        return materialize(control_totals(database))
+        warehouse = DatabaseWarehouse(database)
+        warehouse.replace(star.build_star(_records(spark, data_dir)))
+        return materialize(control_totals(warehouse))
 
 
 def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,14 +147,14 @@ def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from the archived CSV files, and return its facts."""
     warehouse = scratch_warehouse(spark)
-    refresh(dataset_path(data_dir, "voyage_csv_lines"), warehouse)
+    refresh(dataset_path(data_dir, "voyage_csv_lines"), warehouse, quarantine=warehouse.path)
     return warehouse.read(FACTS)
 
 
 def checked_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV files into an empty keyed warehouse, and return its facts."""
     warehouse = scratch_warehouse(spark)
-    checked_load(dataset_path(data_dir, "voyage_csv_lines"), warehouse)
+    checked_load(dataset_path(data_dir, "voyage_csv_lines"), warehouse, quarantine=warehouse.path)
     return warehouse.read(FACTS).withColumn("month_id", F.col("month_id").cast("int"))
 
 

@@ -14,7 +14,7 @@ from wakeline.functions.dates import month_number
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, with_grades
 from wakeline.operators.dedup import first_labels
 from wakeline.operators.joins import join_matching_nulls, lookup
-from wakeline.operators.ordered import number_rows
+from wakeline.operators.ordered import OrderedGroups, number_rows
 from wakeline.schema import FACT_VALUES, GRADES, KPIS, SHIP_COLUMNS
 from wakeline.sources.scratch import materialize
 
@@ -76,6 +76,14 @@ def with_load_time(facts: DataFrame) -> DataFrame:
     return facts.withColumn("created_at", F.lit(now.isoformat()).cast("timestamp_ntz"))
 
 
+def keyed_facts(
+    records: OrderedGroups, month_rows: DataFrame, last_id: int, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Facts ready to be appended: graded, stamped, and numbered on from ``last_id`` in the records' order."""
+    keyed = with_month_id(records.numbered("id", last_id).rows, month_rows)
+    return with_load_time(fact_columns(keyed, "month_id", "id", thresholds=thresholds))
+
+
 def dimensions(records: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> Star:
     """The three dimensions of a star that is built from these records alone."""
     month_rows = months(records, order).select("month", "month_num", F.col("month_id").cast("int"))

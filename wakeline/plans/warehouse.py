@@ -1,6 +1,7 @@
-"""The stored star: four Parquet tables under one folder."""
+"""The stored star: four tables in a Parquet folder, or in a relational database."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.operators.reshape import union_all
-from wakeline.plans.star import FACTS, MONTHS, PRIMARY_KEYS, ROUTES, SHIPS, Star
+from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, PRIMARY_KEYS, ROUTES, SHIPS, Star
 from wakeline.schema import TEXT_WIDTHS
 from wakeline.session import run_together
-from wakeline.sources.datasets import read_dataset
+from wakeline.sources.database import Database, quoted_column
 from wakeline.sources.table import Table
 
 TABLE_COLUMNS = {
@@ -25,10 +26,7 @@ TABLE_COLUMNS = {
     ),
 }
 
-# Tables beside the star, for what a load turned away.
-REFUSED_LINES, QUARANTINED_RECORDS = "refused_lines", "quarantined_records"
-
-_EXPORTED_AS = {SHIPS: "stored_ships", ROUTES: "stored_routes", MONTHS: "stored_months", FACTS: "stored_facts"}
+_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
 
 def declared_schema(table: str) -> StructType:
@@ -41,9 +39,16 @@ def declared_schema(table: str) -> StructType:
     return schema
 
 
-def read_exported_star(spark: SparkSession, data_dir: str, *tables: str) -> Star:
-    """A data folder's copy of the star: the named tables, or all four."""
-    return {table: read_dataset(spark, data_dir, _EXPORTED_AS[table]) for table in tables or _EXPORTED_AS}
+def create_statement(table: str) -> str:
+    """The SQL that declares a star table with its widths, its primary key and its foreign keys."""
+    parts = []
+    for column in declared_schema(table):
+        width = column.metadata.get("max_length")
+        kind = f"VARCHAR({width})" if width else _SQL_TYPES[column.dataType.simpleString()]
+        parts.append(f"{quoted_column(column.name)} {kind}{' PRIMARY KEY' if column.metadata['is_key'] else ''}")
+    if table == FACTS:
+        parts += [f"FOREIGN KEY ({quoted_column(key)}) REFERENCES {name}" for name, key in DIMENSION_KEYS.items()]
+    return f"CREATE TABLE {table} ({', '.join(parts)})"
 
 
 def highest(rows: DataFrame, key: str) -> int:
@@ -51,48 +56,36 @@ def highest(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Writes go to the dimensions before the facts, so that no reader meets a fact without its keys."""
+class Warehouse(ABC):
+    """What loads need of a stored star. No reader ever meets a fact before its dimension rows."""
 
     spark: SparkSession
-    path: str
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
 
+    @abstractmethod
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def create(self) -> None:
-        """Declare the keyed tables that are absent. Raises if one exists without the declared columns."""
-        for name in TABLE_COLUMNS:
-            table, schema = self.table(name), declared_schema(name)
-            table.create(schema)
-            if lacking := sorted(set(schema.names) - set(table.schema().names)):
-                raise ValueError(f"{table.path} lacks {', '.join(lacking)}; was it written by a full refresh?")
+        """One of the four tables."""
 
+    @abstractmethod
     def replace(self, star: Star) -> None:
         """Replace the given tables, schema included."""
-        self._write(star, Table.replace)
 
+    @abstractmethod
     def append(self, star: Star) -> None:
-        """Append to the given tables by column name, without any check."""
-        self._write(star, Table.append)
+        """Append to the given tables by column name."""
 
+    @abstractmethod
     def last_fact_id(self) -> int:
-        """The highest fact id. Loads note it down, so the next one needn't scan the facts."""
-        noted = self.table(FACTS).notes().get("last_id")
-        return highest(self.read(FACTS), "id") if noted is None else noted
+        """The highest fact id, or 0 without facts."""
 
-    def append_facts(self, facts: DataFrame, last_id: int, tag: str = "") -> None:
-        """Append facts that bring the table's highest id to ``last_id``."""
-        self.table(FACTS).append(facts, tag, notes={"last_id": last_id})
+    @abstractmethod
+    def _create_if_absent(self, name: str) -> None: ...
 
-    def widths(self, name: str) -> dict[str, int]:
-        """The widths that a table's text columns were declared with."""
-        schema = self.table(name).schema()
-        return {column.name: column.metadata["max_length"] for column in schema if "max_length" in column.metadata}
+    def create(self) -> None:
+        """Declare the keyed tables that are absent. Raises if one exists without the declared columns."""
+        for name in TABLE_COLUMNS:
+            self._create_if_absent(name)
+            if lacking := sorted(set(declared_schema(name).names) - set(self.read(name).columns)):
+                raise ValueError(f"{name} lacks {', '.join(lacking)}; was it written by a full refresh?")
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``table_rows`` of the four tables."""
@@ -101,16 +94,47 @@ class Warehouse:
             for name in TABLE_COLUMNS
         )
 
-    def describe(self) -> DataFrame:
-        """One row per column of the four tables: how it is declared and how full it is."""
-        return union_all(self._describe(name) for name in TABLE_COLUMNS)
-
     def register_views(self) -> None:
         """Offer the four tables, as they stand now, to ``spark.sql`` under their names."""
         for name in TABLE_COLUMNS:
             self.read(name).createOrReplaceTempView(name)
 
-    def _write(self, star: Star, write) -> None:
+
+class ParquetWarehouse(Warehouse):
+    """Four Parquet tables under one folder. Keys and widths are declared, and checked by the loads."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}")
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+    def replace(self, star: Star) -> None:
+        self._write(star, Table.replace)
+
+    def append(self, star: Star) -> None:
+        self._write(star, Table.append)
+
+    def append_facts(self, facts: DataFrame, last_id: int, tag: str = "") -> None:
+        """Append facts once per ``tag``, noting their ``last_id`` so that the next load needn't scan for it."""
+        self.table(FACTS).append(facts, tag, notes={"last_id": last_id})
+
+    def last_fact_id(self) -> int:
+        noted = self.table(FACTS).notes().get("last_id")
+        return highest(self.read(FACTS), "id") if noted is None else noted
+
+    def describe(self) -> DataFrame:
+        """One row per column of the four tables: how it is declared and how full it is."""
+        return union_all(self._describe(name) for name in TABLE_COLUMNS)
+
+    def _create_if_absent(self, name: str) -> None:
+        self.table(name).create(declared_schema(name))
+
+    def _write(self, star: Star, write: Callable[[Table, DataFrame], None]) -> None:
         dimensions = [partial(write, self.table(name), rows) for name, rows in star.items() if name != FACTS]
         run_together(self.spark, *dimensions)
         if FACTS in star:
@@ -130,3 +154,27 @@ class Warehouse:
             for position, column in enumerate(self.table(name).schema(), start=1)
         ]
         return self.read(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+class DatabaseWarehouse(Warehouse):
+    """Four tables in a database, which enforces the keys and widths itself. Each load is one transaction."""
+
+    def __init__(self, database: Database):
+        self.spark = database.spark
+        self.database = database
+
+    def read(self, name: str) -> DataFrame:
+        return self.database.read(name, split_by="month_id" if name == FACTS else None)
+
+    def replace(self, star: Star) -> None:
+        self.database.replace(star)
+
+    def append(self, star: Star) -> None:
+        self.database.append(star)
+
+    def last_fact_id(self) -> int:
+        return max(self.database.extremes(FACTS, "id"))
+
+    def _create_if_absent(self, name: str) -> None:
+        if not self.database.has_table(name):
+            self.database.execute(create_statement(name))

@@ -62,4 +62,6 @@ def incoming_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the archived CSV files, leaving out the faulty ones."""
-    return summary.explore(extract(read_lines(spark, dataset_path(data_dir, "voyage_csv_lines"))).records)
+    extraction = extract(read_lines(spark, dataset_path(data_dir, "voyage_csv_lines")))
+    extraction.report_faults()
+    return summary.explore(extraction.records)

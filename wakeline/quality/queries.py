@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.constraints import width_violations
+from wakeline.plans.exported import read_exported_star
 from wakeline.plans.star import dimensions
-from wakeline.plans.warehouse import read_exported_star
 from wakeline.quality import deliveries, keys, labels, measures
-from wakeline.schema import LABELS, SOURCE_COLUMNS, TEXT_WIDTHS
+from wakeline.schema import LABELS, SOURCE_COLUMNS, widths_of
 from wakeline.sources.datasets import read_dataset
 
 
@@ -48,8 +48,7 @@ def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts of the records that are too wide for their warehouse column."""
-    widths = {name: TEXT_WIDTHS[name] for name in LABELS}
-    return width_violations(read_dataset(spark, data_dir, "voyages"), "src_seq", widths)
+    return width_violations(read_dataset(spark, data_dir, "voyages"), "src_seq", widths_of(LABELS))
 
 
 def missing_emissions_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Column names, types and text widths shared by all jobs."""
 
+from collections.abc import Iterable
+
 # The ten columns of a fuel record, in source order.
 SOURCE_COLUMNS = (
     "ship_id",
@@ -49,3 +51,8 @@ TEXT_WIDTHS = {
     "eff_grade": 1,
     "co2_grade": 1,
 }
+
+
+def widths_of(columns: Iterable[str]) -> dict[str, int]:
+    """The widths of those columns that hold text."""
+    return {name: TEXT_WIDTHS[name] for name in columns if name in TEXT_WIDTHS}

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # The order in which records count as having arrived.
 FILE_ORDER = ("file_name", "line_no")
 
+# The table of a quarantine folder that holds faulty lines.
+REFUSED_LINES = "refused_lines"
+
 # Fields that mean "no value" in any column, quoted or not.
 NULL_TOKENS = (
     "",
@@ -60,10 +63,10 @@ class Extraction:
     records: DataFrame
     faults: DataFrame
 
-    def report_faults(self, quarantine: Table | None = None, tag: str = "") -> int:
-        """Log how many files were refused, add their faulty lines to ``quarantine``, and return the number."""
-        if quarantine is not None:
-            quarantine.append(self.faults, tag)
+    def report_faults(self, quarantine: str | None = None, tag: str = "") -> int:
+        """Log and return the number of refused files, and add their faulty lines to the folder ``quarantine``."""
+        if quarantine:
+            Table(self.faults.sparkSession, f"{quarantine}/{REFUSED_LINES}").append(self.faults, tag)
         files, first = self.faults.agg(F.count_distinct("file_name"), F.min("file_name")).first()
         if files:
             log.warning("refused %d faulty CSV files, the first being %s", files, first)

@@ -16,7 +16,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "csv")
     unpack_lines(read_dataset(spark, data_dir, "voyage_csv_lines"), f"{folder}/files")
     extraction = extract(read_unpacked_lines(spark, f"{folder}/files"))
-    extraction.report_faults(Table(spark, f"{folder}/refused_lines"))
+    extraction.report_faults(folder)
     return number_rows(extraction.records, FILE_ORDER, "src_seq").select(*FILE_ORDER, "src_seq", *SOURCE_COLUMNS)
 
 

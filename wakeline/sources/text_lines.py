@@ -4,7 +4,7 @@ Lines come from a folder of text files, or from a line archive, which is a Parqu
 those three columns. Either way a large file is read by many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import lookup
@@ -19,9 +19,7 @@ def read_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
     """
     if isinstance(source, str) and source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["voyage_csv_lines"]).parquet(source)
-    # Spark reports names URL-encoded, but leaves plus signs as they are.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return _number_lines(spark.read.text(source).withColumn("file_name", name))
+    return _number_lines(spark.read.text(source).withColumn("file_name", _unescaped(F.col("_metadata.file_name"))))
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
@@ -32,7 +30,13 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
 
 def read_unpacked_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files that are stored in parts, as :func:`unpack_lines` leaves them."""
-    return _number_lines(spark.read.schema("value string, file_name string").text(folder))
+    subfolder = _unescaped(F.regexp_extract("_metadata.file_path", "/file_name=([^/]*)/[^/]*$", 1))
+    return _number_lines(spark.read.text(folder, recursiveFileLookup=True).withColumn("file_name", _unescaped(subfolder)))
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo the percent-encoding that Spark gives paths and partition values. It leaves plus signs alone."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _number_lines(text: DataFrame) -> DataFrame:

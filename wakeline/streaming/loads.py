@@ -1,16 +1,20 @@
 """The daily load: files that arrived since the last run go into the star, exactly once."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.plans.append import append_records
 from wakeline.plans.star import FACTS, SOURCE_ORDER
-from wakeline.plans.warehouse import REFUSED_LINES, Warehouse
+from wakeline.plans.warehouse import ParquetWarehouse
 from wakeline.sources.csv_files import FILE_ORDER, extract
 from wakeline.sources.text_lines import read_lines
 from wakeline.streaming.job import StreamJob
 
 _FILES_PER_BATCH = 10_000
+# Spark reads a path as a pattern, so these must be escaped in a file's name.
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class RecordLoad(StreamJob):
@@ -18,7 +22,7 @@ class RecordLoad(StreamJob):
 
     caches_batch = True
 
-    def __init__(self, warehouse: Warehouse, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    def __init__(self, warehouse: ParquetWarehouse, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.thresholds = thresholds
@@ -32,8 +36,9 @@ class RecordLoad(StreamJob):
 
 
 class CsvFileLoad(RecordLoad):
-    """Appends the CSV files of an inbox to a warehouse. Faulty files are refused whole and reported.
+    """Appends the CSV files of an inbox to a warehouse. Faulty files are refused whole.
 
+    Their faulty lines are kept in the job's folder.
     The stream carries only the names of new files, as each file must be read with its own header.
     """
 
@@ -46,6 +51,7 @@ class CsvFileLoad(RecordLoad):
         return files.select("path")
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        extraction = extract(read_lines(self.spark, [file.path for file in batch.collect()]))
-        extraction.report_faults(self.warehouse.table(REFUSED_LINES), tag)
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in batch.collect()]
+        extraction = extract(read_lines(self.spark, paths))
+        extraction.report_faults(self.folder, tag)
         append_records(self.warehouse, extraction.records, FILE_ORDER, self.thresholds, tag)

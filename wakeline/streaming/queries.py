@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.plans.queries import restored_warehouse
+from wakeline.plans.exported import restored_warehouse
 from wakeline.schema import AMOUNTS, SOURCE_COLUMNS
 from wakeline.sources.datasets import read_dataset
 from wakeline.sources.scratch import scratch_folder
