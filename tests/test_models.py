@@ -1,13 +1,14 @@
 """Fitted results against brute force in pandas, and predictions against held-out rows."""
 
 import math
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table
+from tests.conftest import AT_SCALE, settings_applied
 from tests.frames import measured_voyages, read_frame
 from tests.records import dataset_rows
 from wakeline.catalog import area_queries
@@ -21,15 +22,36 @@ from wakeline.sources.datasets import dataset_path, read_dataset
 ERROR_SHARE = 0.65
 
 
+def run_all_models(spark, data_dir):
+    """Every model's result as a pandas frame. They are tiny, so they are computed side by side."""
+    models = area_queries("models")
+    runs = [lambda query=query: query(spark, data_dir).toArrow().to_pandas() for query in models.values()]
+    return dict(zip(models, run_together(spark, *runs)))
+
+
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir):
+    @cache
+    def of(data_dir):
+        with settings_applied(spark, AT_SCALE if data_dir == awkward_dir else {}):
+            return run_all_models(spark, data_dir)
+
+    return of
+
+
 def by_record(result):
-    return result.toPandas().set_index("src_seq").sort_index()
+    return result.set_index("src_seq").sort_index()
+
+
+def keyed(result, key_columns):
+    return {row[:key_columns]: row[key_columns:] for row in result.itertuples(index=False)}
 
 
 def assert_all_positive(values):
     assert (np.isfinite(values) & (values > 0)).all()
 
 
-def test_ship_and_route_effects(spark, data_dir):
+def test_ship_and_route_effects(results, data_dir):
     rows = measured_voyages(data_dir).dropna(subset=["ship_id", "route_id"])
     y = np.log(rows.fuel_per_nm) - np.log(rows.fuel_per_nm).mean()
     route = 0
@@ -41,10 +63,10 @@ def test_ship_and_route_effects(spark, data_dir):
         for kind, effect in (("ship", ship), ("route", route))
         for name, effects in effect.groupby(rows[f"{kind}_id"])
     }
-    assert {row[:2]: row[2:] for row in queries.ship_route_effects(spark, data_dir).collect()} == expected
+    assert keyed(results(data_dir)["ship_route_effects"], 2) == expected
 
 
-def test_natural_breaks(spark, data_dir):
+def test_natural_breaks(results, data_dir):
     expected = {}
     for kpi, cuts in (("fuel_per_nm", [21.1, 34.2]), ("co2_per_nm", [58.6, 95.0])):
         values = measured_voyages(data_dir)[kpi]
@@ -54,38 +76,40 @@ def test_natural_breaks(spark, data_dir):
         for band, (letter, cut) in enumerate(zip("ABC", [*cuts, math.inf])):
             inside = values[np.digitize(values, cuts) == band]
             expected[kpi, letter] = pytest.approx((cut, len(inside), inside.mean()), rel=1e-9)
-    found = queries.natural_grade_breaks(spark, data_dir).fillna({"upper_cut": math.inf})
-    assert {row[:2]: row[2:] for row in found.collect()} == expected
+    assert keyed(results(data_dir)["natural_grade_breaks"].fillna({"upper_cut": math.inf}), 2) == expected
 
 
-def huber_line(x, y):
-    weights = np.ones(len(x))
+def huber_curve(distances, fuel):
+    x, y, weights = np.log(distances), np.log(fuel), np.ones(len(fuel))
     for _ in range(500):
         slope, intercept = np.polyfit(x, y, 1, w=np.sqrt(weights))
         weights = 0.3 / np.maximum(abs(y - intercept - slope * x), 0.3)
     return math.exp(intercept), slope
 
 
-def test_fuel_curves_reach_the_huber_minimum(spark, data_dir):
+def test_fuel_curves_reach_the_huber_minimum(results, data_dir):
     expected = {
-        kind: pytest.approx((len(rows), *huber_line(*np.log(rows[["distance", "fuel_consumption"]].values.T))), rel=1e-7)
+        (kind,): pytest.approx((len(rows), *huber_curve(rows.distance, rows.fuel_consumption)), rel=1e-7)
         for kind, rows in measured_voyages(data_dir).groupby("ship_type")
         if len(rows) >= 30
     }
-    assert {row.ship_type: row[1:] for row in queries.robust_fuel_curve(spark, data_dir).collect()} == expected
+    assert keyed(results(data_dir)["robust_fuel_curve"], 1) == expected
 
 
 def test_a_curve_is_found_even_if_least_squares_starts_far_from_every_record(spark):
     distances = np.arange(1.0, 61.0)
     fuel = 20 * distances * np.where(distances % 3 == 0, 1e6, 1)
-    rows = [{"ship_type": "Tug", "distance": d, "fuel_consumption": f, "co2_emissions": 1.0} for d, f in zip(distances, fuel)]
+    rows = [
+        {"ship_type": "Tug", "distance": distance, "fuel_consumption": litres, "co2_emissions": 1.0}
+        for distance, litres in zip(distances, fuel)
+    ]
     one_distance = [row | {"ship_type": "Ferry", "distance": 5.0} for row in rows]
     (curve,) = fuel_curves(dataset_rows(spark, "voyages", rows + one_distance)).collect()
-    assert curve[2:] == pytest.approx(huber_line(np.log(distances), np.log(fuel)), rel=1e-7)
+    assert curve[2:] == pytest.approx(huber_curve(distances, fuel), rel=1e-7)
 
 
-def test_profiles_are_tight_clusters(spark, sample_dir):
-    ships = queries.ship_profile_clusters(spark, sample_dir).toPandas().set_index("ship_id").sort_index()
+def test_profiles_are_tight_clusters(results, sample_dir):
+    ships = results(sample_dir)["ship_profile_clusters"].set_index("ship_id").sort_index()
     rows = measured_voyages(sample_dir).dropna(subset=["engine_efficiency"])
     means = rows.groupby("ship_id").mean(numeric_only=True)[rows.groupby("ship_id").size() >= 5]
     traits = [means.fuel_consumption / means.distance, means.co2_emissions / means.distance]
@@ -107,17 +131,18 @@ def test_few_distinct_ships_get_a_profile_each(spark, places):
     assert clusters == set(range(places))
 
 
-def test_fuel_predictions_beat_the_median_rate(spark, sample_dir):
-    rows, found = measured_voyages(sample_dir), by_record(queries.fuel_consumption_model(spark, sample_dir))
+def test_fuel_predictions_beat_the_median_rate(results, sample_dir):
+    rows, found = measured_voyages(sample_dir), by_record(results(sample_dir)["fuel_consumption_model"])
     assert list(found.held_out) == list(rows.index % 5 == 0)
     assert_all_positive(found.predicted_fuel)
     naive = rows.distance * rows.fuel_per_nm[~found.held_out].median()
-    error, naive_error = (abs(guess / rows.fuel_consumption - 1)[found.held_out].median() for guess in (found.predicted_fuel, naive))
+    actual = rows.fuel_consumption[found.held_out]
+    error, naive_error = (abs(guess / actual - 1).median() for guess in (found.predicted_fuel, naive))
     assert error <= ERROR_SHARE * naive_error
 
 
-def test_grade_forecasts_beat_the_commonest_grade_and_are_calibrated(spark, sample_dir):
-    found = by_record(queries.grade_classifier(spark, sample_dir))
+def test_grade_forecasts_beat_the_commonest_grade_and_are_calibrated(results, sample_dir):
+    found = by_record(results(sample_dir)["grade_classifier"])
     chances = found[["p_a", "p_b", "p_c"]].values
     assert list(found.index) == list(measured_voyages(sample_dir).index)
     assert (chances >= 0).all() and np.allclose(chances.sum(axis=1), 1)
@@ -129,8 +154,8 @@ def test_grade_forecasts_beat_the_commonest_grade_and_are_calibrated(spark, samp
     assert 1 - chances[found.held_out].max(axis=1).mean() == pytest.approx(error, abs=0.04)
 
 
-def test_anomalies_are_the_top_hundredth_and_include_the_gross_ones(spark, sample_dir):
-    rows, found = measured_voyages(sample_dir), by_record(queries.fuel_anomaly_model(spark, sample_dir))
+def test_anomalies_are_the_top_hundredth_and_include_the_gross_ones(results, sample_dir):
+    rows, found = measured_voyages(sample_dir), by_record(results(sample_dir)["fuel_anomaly_model"])
     assert np.allclose(found.score, abs(np.log(rows.fuel_consumption / found.expected_fuel)))
     assert set(found.index[found.flagged]) == set(found.score.nlargest(math.ceil(len(rows) / 100)).index)
     assert found.score.median() <= ERROR_SHARE * abs(np.log(rows.fuel_per_nm / rows.fuel_per_nm.median())).median()
@@ -140,12 +165,12 @@ def test_anomalies_are_the_top_hundredth_and_include_the_gross_ones(spark, sampl
     assert found.flagged[gross].mean() >= 0.8
 
 
-def test_arrivals_beat_the_median_speed(spark, sample_dir):
+def test_arrivals_beat_the_median_speed(results, sample_dir):
     logs = read_frame(sample_dir, "passage_logs").drop_duplicates().query("distance > 0").set_index("passage_id")
     hours = ((logs.arrived_at - logs.sailed_at).dt.total_seconds() / 3600).where(lambda hours: hours > 0)
     naive = logs.distance * (hours / logs.distance)[logs.arrived_at < "2025-09-01"].median()
 
-    found = queries.arrival_time_model(spark, sample_dir).toPandas().set_index("passage_id")
+    found = results(sample_dir)["arrival_time_model"].set_index("passage_id")
     assert sorted(found.index) == sorted(logs.index[logs.sailed_at >= "2025-09-01"])
     assert np.allclose(found.actual_hours, hours[found.index], equal_nan=True)
     assert_all_positive(found.predicted_hours)
@@ -155,31 +180,33 @@ def test_arrivals_beat_the_median_speed(spark, sample_dir):
     assert error <= ERROR_SHARE * naive_error
 
 
-def test_every_odd_row_gets_a_usable_prediction(spark_at_scale, awkward_dir):
-    anomalies, arrivals = run_together(
-        spark_at_scale,
-        lambda: by_record(queries.fuel_anomaly_model(spark_at_scale, awkward_dir)),
-        lambda: queries.arrival_time_model(spark_at_scale, awkward_dir).toPandas(),
-    )
-    assert list(anomalies.index) == list(measured_voyages(awkward_dir).index)
-    assert set(anomalies.index[anomalies.flagged]) == set(anomalies.score.nlargest(math.ceil(len(anomalies) / 100)).index)
+def test_every_odd_row_gets_a_usable_prediction(results, awkward_dir):
+    found, records = results(awkward_dir), measured_voyages(awkward_dir)
+    for name in ("fuel_consumption_model", "grade_classifier", "fuel_anomaly_model"):
+        assert list(by_record(found[name]).index) == list(records.index)
+    anomalies = by_record(found["fuel_anomaly_model"])
+    assert set(anomalies.index[anomalies.flagged]) == set(anomalies.score.nlargest(math.ceil(len(records) / 100)).index)
     assert_all_positive(anomalies.expected_fuel)
-    assert_all_positive(arrivals.predicted_hours)
+    assert_all_positive(found["fuel_consumption_model"].predicted_fuel)
+    assert_all_positive(found["arrival_time_model"].predicted_hours)
+    assert np.allclose(found["grade_classifier"].eval("p_a + p_b + p_c"), 1)
 
 
-def test_held_out_outcomes_have_no_influence_on_predictions(spark, awkward_dir, tmp_path):
+def test_held_out_outcomes_have_no_influence_on_predictions(spark, results, awkward_dir, tmp_path):
     inflated = F.when(F.col("src_seq") % 5 == 0, 50).otherwise(1)
     outcomes = {name: F.col(name) * inflated for name in ("fuel_consumption", "co2_emissions")}
-    read_dataset(spark, awkward_dir, "voyages").withColumns(outcomes).write.parquet(dataset_path(str(tmp_path), "voyages"))
+    altered = read_dataset(spark, awkward_dir, "voyages").withColumns(outcomes)
+    altered.write.parquet(dataset_path(str(tmp_path), "voyages"))
 
-    def predictions(query, column, folder):
-        return lambda: query(spark, folder).select("src_seq", F.round(column, 5).alias(column)).toArrow()
-
-    for query, column in ((queries.fuel_consumption_model, "predicted_fuel"), (queries.grade_classifier, "p_b")):
-        assert_same_table(*run_together(spark, *[predictions(query, column, data) for data in (awkward_dir, str(tmp_path))]))
+    fuel, grades = run_together(
+        spark,
+        lambda: by_record(queries.fuel_consumption_model(spark, str(tmp_path)).toPandas()),
+        lambda: by_record(queries.grade_classifier(spark, str(tmp_path)).toPandas()),
+    )
+    assert np.allclose(fuel.predicted_fuel, by_record(results(awkward_dir)["fuel_consumption_model"]).predicted_fuel)
+    assert np.allclose(grades.p_b, by_record(results(awkward_dir)["grade_classifier"]).p_b)
 
 
-def test_models_accept_empty_input(spark, empty_dir):
-    models = area_queries("models")
-    sizes = run_together(spark, *[lambda query=query: len(query(spark, empty_dir).collect()) for query in models.values()])
-    assert dict(zip(models, sizes)) == dict.fromkeys(models, 0) | {"natural_grade_breaks": 6}
+def test_models_accept_empty_input(results, empty_dir):
+    sizes = {name: len(result) for name, result in results(empty_dir).items()}
+    assert sizes == dict.fromkeys(sizes, 0) | {"natural_grade_breaks": 6}

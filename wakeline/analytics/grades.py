@@ -51,11 +51,11 @@ def quartile_thresholds(records: DataFrame) -> DataFrame:
     return order_statistics(values, ["column_index", "ship_type"], "value", positions).select(
         name_at(KPIS).alias("kpi"),
         "ship_type",
-        F.col("n").alias("records"),
+        F.col("group_rows").alias("records"),
         *positions,
         F.col("cut_a_below").alias("grade_a"),
         (F.col("cut_b_below") - F.col("cut_a_below")).alias("grade_b"),
-        (F.col("n") - F.col("cut_b_below")).alias("grade_c"),
+        (F.col("group_rows") - F.col("cut_b_below")).alias("grade_c"),
     )
 
 

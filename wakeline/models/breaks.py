@@ -1,6 +1,6 @@
 """Grade thresholds at the natural breaks of the data, found by k-means in one dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, measured, with_kpis
@@ -14,14 +14,26 @@ def natural_breaks(records: DataFrame, start: Thresholds = DEFAULT_THRESHOLDS, p
     A pass is one scan of two columns that yields six rows. Cuts stay put while a grade is empty.
     """
     values = materialize(with_kpis(measured(records)).select(*KPIS))
+    summary = F.array(*[grade for kpi in KPIS for grade in _grade_summaries(kpi)]).alias("grades")
+
+    def graded_by(cuts: dict[str, tuple[float, float]]) -> DataFrame:
+        with_cuts = values.withColumns({f"{kpi}_cuts": F.lit(list(pair)) for kpi, pair in cuts.items()})
+        return with_cuts.agg(summary).selectExpr("inline(grades)")
+
     cuts = start.by_kpi()
     for _ in range(passes):
-        means = {(row.kpi, row.grade): row.mean for row in _grade_summary(values, cuts).collect()}
+        means = {(row.kpi, row.grade): row.mean for row in graded_by(cuts).collect()}
         moved = {kpi: _midpoints([means[kpi, letter] for letter in "ABC"], cuts[kpi]) for kpi in cuts}
         if moved == cuts:
             break
         cuts = moved
-    return _grade_summary(values, cuts)
+
+    upper_cuts = [
+        F.when((F.col("kpi") == kpi) & (F.col("grade") == letter), float(cut))
+        for kpi, pair in cuts.items()
+        for letter, cut in zip("AB", pair)
+    ]
+    return graded_by(cuts).select("kpi", "grade", F.coalesce(*upper_cuts).alias("upper_cut"), "records", "mean")
 
 
 def _midpoints(means: list[float | None], unchanged: tuple[float, float]) -> tuple[float, float]:
@@ -31,19 +43,15 @@ def _midpoints(means: list[float | None], unchanged: tuple[float, float]) -> tup
     return (best + middle) / 2, (middle + worst) / 2
 
 
-def _grade_summary(values: DataFrame, cuts: dict[str, tuple[float, float]]) -> DataFrame:
-    grades = []
-    for kpi, (lower, upper) in cuts.items():
-        value = F.col(kpi)
-        bands = [("A", lower, value < lower), ("B", upper, (value >= lower) & (value < upper)), ("C", None, value >= upper)]
-        grades += [
-            F.struct(
-                F.lit(kpi).alias("kpi"),
-                F.lit(letter).alias("grade"),
-                F.lit(cut).cast("double").alias("upper_cut"),
-                F.count_if(inside).alias("records"),
-                F.avg(F.when(inside, value)).alias("mean"),
-            )
-            for letter, cut, inside in bands
-        ]
-    return values.agg(F.array(*grades).alias("grades")).select(F.inline("grades"))
+def _grade_summaries(kpi: str) -> list[Column]:
+    value, lower, upper = F.col(kpi), F.col(f"{kpi}_cuts")[0], F.col(f"{kpi}_cuts")[1]
+    bands = {"A": value < lower, "B": (value >= lower) & (value < upper), "C": value >= upper}
+    return [
+        F.struct(
+            F.lit(kpi).alias("kpi"),
+            F.lit(letter).alias("grade"),
+            F.count_if(inside).alias("records"),
+            F.avg(F.when(inside, value)).alias("mean"),
+        )
+        for letter, inside in bands.items()
+    ]

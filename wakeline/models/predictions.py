@@ -11,7 +11,7 @@ from wakeline.functions.numeric import is_positive
 from wakeline.functions.text import folded
 from wakeline.models.effects import log_per_mile
 from wakeline.models.rates import RateModel
-from wakeline.operators.quantiles import order_statistics
+from wakeline.operators.ordered import OrderedGroups
 from wakeline.passages.logs import each_passage_once
 from wakeline.sources.scratch import materialize
 
@@ -58,10 +58,10 @@ def fuel_anomalies(voyages: DataFrame, one_in: int = 100) -> DataFrame:
     scored = materialize(expected.select("src_seq", "fuel_consumption", "expected_fuel", score.alias("score")))
 
     # Finding the last flagged voyage sorts one slice of the scores, where ranking would sort them all.
-    standing = F.struct((-F.col("score")).alias("negated"), "src_seq")
-    positions = {"last": lambda n: F.ceil(n / one_in) - 1}
-    last_flagged = order_statistics(scored.withColumn("standing", standing), [], "standing", positions)
-    return scored.withColumn("flagged", standing <= last_flagged.select("last").scalar())
+    by_score = OrderedGroups.of(scored.select((-F.col("score")).alias("negated"), "src_seq"), [], ["negated", "src_seq"])
+    last_flagged = by_score.ranks(lambda below, through, size: F.ceil(size / one_in).between(below + 1, through))
+    limit = last_flagged.select(F.struct("negated", "src_seq")).scalar()
+    return scored.withColumn("flagged", F.struct((-F.col("score")).alias("negated"), "src_seq") <= limit)
 
 
 def forecast_arrivals(passages: DataFrame, cut_off: str) -> DataFrame:

@@ -59,11 +59,10 @@ class RateModel:
         regression = LinearRegression(
             featuresCol="_features",
             labelCol="_log_rate",
-            weightCol="_weight",
             predictionCol="_by_conditions",
             solver="normal",
             regParam=_RIDGE,
-        ).fit(hasher.transform(_with_prior(examples)))
+        ).fit(hasher.transform(_neutral_example(examples) if types.isEmpty() else examples))
         linear = PipelineModel([hasher, regression])
 
         cap = _RESIDUAL_CAP * regression.summary.rootMeanSquaredError
@@ -99,7 +98,7 @@ def _with_own_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"_type": ship_type, "_log_distance": F.log("distance")})
 
 
-def _with_prior(examples: DataFrame) -> DataFrame:
-    """Add a next to weightless belief in a rate of one, so that even a fleet without history gets a model."""
-    prior = examples.sparkSession.range(1).select(F.lit(0.0).alias("_log_rate"), F.lit(1e-9).alias("_weight"))
-    return examples.withColumn("_weight", F.lit(1.0)).unionByName(prior, allowMissingColumns=True)
+def _neutral_example(examples: DataFrame) -> DataFrame:
+    """A single row without conditions and with a rate of one, so that a fleet without history gets a model too."""
+    row = examples.sparkSession.range(1).select(F.lit(0.0).alias("_log_rate"))
+    return examples.unionByName(row, allowMissingColumns=True)

@@ -12,24 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.wakeline.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 1000
+_DEFAULT_MIN_SLICE_ROWS = 10_000
 
 # However large the input, it is cut into about this many slices at most. That bounds the cuts,
 # the sample they are taken from, and every table with one row per slice.
 MAX_SLICES = 32768
-_MIN_SLICES = 128
+_MIN_SLICES = 500
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 40
 
 
-def group_hash(keys: Sequence[Column | str]) -> Column:
+def group_hash_sql(keys: Sequence[str]) -> str:
     """A short stand-in for a group's keys. Groups that share one are merely cut alike."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-
-
-def sort_position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A struct that sorts rows by group, and by ``order`` within the group."""
-    return F.struct(group_hash(keys).alias("_group"), *order)
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
 @dataclass(frozen=True)
@@ -40,15 +35,20 @@ class HotGroups:
     row_count: int
     # The number of slices that each hot group fills, by group hash, largest first.
     slices: dict[int, int]
-    # Distinct sort positions about one slice apart, ascending, as JSON.
-    cuts: list[str]
+    # Distinct rows about one slice apart, ascending: the group hash, then each order column, as JSON.
+    cuts: list[tuple[str, ...]]
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
     def contains_row(self) -> Column:
         """Whether a row belongs to a hot group."""
-        return group_hash(self.keys).isin(*self.slices)
+        return F.expr(f"{group_hash_sql(self.keys)} IN ({', '.join(f'{group}L' for group in self.slices)})")
+
+    def slices_of_row(self) -> Column:
+        """The number of slices that a row's group fills."""
+        counts = ", ".join(f"{group}L, {slices}" for group, slices in self.slices.items())
+        return F.when(self.contains_row(), F.expr(f"map({counts})[{group_hash_sql(self.keys)}]")).otherwise(1)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups:
@@ -59,17 +59,18 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
         return HotGroups(keys, row_count, {}, [])
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(step / slice_rows, seed=0).select(sort_position(keys, order).alias("position"))
-    in_group = Window.partitionBy("position._group").orderBy("position")
+    sample = rows.select(F.expr(group_hash_sql(keys)).alias("_group"), *order).sample(step / slice_rows, seed=0)
+    in_group = Window.partitionBy("_group").orderBy("_group", *order)
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = sample.withColumns({"nth": F.row_number().over(in_group), "size": F.count("*").over(whole_group)})
-    cuts = sorted(
-        numbered.where((F.col("size") >= 2 * step) & (F.col("nth") % step == 0))
-        .select("position._group", "nth", F.to_json("position"))
+    numbered = sample.withColumns({"_nth": F.row_number().over(in_group), "_size": F.count("*").over(whole_group)})
+    picked = sorted(
+        numbered.where((F.col("_size") >= 2 * step) & (F.col("_nth") % step == 0))
+        .select("_group", "_nth", *[F.to_json(F.array(name)) for name in order])
         .collect()
     )
-    slices = dict(Counter(group for group, _, _ in cuts).most_common())
-    return HotGroups(keys, row_count, slices, list(dict.fromkeys(position for _, _, position in cuts)))
+    slices = dict(Counter(row["_group"] for row in picked).most_common())
+    cuts = [(str(group), *[in_brackets[1:-1] for in_brackets in values]) for group, _, *values in picked]
+    return HotGroups(keys, row_count, slices, list(dict.fromkeys(cuts)))
 
 
 def _slice_rows(rows: DataFrame, row_count: int) -> int:

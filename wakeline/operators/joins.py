@@ -1,13 +1,12 @@
 """Joins of many rows to a keyed table that hold up when one key carries much of the data."""
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.numeric import all_of
-from wakeline.operators.hot_groups import HotGroups, find_hot_groups, group_hash
+from wakeline.operators.hot_groups import find_hot_groups
 from wakeline.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -38,23 +37,22 @@ def lookup(
     if not fits_broadcast(table):
         table = materialize(table)
     if not fits_broadcast(table) and (hot := find_hot_groups(rows, keys)):
-        table_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _salt_count(hot, table_keys) - 1)))
+        # Equal keys hash alike only if they have the same type.
+        table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.slices_of_row() - 1)))
         # The partition number tells identical rows apart and is the same when a task is run again.
-        rows = rows.withColumn(_SALT, F.spark_partition_id() % _salt_count(hot, keys))
+        rows = rows.withColumn(_SALT, F.spark_partition_id() % hot.slices_of_row())
         keys = [*keys, _SALT]
     joined = join_matching_nulls(rows, table, keys, how) if match_nulls else rows.join(table, list(keys), how)
     return joined.drop(_SALT)
 
 
-def _salt_count(hot: HotGroups, keys: Sequence[Column | str]) -> Column:
-    entries = json.dumps([{"group": group, "slices": slices} for group, slices in hot.slices.items()])
-    slices = F.map_from_entries(F.from_json(F.lit(entries), "array<struct<group: long, slices: int>>"))
-    group = group_hash(keys)
-    return F.when(group.isin(*hot.slices), slices[group]).otherwise(1)
+def keys_already_stored(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
+    """The keys of a batch that a much larger table holds.
 
-
-def stored_in_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of a partition column, so that a join reads only those."""
-    first, last = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(first), F.lit(last)))
+    Only the batch's range of the ``partition`` column is read, and it isn't shuffled while the
+    batch's keys fit a broadcast.
+    """
+    first, last = batch.agg(F.min(partition), F.max(partition)).first()
+    nearby = stored.where(F.col(partition).between(F.lit(first), F.lit(last))).select(*keys)
+    return lookup(nearby, batch.select(*keys).distinct(), keys, "left_semi").distinct()

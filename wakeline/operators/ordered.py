@@ -14,9 +14,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from wakeline.operators.hot_groups import HotGroups, find_hot_groups, sort_position
+from wakeline.operators.hot_groups import HotGroups, find_hot_groups, group_hash_sql
 from wakeline.operators.joins import join_matching_nulls
 
 _SLICE = "_slice"
@@ -36,7 +35,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Plan the slices. ``rows`` is scanned more than once, so materialize costly input first."""
         hot = find_hot_groups(rows, keys, order)
-        return cls(_with_slice(rows, sort_position(keys, order), hot.cuts), keys, order, hot)
+        return cls(_with_slice(rows, keys, order, hot.cuts), keys, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -67,11 +66,13 @@ class OrderedGroups:
         if not self.hot:
             return replace(self, sliced=summed)
 
-        carried = self._with_slice_sums(summed, rows, list(amounts)).withColumns(
-            {name: F.col(name) + F.coalesce(f"_sums.{name}.before", F.lit(0)) for name in amounts}
-            | {total: F.coalesce(f"_sums.{name}.group", total) for total, name in totals.items()}
+        carries = {f"_before_{name}": self._sum_over_slices(name, -1) for name in amounts}
+        carries |= {f"_whole_{name}": self._sum_over_slices(name, _END) for name in totals.values()}
+        carried = self._with_slice_facts(summed, rows, list(amounts), carries).withColumns(
+            {name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in amounts}
+            | {total: F.coalesce(f"_whole_{name}", total) for total, name in totals.items()}
         )
-        return replace(self, sliced=carried.drop("_sums"))
+        return replace(self, sliced=carried.drop(*carries))
 
     def look_back(self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
         """Add window columns that read at most ``depth`` earlier rows. ``order`` must not have ties."""
@@ -102,25 +103,24 @@ class OrderedGroups:
         ``needed(rows_below, rows_through, group_rows)`` keeps only some ranks. It must hold for a
         range of ranks whenever it holds for a part of it; slices that fail it are never sorted.
         """
-        rows = self.sliced.withColumn("_one", F.lit(1))
-        window = self._in_slice()
+        rows, window = self.sliced, self._in_slice()
+        all_equal = F.col(_SLICE) % 2 == 1
         if self.hot:
-            sums = F.col("_sums._one")
-            before, own = F.coalesce(sums["before"], F.lit(0)), sums["own"]
-            rows = self._with_slice_sums(rows, rows, ["_one"])
-            if needed:
-                rows = rows.where(own.isNull() | needed(before, before + own, sums["group"]))
+            extent = [self._sum_over_slices("_one", last) for last in (-1, 0, _END)]
+            facts = dict(zip(("_below", "_through", "_size"), extent))
+            facts["_needed"] = needed(*extent) if needed else F.lit(True)
+            rows = self._with_slice_facts(rows, rows.withColumn("_one", F.lit(1)), ["_one"], facts)
             # A slice of equal rows needs no sorting, so it can be spread freely however large it is.
-            all_equal = F.col(_SLICE) % 2 == 1
-            rows = rows.withColumn("_spread", F.when(all_equal, F.spark_partition_id()))
+            rows = rows.where("_needed IS NOT FALSE").withColumn("_spread", F.when(all_equal, F.spark_partition_id()))
             window = self._in_slice("_spread")
 
         below = F.rank().over(window).cast("long") - 1
         through = F.count("*").over(window.rangeBetween(_START, 0))
         size = F.count("*").over(window.rowsBetween(_START, _END))
         if self.hot:
-            below, through = before + below, before + F.when(all_equal, own).otherwise(through)
-            size = F.coalesce(sums["group"], size)
+            before = F.coalesce("_below", F.lit(0))
+            below, size = before + below, F.coalesce("_size", size)
+            through = F.when(all_equal, F.col("_through")).otherwise(before + through)
         names = ("rows_below", "rows_through", "group_rows")
         ranked = rows.withColumns(dict(zip(names, (below, through, size)))).select(*self.rows.columns, *names)
         return ranked.where(needed(*map(F.col, names))) if needed else ranked
@@ -128,47 +128,56 @@ class OrderedGroups:
     def _in_slice(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys, *more_keys).orderBy(*self.order)
 
-    def _with_slice_sums(self, target: DataFrame, source: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Give the rows of hot groups ``_sums``: each amount ``before``, in the ``own`` slice, in the ``group``."""
-        per_slice = (
-            source.where(self.hot.contains_row())
-            .groupBy(*self.keys, _SLICE)
-            .agg(*[F.sum(name).alias(name) for name in names])
-        )
-        in_group = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        sums = [
-            F.struct(
-                F.sum(name).over(in_group.rowsBetween(_START, -1)).alias("before"),
-                F.col(name).alias("own"),
-                F.sum(name).over(in_group.rowsBetween(_START, _END)).alias("group"),
-            ).alias(name)
-            for name in names
-        ]
+    def _sum_over_slices(self, amount: str, last: int) -> Column:
+        """An amount's sum from the group's first slice up to the one at offset ``last``."""
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(_START, last)
+        return F.coalesce(F.sum(amount).over(slices), F.lit(0))
+
+    def _with_slice_facts(
+        self, target: DataFrame, source: DataFrame, amounts: Sequence[str], facts: Mapping[str, Column]
+    ) -> DataFrame:
+        """Sum the source's amounts per slice of a hot group, derive ``facts`` from that, and join them to the target."""
+        sums = [F.sum(name).alias(name) for name in amounts]
+        per_slice = source.where(self.hot.contains_row()).groupBy(*self.keys, _SLICE).agg(*sums)
         # At most three rows per cut, and MAX_SLICES bounds the cuts whatever the size of the input.
-        summary = F.broadcast(per_slice.select(*self.keys, _SLICE, F.struct(*sums).alias("_sums")))
+        summary = F.broadcast(per_slice.withColumns(dict(facts)).drop(*amounts))
         return join_matching_nulls(target, summary, [*self.keys, _SLICE], "left")
 
 
-def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[tuple[str, ...]]
+) -> DataFrame:
     """Put rows that lie just before cut i in slice 2i, and rows equal to it in slice 2i + 1.
 
-    The binary search takes one projection per level, which keeps it inside generated code.
+    The binary search takes one projection per level. That keeps it in generated code, where it is
+    ten times as fast as in a higher-order function.
     """
     rows = rows.withColumn(_SLICE, F.lit(0))
     if not cuts:
         return rows
-    rows = rows.withColumn("_position", position)
-    cuts_type = ArrayType(rows.schema["_position"].dataType)
-    index, position = F.col(_SLICE), F.col("_position")
-
-    def descend(candidates: Sequence[str], goes_right: Callable[[Column], Column]) -> Column:
-        cut = F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), cuts_type), index)
-        return index * 2 + F.when(goes_right(cut), 1).otherwise(0)
-
-    for level in reversed(range(len(cuts).bit_length())):
-        midpoints = cuts[2**level - 1 :: 2 ** (level + 1)]
-        rows = rows.withColumn(_SLICE, descend(midpoints, lambda cut: cut < position))
-    return rows.withColumn(_SLICE, descend(cuts, lambda cut: cut == position)).drop("_position")
+    rows = rows.withColumn("_group", F.expr(group_hash_sql(keys)))
+    types = dict(rows.dtypes)
+
+    def compared_with(candidates: Sequence[tuple[str, ...]]) -> tuple[str, str]:
+        """SQL for whether the row is above, and whether it is equal to, the candidate at its present index."""
+        above, equal = "false", "true"
+        for name, values in reversed(list(zip(("_group", *order), zip(*candidates)))):
+            cut = f"get({_array_literal(values, types[name])}, {_SLICE})"
+            above, equal = f"`{name}` > {cut} OR (`{name}` = {cut} AND ({above}))", f"`{name}` = {cut} AND {equal}"
+        return above, equal
+
+    for depth in reversed(range(len(cuts).bit_length())):
+        above, _ = compared_with(cuts[2**depth - 1 :: 2 ** (depth + 1)])
+        rows = rows.withColumn(_SLICE, F.expr(f"2 * {_SLICE} + IF({above}, 1, 0)"))
+    _, equal = compared_with(cuts)
+    # The generator hides the levels from optimizer rules, which would inline them at exponential cost.
+    return rows.withColumn(_SLICE, F.expr(f"explode(array(2 * {_SLICE} + IF({equal}, 1, 0)))")).drop("_group")
+
+
+def _array_literal(json_values: Sequence[str], element_type: str) -> str:
+    """SQL for a constant array. The values come from the data, so they go in as bytes, which need no escaping."""
+    json_array = f"[{','.join(json_values)}]".encode()
+    return f"from_json(string(X'{json_array.hex()}'), 'array<{element_type}>')"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

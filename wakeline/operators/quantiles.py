@@ -5,7 +5,6 @@ count the rows per slice instead, and sort only the slices in which a wanted pos
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,40 +19,34 @@ from wakeline.sources.scratch import materialize
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
-    """Pick values by their position, from 0, in each group's sorted non-null values.
+    """Pick numbers by their position, from 0, in each group's sorted non-null values.
 
-    Each position is a function of the group's size. The result has the keys, the size ``n``, each
-    picked value under its name, and in ``<name>_below`` the number of values strictly below it.
+    Each position is a function of the group's size; one that falls between two values interpolates
+    them linearly. The result has the keys, ``group_rows``, each picked number under its name, and
+    in ``<name>_below`` the count of values strictly below it.
     """
+    ranks = [F.col(name) for name in ("rows_below", "rows_through", "group_rows")]
 
-    def covers(position: Callable[[Column], Column], below: Column, through: Column, size: Column) -> Column:
-        return position(size).between(below, through - 1)
+    def is_near(position: Callable[[Column], Column], below: Column, through: Column, size: Column) -> Column:
+        return (position(size) > below - 1) & (position(size) < through)
 
     values = rows.select(*keys, value).where(F.isnotnull(value))
-    picked = OrderedGroups.of(values, keys, [value]).ranks(
-        lambda *ranks: any_of(covers(position, *ranks) for position in positions.values())
+    neighbours = OrderedGroups.of(values, keys, [value]).ranks(
+        lambda *extent: any_of(is_near(position, *extent) for position in positions.values())
     )
-    below, through, size = F.col("rows_below"), F.col("rows_through"), F.col("group_rows")
-    columns = [F.max(size).alias("n")]
+    columns = []
     for name, position in positions.items():
-        here = covers(position, below, through, size)
-        columns += [F.max(F.when(here, F.col(value))).alias(name), F.max(F.when(here, below)).alias(f"{name}_below")]
-    return picked.groupBy(*keys).agg(*columns)
+        near, weight = is_near(position, *ranks), position(F.col("group_rows")) % 1
+        low, high = F.min(F.when(near, F.col(value))), F.max(F.when(near, F.col(value)))
+        columns.append(F.when(low == high, low).otherwise(low * (1 - weight) + high * weight).alias(name))
+        columns.append(F.max(F.when(near, F.col("rows_below"))).alias(f"{name}_below"))
+    return neighbours.groupBy(*keys, "group_rows").agg(*columns)
 
 
 def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Each group's size ``group_rows`` and its quantiles, interpolated linearly at position ``level * (n - 1)``."""
-
-    def neighbour(side: Callable[[Column], Column], level: float, size: Column) -> Column:
-        return side((size - 1) * level)
-
-    positions, columns = {}, []
-    for name, level in levels.items():
-        positions[f"{name}_low"] = partial(neighbour, F.floor, level)
-        positions[f"{name}_high"] = partial(neighbour, F.ceil, level)
-        low, high, weight = F.col(f"{name}_low"), F.col(f"{name}_high"), (F.col("n") - 1) * level % 1
-        columns.append(F.when(low == high, low).otherwise(low * (1 - weight) + high * weight).alias(name))
-    return order_statistics(rows, keys, value, positions).select(*keys, F.col("n").alias("group_rows"), *columns)
+    positions = {name: lambda size, level=level: (size - 1) * level for name, level in levels.items()}
+    return order_statistics(rows, keys, value, positions).select(*keys, "group_rows", *levels)
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -81,4 +74,4 @@ def with_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
     if not hot:
         return both_medians(rows, in_window)
     ordinary = both_medians(rows.where(~hot.contains_row()), in_window)
-    return ordinary.unionByName(both_medians(rows.where(hot.contains_row()), with_median))
+    return ordinary.unionByName(both_medians(materialize(rows.where(hot.contains_row())), with_median))

@@ -81,8 +81,9 @@ def strict_append(
 ) -> DataFrame:
     """Append the records' own star, one row per ship, or raise :class:`LoadRefused`. Returns the audit."""
     warehouse.create()
-    ships, routes, months = run_together(
+    in_order, ships, routes, months = run_together(
         warehouse.spark,
+        lambda: OrderedGroups.of(records, [], order),
         lambda: materialize(star.ships_as_first_reported(records, order)),
         lambda: materialize(star.routes(records)),
         lambda: star.months(records, order),
@@ -90,7 +91,7 @@ def strict_append(
     dimensions = {SHIPS: ships, ROUTES: routes, MONTHS: months}
     facts = star.fact_columns(star.with_month_id(records, months), "month_id", thresholds=thresholds)
     audit = _enforce(audit_append(warehouse, dimensions | {FACTS: facts}))
-    numbered = star.keyed_facts(OrderedGroups.of(records, [], order), months, warehouse.last_fact_id(), thresholds)
+    numbered = star.keyed_facts(in_order, months, warehouse.last_fact_id(), thresholds)
     warehouse.append(dimensions | {FACTS: numbered})
     return audit
 
@@ -101,23 +102,21 @@ def audit_append(warehouse: Warehouse, incoming: Star) -> DataFrame:
     Fact ids aren't checked. They are handed out above the highest stored one, so they can't clash.
     """
     stored = {name: warehouse.read(name) for name in incoming}
+    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in _COUNTS]
 
-    def tally(rows: DataFrame, **counts: Column | int) -> DataFrame:
-        return rows.select(*[F.lit(counts.get(name, 0)).cast("long").alias(name) for name in _COUNTS])
+    def tally(rows: DataFrame, **counts: str) -> DataFrame:
+        return rows.selectExpr(*[f"bigint({counts.get(name, 0)}) AS {name}" for name in _COUNTS])
 
     def audit_table(name: str, rows: DataFrame) -> DataFrame:
-        tallies = [
-            tally(rows, incoming_rows=1, width_violations=is_too_wide(widths_of(rows.columns))),
-            tally(stored[name], rows_before=1),
-        ]
+        measured = rows.withColumn("too_wide", is_too_wide(widths_of(rows.columns)))
+        tallies = [tally(measured, incoming_rows="1", width_violations="too_wide"), tally(stored[name], rows_before="1")]
         if name == FACTS:
             for dimension, key in DIMENSION_KEYS.items():
                 known = stored[dimension].select(key).union(incoming[dimension].select(key))
-                tallies.append(tally(orphans(rows, known, key), orphans=1))
+                tallies.append(tally(orphans(rows, known, key), orphans="1"))
         else:
             clashes = key_violations(stored[name], rows, DIMENSION_KEYS[name])
-            tallies.append(tally(clashes, key_violations=F.col("incoming_rows")))
-        totals = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in _COUNTS]
+            tallies.append(tally(clashes, key_violations="incoming_rows"))
         return union_all(tallies).agg(F.lit(name).alias("table_name"), *totals)
 
     return union_all(audit_table(name, rows) for name, rows in incoming.items())

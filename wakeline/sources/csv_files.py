@@ -6,6 +6,7 @@ with string functions and matched to their own file's header by a join.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import keep_first
 from wakeline.operators.joins import lookup
-from wakeline.schema import MEASURES, SENDER_NAMES, SOURCE_COLUMNS, SOURCE_TYPES
+from wakeline.schema import LABELS, MEASURES, SENDER_NAMES, SOURCE_COLUMNS
 from wakeline.sources.scratch import materialize
 from wakeline.sources.table import Table
 
@@ -62,12 +63,13 @@ class Extraction:
 
     records: DataFrame
     faults: DataFrame
+    refused_files: DataFrame
 
     def report_faults(self, quarantine: str | None = None, tag: str = "") -> int:
         """Log and return the number of refused files, and add their faulty lines to the folder ``quarantine``."""
         if quarantine:
             Table(self.faults.sparkSession, f"{quarantine}/{REFUSED_LINES}").append(self.faults, tag)
-        files, first = self.faults.agg(F.count_distinct("file_name"), F.min("file_name")).first()
+        files, first = self.refused_files.agg(F.count("*"), F.min("file_name")).first()
         if files:
             log.warning("refused %d faulty CSV files, the first being %s", files, first)
         return files
@@ -78,7 +80,8 @@ def extract(lines: DataFrame) -> Extraction:
     parsed = materialize(parse_lines(lines).withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
     faults = faulty_lines(parsed)
     candidates = parsed.where("is_record").select(*FILE_ORDER, *SOURCE_COLUMNS)
-    return Extraction(lookup(candidates, faults.select("file_name").distinct(), ["file_name"], "left_anti"), faults)
+    refused = materialize(faults.select("file_name").distinct())
+    return Extraction(lookup(candidates, refused, ["file_name"], "left_anti"), faults, refused)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -91,12 +94,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     * ``too_many_fields``: the record is longer than the header. A shorter one is padded with nulls.
     * ``bad_number``: a measure is neither a null token nor a decimal number.
     """
-    split = lookup(lines.withColumn("fields", _split(F.col("line"))), _headers(lines), ["file_name"])
-    texts = split.withColumns({name: _unquote(F.get("fields", f"{name}_at")) for name in SOURCE_COLUMNS})
-    values = texts.withColumns({name: F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in SOURCE_COLUMNS})
+    split = lookup(lines.withColumn("fields", _fields(F.col("line"))), _headers(lines), ["file_name"])
+    picked = split.withColumns({"labels": _values_at("label_places"), "measures": _values_at("measure_places")})
+    values = {name: F.col("labels")[nth] for nth, name in enumerate(LABELS)}
+    values |= {name: F.col("measures")[nth].try_cast("double") for nth, name in enumerate(MEASURES)}
 
     line, is_header = F.col("line"), F.col("line_no") == F.col("header_no")
-    bad_measure = F.coalesce(*[F.when(~F.col(name).rlike(_DECIMAL_NUMBER), name) for name in MEASURES])
+    bad_measure = _first_where(MEASURES, F.transform("measures", lambda text: ~text.rlike(_DECIMAL_NUMBER)))
     fault = (
         F.when(F.isnotnull("missing"), F.when(is_header, "missing_column"))
         .when(is_header, None)
@@ -104,13 +108,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.col("header_width"), "too_many_fields")
         .when(bad_measure.isNotNull(), "bad_number")
     )
-    culprit = F.when(F.col("fault") == "missing_column", F.col("missing")).when(
-        F.col("fault") == "bad_number", bad_measure
-    )
-    return values.withColumn("fault", fault).select(
+    culprit = F.when(F.col("fault") == "bad_number", bad_measure).when(is_header, F.col("missing"))
+    return picked.withColumn("fault", fault).select(
         *lines.columns,
         (~is_header & (line != "")).alias("is_record"),
-        *[F.col(name).try_cast(kind).alias(name) for name, kind in SOURCE_TYPES.items()],
+        *[values[name].alias(name) for name in SOURCE_COLUMNS],
         "fault",
         culprit.alias("column_name"),
     )
@@ -134,21 +136,36 @@ def file_accounts(parsed: DataFrame) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     """For each file: where each column stands, how wide the header is, and the first column it lacks."""
     first_lines = keep_first(lines, ["file_name"], ["line_no"])
-    names = F.transform(_split(F.regexp_replace("line", _BYTE_ORDER_MARK, "")), _unquote)
-    places = first_lines.withColumn("names", names).select(
+
+    def places(columns: Sequence[str]) -> Column:
+        sent_as = F.lit([SENDER_NAMES[name] for name in columns])
+        return F.transform(sent_as, lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+    return first_lines.withColumn("names", _fields(F.regexp_replace("line", _BYTE_ORDER_MARK, ""))).select(
         "file_name",
         F.col("line_no").alias("header_no"),
         F.size("names").alias("header_width"),
-        *[(F.array_position("names", sent) - 1).cast("int").alias(f"{name}_at") for name, sent in SENDER_NAMES.items()],
+        places(LABELS).alias("label_places"),
+        places(MEASURES).alias("measure_places"),
+        _first_where(SOURCE_COLUMNS, F.transform(places(SOURCE_COLUMNS), lambda place: place < 0)).alias("missing"),
     )
-    return places.withColumn("missing", F.coalesce(*[F.when(F.col(f"{name}_at") < 0, name) for name in SOURCE_COLUMNS]))
 
 
-def _split(line: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+def _fields(line: Column) -> Column:
+    """A line's fields without their quotes. Most lines have none, and get by without a pattern."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def _values_at(places: str) -> Column:
+    fields = F.transform(places, lambda place: F.get("fields", place))
+    return F.transform(fields, lambda field: F.when(~field.isin(*NULL_TOKENS), field))
+
+
+def _first_where(names: Sequence[str], flags: Column) -> Column:
+    return F.get(F.lit(list(names)), (F.array_position(flags, True) - 1).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.dates import seconds_between
 from wakeline.functions.kpis import with_grades
 from wakeline.operators.dedup import keep_last
-from wakeline.operators.joins import stored_in_range
+from wakeline.operators.joins import keys_already_stored
 from wakeline.schema import SOURCE_COLUMNS
 from wakeline.session import run_together
 from wakeline.sources.messages import READABLE, UNREADABLE, WITHDRAWAL, parse_messages
@@ -58,7 +58,7 @@ class MessageIngest(StreamJob):
         ).select(*self._IDENTITY, *SOURCE_COLUMNS, "sent_month")
         if not self.messages.exists():
             return deliveries.distinct()
-        stored = stored_in_range(self.messages.read(), deliveries, "sent_month")
+        stored = keys_already_stored(self.messages.read(), deliveries, self._IDENTITY, "sent_month")
         return deliveries.distinct().join(stored, self._IDENTITY, "left_anti")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import is_position
-from wakeline.operators.joins import stored_in_range
+from wakeline.operators.joins import keys_already_stored
 from wakeline.passages.tracks import FIX_KEY, FIX_PREFERENCE, kept_fixes
 from wakeline.session import run_together
 from wakeline.sources.table import MergeTable, Table
@@ -48,7 +48,7 @@ class PositionIngest(StreamJob):
         """Each fix as a summary of its own, in which it counts only if its moment isn't stored yet."""
         is_new = F.lit(True)
         if self.tracks.versions.exists():
-            stored = stored_in_range(self.tracks.versions.read(), batch, "reported_on").select(*FIX_KEY).distinct()
+            stored = keys_already_stored(self.tracks.versions.read(), batch, FIX_KEY, "reported_on")
             fixes = fixes.join(stored.withColumn("is_stored", F.lit(True)), list(FIX_KEY), "left")
             is_new = F.isnull("is_stored")
         moment = F.col("reported_at")
