@@ -93,7 +93,8 @@ def _as_sent(record: dict) -> dict:
 
 def _voyages(dice: random.Random, records: list[dict]) -> list[dict]:
     one, other = _record(dice), _record(dice)
-    files = [records[:300], records[300:560], records[560:], records[560:][::-1], records[560:], records[560:-1] + [one]]
+    original = records[560:]
+    files = [records[:300], records[300:560], original, original[::-1], original, original[:-1] + [one]]
     files += [[one, one, other], [one, other, other]]
     files += [[one | {"ship_type": "x", "fuel_type": None}], [one | {"ship_type": None, "fuel_type": "x"}]]
     rows, src_seq = [], -20
@@ -121,12 +122,13 @@ def _csv_file(dice: random.Random, records: int, quoting: int = csv.QUOTE_MINIMA
     writer.writeheader()
     for _ in range(records):
         sent = _as_sent(_record(dice)) | {"remarks": 'said "slow", twice'}
-        writer.writerow({name: dice.choice(["", "NA", "null"]) if value is None else value for name, value in sent.items()})
+        writer.writerow(sent | {name: dice.choice(["", "NA", "null"]) for name in sent if sent[name] is None})
     return text.getvalue().splitlines()
 
 
 def _csv_lines(dice: random.Random) -> list[dict]:
     header = ",".join(SENDER_NAMES.values())
+    bad_numbers = ("1d", "inf", " ", '"1,5"', "1e")
     files = {
         "large.csv": _csv_file(dice, 200),
         "Quoted 100%+.csv": _csv_file(dice, 30, csv.QUOTE_ALL),
@@ -134,7 +136,7 @@ def _csv_lines(dice: random.Random) -> list[dict]:
         "header only.csv": [header],
         "lower case.csv": [header.lower(), "S1,Tug,A-B,May,x,HFO,1,1,Calm,1,extra"],
         "long line.csv": [header, "S1,Tug,A-B,May,x,HFO,1,1,Calm,1,", "S1,Tug,A-B,May,1,HFO,1,1,Calm,1"],
-        "numbers.csv": [header, header, *[f"S1,Tug,A-B,May,1,HFO,{bad},x" for bad in ("1d", "inf", " ", '"1,5"', "1e")]],
+        "numbers.csv": [header, header, *[f"S1,Tug,A-B,May,1,HFO,{number},x" for number in bad_numbers]],
     }
     return [
         {"file_name": name, "line_no": number, "line": line}
@@ -144,13 +146,14 @@ def _csv_lines(dice: random.Random) -> list[dict]:
 
 
 def _messages(dice: random.Random) -> list[dict]:
-    odd = [None, None, "", "42", "null", "[{}]", "{}", " {} ", "{} x", "{}}", "{},{}", "{'month':'May'}", '{"month":"Ma']
+    odd = [None, None, "", "42", "null", "[{}]", "{}", " {} ", "{} x", "{}}", "{},{}"]
+    odd += ["{'month':'May'}", '{"month":"Ma']
     odd += ['{"distance":"12"}', '{"distance":"NaN"}', '{"distance":""}', '{"distance":true}', '{"distance":[1]}']
     odd += ['{"distance":12,"co2_emissions":"ignored","sender":{"distance":"nm"}}']
     payloads = odd * 2 + [json.dumps(_as_sent(_record(dice))) for _ in range(80)]
     messages = [
-        {"report_id": dice.randint(1, 40), "sent_at": START + timedelta(days=25 * dice.randint(0, 3)), "payload": payload}
-        for payload in payloads
+        {"report_id": dice.randint(1, 40), "sent_at": START + timedelta(days=25 * dice.randint(0, 3)), "payload": text}
+        for text in payloads
     ]
     deliveries = messages + dice.choices(messages, k=30) + [messages[-1]] * 70
     dice.shuffle(deliveries)

@@ -29,7 +29,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names and rows, in any row order. Floats may differ by rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    expected = pa.table([column.cast(field.type) for column, field in zip(expected, actual.schema)], actual.column_names)
+    expected = expected.cast(pa.schema(field.with_nullable(True) for field in actual.schema))
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
 

@@ -11,7 +11,8 @@ def read_frame(data_dir: str, name: str) -> pd.DataFrame:
     frame = pd.read_parquet(dataset_path(data_dir, name))
     if "fuel_consumption" not in frame:
         return frame
-    return frame.assign(fuel_per_nm=frame.fuel_consumption / frame.distance, co2_per_nm=frame.co2_emissions / frame.distance)
+    miles = frame.distance
+    return frame.assign(fuel_per_nm=frame.fuel_consumption / miles, co2_per_nm=frame.co2_emissions / miles)
 
 
 def measured_voyages(data_dir: str) -> pd.DataFrame:

@@ -49,7 +49,8 @@ def test_texts_are_measured_in_code_points_without_trailing_spaces(spark):
 
 
 def test_great_circles_cross_the_date_line_and_reach_the_antipode(spark):
-    miles = evaluate(spark, great_circle_nm, [0.0, 8.0, None], [179.5, 0.0, 0.0], [0.0, -8.0, 0.0], [-179.5, 180.0, 0.0])
+    legs = [(0.0, 179.5, 0.0, -179.5), (8.0, 0.0, -8.0, 180.0), (None, 0.0, 0.0, 0.0)]
+    miles = evaluate(spark, great_circle_nm, *zip(*legs))
     assert miles == [pytest.approx(EARTH_RADIUS_NM * pi / 180), pytest.approx(EARTH_RADIUS_NM * pi), None]
 
 

@@ -57,8 +57,9 @@ def test_types_without_a_baseline_are_rated_against_peers_of_their_size(spark):
         for tonnes in (200.0, 400.0, 800.0, 1600.0)
         for ratio in (0.5, 1.0, 2.0)
     ]
-    expected = [(letter, "fleet", pytest.approx(ratio)) for letter, ratio in zip("ACE", (0.5, 1.0, 2.0)) for _ in range(4)]
-    assert rows_of(rate(spark, *tugs), "rating", "basis", "attained_ratio") == expected
+    expected = [(letter, "fleet", pytest.approx(ratio)) for letter, ratio in zip("ACE", (0.5, 1.0, 2.0))]
+    found = rows_of(rate(spark, *tugs), "rating", "basis", "attained_ratio")
+    assert found == [rating for rating in expected for _ in range(4)]
 
 
 def test_every_ship_year_with_an_intensity_is_rated(spark, data_dir):

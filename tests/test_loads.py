@@ -31,7 +31,8 @@ def test_a_refresh_builds_the_whole_star_and_can_be_repeated(warehouse, tmp_path
     assert rows_of(warehouse.read(FACTS), *FACT_COLUMNS) == EXPECTED_FACTS
     rates = [rate for (rate,) in rows_of(warehouse.read(FACTS), "fuel_per_nm")]
     assert rates == [-inf, 20.0, 21.1, 30.0, 34.2, 34.2, inf, None, None]
-    assert runs[0][MONTHS] == [("February", 2, 3), ("January", 1, 2), ("March", 3, 1), ("jan", None, 4), (None, None, 5)]
+    months = [("February", 2, 3), ("January", 1, 2), ("March", 3, 1), ("jan", None, 4), (None, None, 5)]
+    assert runs[0][MONTHS] == months
     assert (len(runs[0][SHIPS]), len(runs[0][ROUTES])) == (7, 3)
     with pytest.raises(ValueError, match="fuel_fact lacks created_at, id"):
         warehouse.create()

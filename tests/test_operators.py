@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ def skewed(spark):
     """A third of the rows have one key and a sixth have none. Half of all values are one and the same."""
     dice = random.Random(5)
     columns = {
-        "key": [dice.choice(["hot", "hot", None, *dice.choices("abcdefghijklmnopqrstuvwxyz", k=3)]) for _ in range(600)],
+        "key": [dice.choice(["hot", "hot", None, *dice.choices(ascii_lowercase, k=3)]) for _ in range(600)],
         "seq": dice.sample(range(-(2**60), 2**60), 600),
         "value": [dice.choice([4.0, float(dice.randint(-40, 40))]) for _ in range(600)],
     }
@@ -103,7 +104,8 @@ def test_hot_and_ordinary_groups_get_exact_median_deviations(spark_at_scale, ske
     for row in rows:
         values = np.array([other.value for other in rows if other.key == row.key])
         median = np.median(values)
-        assert (row.group_rows, row.group_median, row.group_mad) == (len(values), median, np.median(abs(values - median)))
+        assert (row.group_rows, row.group_median) == (len(values), median)
+        assert row.group_mad == np.median(abs(values - median))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -121,7 +123,8 @@ def test_a_salted_lookup_matches_keys_of_different_widths(spark_at_scale):
 
 
 def test_kept_rows_stay_whole_even_where_they_are_null(spark):
-    rows = spark.createDataFrame(pa.table({"key": [None, None, "k", "k"], "label": [None, "x", "y", None], "seq": [1, 2, 3, 4]}))
+    columns = {"key": [None, None, "k", "k"], "label": [None, "x", "y", None], "seq": [1, 2, 3, 4]}
+    rows = spark.createDataFrame(pa.table(columns))
     assert rows_of(first_labels(rows, ["key"], ["label"], ["seq"])) == [("k", "y", 3), (None, None, 1)]
     assert rows_of(keep_last(rows, ["key"], ["seq"])) == [("k", None, 4), (None, "x", 2)]
 

@@ -51,8 +51,8 @@ def any_half(*columns):
 def test_the_daily_load_survives_stops_between_its_writes(spark, awkward_dir, tmp_path):
     warehouse = restored_warehouse(spark, awkward_dir)
     last_id, ships = warehouse.last_fact_id(), rows_of(warehouse.read(SHIPS))
-    records = read_dataset(spark, awkward_dir, "voyages")
-    facts = run_with_stops(RecordLoad(warehouse, str(tmp_path)), records, F.col("src_seq") < 2 * 10**15, [MONTHS, FACTS])
+    job, records = RecordLoad(warehouse, str(tmp_path)), read_dataset(spark, awkward_dir, "voyages")
+    facts = run_with_stops(job, records, F.col("src_seq") < 2 * 10**15, [MONTHS, FACTS])
     assert_matches_sql(facts.where(F.col("id") > last_id).drop("created_at"), "incremental_load_facts", awkward_dir)
     assert_matches_sql(warehouse.row_counts(), "sink_append", awkward_dir)
     assert set(ships) < set(rows_of(warehouse.read(SHIPS)))
@@ -118,7 +118,8 @@ def test_fixes_may_arrive_in_any_order(spark, awkward_dir, tmp_path):
     job, fixes = PositionIngest(spark, str(tmp_path)), read_dataset(spark, awkward_dir, "position_reports")
     result = run_with_stops(job, fixes, F.dayofmonth("received_at") > 11, ["last_positions", "tracks"])
     assert_matches_sql(result, "stream_position_ingest", awkward_dir)
-    assert_matches_sql(job.tracks.read().select("ship_id", "reported_at", "latitude", "longitude"), "kept_fixes", awkward_dir)
+    tracks = job.tracks.read().select("ship_id", "reported_at", "latitude", "longitude")
+    assert_matches_sql(tracks, "kept_fixes", awkward_dir)
     valid = fixes.where("abs(latitude) <= 90 AND abs(longitude) <= 180").count()
     assert job.quarantine.read().count() == fixes.count() - valid
     assert list(tmp_path.glob("tracks/*/reported_on=2025-03-10"))

@@ -50,12 +50,11 @@ def route_heat_map(facts: DataFrame, routes: DataFrame, months: DataFrame) -> Da
 
 def top_emitters(facts: DataFrame, per_route: int = 5) -> DataFrame:
     """The ships that emit the most CO2 on each route, with their share of the route's total."""
-    emitters = (
-        measured(facts, "route_id", "ship_id")
-        .groupBy("route_id", "ship_id")
-        .agg(F.count("*").alias("facts"), F.round(F.sum("co2_emissions"), 2).alias("co2_emissions"))
+    sailed = measured(facts, "route_id", "ship_id")
+    emitters = sailed.groupBy("route_id", "ship_id").agg(
+        F.count("*").alias("facts"), F.round(F.sum("co2_emissions"), 2).alias("co2_emissions")
     )
-    totals = emitters.groupBy("route_id").agg(F.sum("co2_emissions").alias("route_total"))
+    totals = sailed.groupBy("route_id").agg(F.sum("co2_emissions").alias("route_total"))
     leaders = top_per_group(emitters, ["route_id"], [F.desc("co2_emissions"), "ship_id"], per_route)
     share = F.try_divide("co2_emissions", "route_total").alias("route_share")
     return leaders.join(totals, "route_id").select("route_id", "place", "ship_id", "facts", "co2_emissions", share)

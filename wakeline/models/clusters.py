@@ -36,7 +36,8 @@ def ship_traits(records: DataFrame, min_records: int = 5) -> DataFrame:
 def operating_profiles(records: DataFrame, profiles: int = 4) -> DataFrame:
     """Each ship's traits and ``cluster``, by k-means on the standardised traits. The best of a few starts wins."""
     ships = materialize(ship_traits(records))
-    scales = ships.agg(*[F.array(F.avg(name), F.stddev_pop(name), F.max(name) - F.min(name)) for name in TRAITS]).first()
+    statistics = [F.array(F.avg(name), F.stddev_pop(name), F.max(name) - F.min(name)) for name in TRAITS]
+    scales = ships.agg(*statistics).first()
     standardised = [(F.col(name) - mean) / spread for name, (mean, spread, span) in zip(TRAITS, scales) if span]
     if not standardised:
         return ships.withColumn("cluster", F.lit(0))

@@ -49,11 +49,10 @@ def fuel_factors(records: DataFrame, passes: int = 10) -> DataFrame:
     """The factor by which each ship and each route multiplies the fleet's typical fuel per mile."""
     rows = measured(records, "ship_id", "route_id").withColumn("log_rate", log_per_mile("fuel_consumption"))
     typical = rows.agg(F.avg("log_rate")).first()[0]
-    tables = alternating_effects(rows, F.col("log_rate") - F.lit(typical), passes)
-    ships, routes = (
-        table.select(
-            F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("name"), "records", F.exp(f"{kind}_effect").alias("factor")
-        )
-        for kind, table in zip(("ship", "route"), tables)
-    )
-    return ships.unionByName(routes)
+    ships, routes = alternating_effects(rows, F.col("log_rate") - F.lit(typical), passes)
+
+    def as_factors(effects: DataFrame, kind: str) -> DataFrame:
+        factor = F.exp(f"{kind}_effect").alias("factor")
+        return effects.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("name"), "records", factor)
+
+    return as_factors(ships, "ship").unionByName(as_factors(routes, "route"))

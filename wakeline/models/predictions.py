@@ -58,10 +58,13 @@ def fuel_anomalies(voyages: DataFrame, one_in: int = 100) -> DataFrame:
     scored = materialize(expected.select("src_seq", "fuel_consumption", "expected_fuel", score.alias("score")))
 
     # Finding the last flagged voyage sorts one slice of the scores, where ranking would sort them all.
-    by_score = OrderedGroups.of(scored.select((-F.col("score")).alias("negated"), "src_seq"), [], ["negated", "src_seq"])
-    last_flagged = by_score.ranks(lambda below, through, size: F.ceil(size / one_in).between(below + 1, through))
-    limit = last_flagged.select(F.struct("negated", "src_seq")).scalar()
-    return scored.withColumn("flagged", F.struct((-F.col("score")).alias("negated"), "src_seq") <= limit)
+    order = ["negated_score", "src_seq"]
+    sortable = scored.withColumn("negated_score", -F.col("score"))
+    last_flagged = OrderedGroups.of(sortable, [], order).ranks(
+        lambda below, through, size: F.ceil(size / one_in).between(below + 1, through)
+    )
+    flagged = F.struct(*order) <= last_flagged.select(F.struct(*order)).scalar()
+    return sortable.select(*scored.columns, flagged.alias("flagged"))
 
 
 def forecast_arrivals(passages: DataFrame, cut_off: str) -> DataFrame:

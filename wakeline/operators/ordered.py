@@ -136,7 +136,7 @@ class OrderedGroups:
     def _with_slice_facts(
         self, target: DataFrame, source: DataFrame, amounts: Sequence[str], facts: Mapping[str, Column]
     ) -> DataFrame:
-        """Sum the source's amounts per slice of a hot group, derive ``facts`` from that, and join them to the target."""
+        """Join to the target the ``facts`` that follow from the source's sums per slice of a hot group."""
         sums = [F.sum(name).alias(name) for name in amounts]
         per_slice = source.where(self.hot.contains_row()).groupBy(*self.keys, _SLICE).agg(*sums)
         # At most three rows per cut, and MAX_SLICES bounds the cuts whatever the size of the input.

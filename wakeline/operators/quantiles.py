@@ -51,7 +51,8 @@ def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Give each row its group's median and ``group_rows``. Suits few, large groups: the rows stay put."""
-    return lookup(rows.drop("group_rows"), materialize(quantiles(rows, keys, value, {name: 0.5})), keys, match_nulls=True)
+    medians = materialize(quantiles(rows, keys, value, {name: 0.5}))
+    return lookup(rows.drop("group_rows"), medians, keys, match_nulls=True)
 
 
 def with_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -108,8 +108,8 @@ def audit_append(warehouse: Warehouse, incoming: Star) -> DataFrame:
         return rows.selectExpr(*[f"bigint({counts.get(name, 0)}) AS {name}" for name in _COUNTS])
 
     def audit_table(name: str, rows: DataFrame) -> DataFrame:
-        measured = rows.withColumn("too_wide", is_too_wide(widths_of(rows.columns)))
-        tallies = [tally(measured, incoming_rows="1", width_violations="too_wide"), tally(stored[name], rows_before="1")]
+        marked = rows.withColumn("too_wide", is_too_wide(widths_of(rows.columns)))
+        tallies = [tally(marked, incoming_rows="1", width_violations="too_wide"), tally(stored[name], rows_before="1")]
         if name == FACTS:
             for dimension, key in DIMENSION_KEYS.items():
                 known = stored[dimension].select(key).union(incoming[dimension].select(key))

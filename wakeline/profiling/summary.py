@@ -1,6 +1,6 @@
 """Counts and summary statistics of any DataFrame's columns."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ def _as_section(section: str, table: DataFrame) -> DataFrame:
     )
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], Mapping[str, Column]]) -> DataFrame:
+def _per_column(rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], dict[str, Column]]) -> DataFrame:
     """One row of aggregates per column, also for empty input."""
     structs = [
         F.struct(F.lit(name).alias("column_name"), *[value.alias(label) for label, value in aggregates(name).items()])

@@ -31,7 +31,8 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
 def read_unpacked_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files that are stored in parts, as :func:`unpack_lines` leaves them."""
     subfolder = _unescaped(F.regexp_extract("_metadata.file_path", "/file_name=([^/]*)/[^/]*$", 1))
-    return _number_lines(spark.read.text(folder, recursiveFileLookup=True).withColumn("file_name", _unescaped(subfolder)))
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    return _number_lines(text.withColumn("file_name", _unescaped(subfolder)))
 
 
 def _unescaped(name: Column) -> Column:

@@ -36,10 +36,10 @@ class RecordLoad(StreamJob):
 
 
 class CsvFileLoad(RecordLoad):
-    """Appends the CSV files of an inbox to a warehouse. Faulty files are refused whole.
+    """Appends the CSV files of an inbox to a warehouse.
 
-    Their faulty lines are kept in the job's folder.
     The stream carries only the names of new files, as each file must be read with its own header.
+    Faulty files are refused whole, and their faulty lines are kept in the job's folder.
     """
 
     caches_batch = False

@@ -51,8 +51,8 @@ class PositionIngest(StreamJob):
             stored = keys_already_stored(self.tracks.versions.read(), batch, FIX_KEY, "reported_on")
             fixes = fixes.join(stored.withColumn("is_stored", F.lit(True)), list(FIX_KEY), "left")
             is_new = F.isnull("is_stored")
-        moment = F.col("reported_at")
-        return fixes.withColumns({"fixes": is_new.cast("long"), "first_reported_at": moment, "last_reported_at": moment})
+        span = dict.fromkeys(("first_reported_at", "last_reported_at"), F.col("reported_at"))
+        return fixes.withColumns({"fixes": is_new.cast("long")} | span)
 
     @staticmethod
     def _one_per_moment(fixes: DataFrame) -> DataFrame:
