@@ -1,10 +1,11 @@
 """Comparing a query's result with that of its SQL definition."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wakeline.sources.datasets import SCHEMAS, dataset_path
@@ -30,27 +31,28 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     expected = expected.cast(pa.schema(field.with_nullable(True) for field in actual.schema))
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        for row in np.flatnonzero(~_same(actual[name], expected[name])):
+            got, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as sorted tuples with nulls last."""
-    return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=_nulls_last)
+    rows = map(tuple, (result.select(*columns) if columns else result).collect())
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding can't pair up the wrong rows."""
-    order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
-    rows = zip(*(column.to_pylist() for column in table))
-    return sorted(rows, key=lambda row: _nulls_last([row[index] for index in order]))
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
-def _nulls_last(values) -> list[tuple]:
-    return [(2, 0) if value is None else (1, 0) if value != value else (0, value) for value in values]
-
-
-def _same(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
+def _same(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        equal = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-11, equal_nan=True)
+    else:
+        equal = pc.equal(got, wanted).fill_null(True).to_numpy()
+    return equal & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
