@@ -10,7 +10,7 @@ from wakeline.operators.reshape import nans_as_nulls
 from wakeline.plans import maintenance
 from wakeline.plans.exported import restored_warehouse
 from wakeline.plans.star import FACTS, MONTHS, SHIPS
-from wakeline.plans.warehouse import declared_schema
+from wakeline.plans.warehouse import declared_schema, highest
 from wakeline.quality.deliveries import confirmed_copies, files_sent_again
 from wakeline.sources.datasets import read_dataset
 
@@ -44,6 +44,14 @@ def test_purging_removes_only_what_it_lists(spark, awkward_dir):
     assert_same_table(warehouse.read(FACTS).toArrow(), before.where(~F.col("id").isin(removed_ids)).toArrow())
 
 
+def test_the_ids_of_removed_facts_are_not_handed_out_again(spark, awkward_dir):
+    warehouse = restored_warehouse(spark, awkward_dir, FACTS)
+    last_id = warehouse.last_fact_id()
+    warehouse.remove_facts(spark.range(last_id, last_id + 1))
+    maintenance.regrade_facts(warehouse)
+    assert highest(warehouse.read(FACTS), "id") < warehouse.last_fact_id() == last_id
+
+
 def test_regrading_applies_new_thresholds_and_keeps_the_declaration(spark, awkward_dir):
     warehouse = restored_warehouse(spark, awkward_dir, FACTS)
     without_b = Thresholds(fuel_per_nm=(30.0, 30.0))

@@ -84,9 +84,9 @@ def peer_ranks(facts: DataFrame, ships: DataFrame) -> DataFrame:
     ranked = OrderedGroups.of(materialize(typed), ["route_id", "ship_type"], ["fuel_per_nm"]).ranks()
     return ranked.select(
         *typed.columns,
-        F.col("group_rows").alias("peers"),
+        F.col("rows_total").alias("peers"),
         (F.col("rows_below") + 1).alias("peer_rank"),
-        (F.col("rows_below") / F.greatest(F.col("group_rows") - 1, F.lit(1))).alias("percentile"),
+        (F.col("rows_below") / F.greatest(F.col("rows_total") - 1, F.lit(1))).alias("percentile"),
     )
 
 

@@ -35,6 +35,11 @@ def is_finite(value: Column | str) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
+def finite_or_null(value: Column | str) -> Column:
+    """The value if it is finite, else null."""
+    return F.when(F.abs(value) < math.inf, as_column(value))
+
+
 def is_positive(value: Column | str) -> Column:
     """Finite and above zero."""
     value = as_column(value)

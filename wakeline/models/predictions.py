@@ -60,9 +60,8 @@ def fuel_anomalies(voyages: DataFrame, one_in: int = 100) -> DataFrame:
     # Finding the last flagged voyage sorts one slice of the scores, where ranking would sort them all.
     order = ["negated_score", "src_seq"]
     sortable = scored.withColumn("negated_score", -F.col("score"))
-    last_flagged = OrderedGroups.of(sortable, [], order).ranks(
-        lambda below, through, size: F.ceil(size / one_in).between(below + 1, through)
-    )
+    is_last = F.ceil(F.col("rows_total") / one_in).between(F.col("rows_below") + 1, F.col("rows_through"))
+    last_flagged = OrderedGroups.of(sortable, [], order).ranks(only_slices=is_last).where(is_last)
     flagged = F.struct(*order) <= last_flagged.select(F.struct(*order)).scalar()
     return sortable.select(*scored.columns, flagged.alias("flagged"))
 
@@ -75,7 +74,7 @@ def forecast_arrivals(passages: DataFrame, cut_off: str) -> DataFrame:
     timed = materialize(
         logged.withColumns(
             {"actual_hours": F.when(hours > 0, hours), "weather_label": folded("weather_conditions")}
-            | _number_if_within("load", load, 0, 1.5)
+            | _number_if_within("load", load, 0, 1.5, step=0.25)
         )
     )
     start = F.lit(cut_off).cast("timestamp_ntz")
@@ -88,13 +87,13 @@ def forecast_arrivals(passages: DataFrame, cut_off: str) -> DataFrame:
 
 def _with_voyage_conditions(voyages: DataFrame) -> DataFrame:
     labels = {"month_label": "month", "fuel_label": "fuel_type", "weather_label": "weather_conditions"}
-    efficiency = _number_if_within("efficiency", F.col("engine_efficiency"), 1, 100)
+    efficiency = _number_if_within("efficiency", F.col("engine_efficiency"), 1, 100, step=10)
     return voyages.withColumns({name: folded(text) for name, text in labels.items()} | efficiency)
 
 
-def _number_if_within(name: str, value: Column, low: float, high: float) -> dict[str, Column]:
-    """A numeric condition, and a flag that lets the model treat a missing or absurd value as typical."""
-    plausible = F.when(value.between(low, high), value)
+def _number_if_within(name: str, value: Column, low: float, high: float, step: float) -> dict[str, Column]:
+    """A condition counted in steps, and a flag that lets the model treat a missing or absurd value as typical."""
+    plausible = F.when(value.between(low, high), value / step)
     return {name: plausible, f"{name}_known": plausible.isNotNull()}
 
 

@@ -8,10 +8,11 @@ effects are tables that are joined, not coefficients that one machine would have
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ _HASH_BUCKETS = 1024
 _RIDGE = 1e-4
 _EFFECT_PASSES = 2
 _EFFECT_SHRINKAGE = 1.0
-# Residuals are capped at this many standard errors, so that one unit slip can't define a ship.
-_RESIDUAL_CAP = 3.0
+# Residuals are capped at a factor of two, so that one unit slip can't define a ship.
+_RESIDUAL_CAP = math.log(2)
 # Beyond this the exponential leaves the range of a double.
 _LOG_RANGE = 700.0
 
@@ -48,26 +49,18 @@ class RateModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, amount: str, conditions: Sequence[str]) -> RateModel:
-        """Learn a positive ``amount`` from the text, boolean or numeric columns in ``conditions``."""
+        """Learn a positive ``amount`` from the text, boolean or double columns in ``conditions``.
+
+        Numbers should be scaled so that their usual range spans a few units.
+        """
         type_counts = rows.groupBy("ship_id", "ship_type").count()
         types = materialize(type_counts.groupBy("ship_id").agg(commonest("ship_type", "count").alias("usual_type")))
         examples = _with_own_inputs(lookup(rows, types, ["ship_id"])).withColumn("_log_rate", log_per_mile(amount))
+        linear = _fit_linear(examples, ["_type", "_log_distance", *conditions])
 
-        hasher = FeatureHasher(
-            inputCols=["_type", "_log_distance", *conditions], outputCol="_features", numFeatures=_HASH_BUCKETS
-        )
-        regression = LinearRegression(
-            featuresCol="_features",
-            labelCol="_log_rate",
-            predictionCol="_by_conditions",
-            solver="normal",
-            regParam=_RIDGE,
-        ).fit(hasher.transform(_neutral_example(examples) if types.isEmpty() else examples))
-        linear = PipelineModel([hasher, regression])
-
-        cap = _RESIDUAL_CAP * regression.summary.rootMeanSquaredError
-        residual = clip(F.col("_log_rate") - F.col("_by_conditions"), cap)
-        ships, routes = alternating_effects(linear.transform(examples), residual, _EFFECT_PASSES, _EFFECT_SHRINKAGE)
+        residual = F.col("_log_rate") - F.col("_by_conditions")
+        capped = F.least(F.greatest(residual, F.lit(-_RESIDUAL_CAP)), F.lit(_RESIDUAL_CAP))
+        ships, routes = alternating_effects(linear.transform(examples), capped, _EFFECT_PASSES, _EFFECT_SHRINKAGE)
         return cls(linear, ships.join(types, "ship_id").drop("records"), routes.drop("records"))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
@@ -98,7 +91,24 @@ def _with_own_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"_type": ship_type, "_log_distance": F.log("distance")})
 
 
-def _neutral_example(examples: DataFrame) -> DataFrame:
-    """A single row without conditions and with a rate of one, so that a fleet without history gets a model too."""
-    row = examples.sparkSession.range(1).select(F.lit(0.0).alias("_log_rate"))
-    return examples.unionByName(row, allowMissingColumns=True)
+def _fit_linear(examples: DataFrame, inputs: list[str]) -> PipelineModel:
+    """Weighted least squares on the means of examples that share their labels and the whole part of each number."""
+    numbers = [name for name, kind in examples.select(*inputs).dtypes if kind == "double"]
+    alike = [F.floor(name).alias(f"{name}_band") if name in numbers else name for name in inputs]
+    means = [F.avg(name).alias(name) for name in (*numbers, "_log_rate")]
+    cells = materialize(examples.groupBy(*alike).agg(*means, F.count("*").alias("_examples")))
+    if cells.isEmpty():
+        # A fleet without history gets a model too, which expects a rate of one.
+        neutral = cells.sparkSession.range(1).select(F.lit(0.0).alias("_log_rate"), F.lit(1).alias("_examples"))
+        cells = cells.unionByName(neutral, allowMissingColumns=True)
+
+    hasher = FeatureHasher(inputCols=inputs, outputCol="_features", numFeatures=_HASH_BUCKETS)
+    regression = LinearRegression(
+        featuresCol="_features",
+        labelCol="_log_rate",
+        weightCol="_examples",
+        predictionCol="_by_conditions",
+        solver="normal",
+        regParam=_RIDGE,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(cells)

@@ -4,6 +4,7 @@ A sample only decides how work is spread. Results never depend on it: any set of
 bad, leads the operators built on this module to the same rows.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ _DEFAULT_MIN_SLICE_ROWS = 10_000
 # However large the input, it is cut into about this many slices at most. That bounds the cuts,
 # the sample they are taken from, and every table with one row per slice.
 MAX_SLICES = 32768
-_MIN_SLICES = 500
+_MIN_SLICES = 128
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 40
 
@@ -33,6 +34,8 @@ class HotGroups:
 
     keys: Sequence[str]
     row_count: int
+    # About how much of the rows the hot groups hold together.
+    share: float
     # The number of slices that each hot group fills, by group hash, largest first.
     slices: dict[int, int]
     # Distinct rows about one slice apart, ascending: the group hash, then each order column, as JSON.
@@ -56,7 +59,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     row_count = rows.count()
     slice_rows = _slice_rows(rows, row_count)
     if row_count < 2 * slice_rows:
-        return HotGroups(keys, row_count, {}, [])
+        return HotGroups(keys, row_count, 0.0, {}, [])
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(F.expr(group_hash_sql(keys)).alias("_group"), *order).sample(step / slice_rows, seed=0)
@@ -70,11 +73,12 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     )
     slices = dict(Counter(row["_group"] for row in picked).most_common())
     cuts = [(str(group), *[in_brackets[1:-1] for in_brackets in values]) for group, _, *values in picked]
-    return HotGroups(keys, row_count, slices, list(dict.fromkeys(cuts)))
+    return HotGroups(keys, row_count, len(picked) * slice_rows / row_count, slices, list(dict.fromkeys(cuts)))
 
 
 def _slice_rows(rows: DataFrame, row_count: int) -> int:
     conf = rows.sparkSession.conf
-    wanted = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(wanted, _MIN_SLICES), MAX_SLICES)
+    for_balance = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    # The square root weighs the cost of planning all slices against that of sorting a few.
+    slices = min(max(for_balance, math.isqrt(row_count), _MIN_SLICES), MAX_SLICES)
     return max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))), row_count // slices + 1)

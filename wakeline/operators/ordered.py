@@ -1,10 +1,10 @@
-"""Window computations that no single task has to see a whole group for.
+"""Window computations for which no single task has to see a whole group.
 
 Spark evaluates a window partition in one task, so a ship with a third of all rows, or an order
 over the whole table, would stall a job. Here hot groups are cut into slices of consecutive rows.
 The window runs per slice, and what a slice needs from the ones before it (a sum, a count, a few
-rows) is worked out in a table with a few rows per slice. Other groups stay whole and cost nothing
-extra. The rows are shuffled once, also when several steps are chained.
+rows) is worked out in a table with a few rows per slice. Other groups stay whole. The rows are
+shuffled once, also when several steps are chained.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.hot_groups import HotGroups, find_hot_groups, group_hash_sql
 from wakeline.operators.joins import join_matching_nulls
 
-_SLICE = "_slice"
+_GROUP, _SLICE = "_group", "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -40,7 +40,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_GROUP, _SLICE)
 
     @property
     def row_count(self) -> int:
@@ -56,23 +56,20 @@ class OrderedGroups:
 
         With ``group_totals``, ``<name>_total`` holds the sum over the whole group as well.
         """
-        rows = self.sliced.withColumns(dict(amounts))
-        so_far, whole = self._in_slice().rowsBetween(_START, 0), self._in_slice().rowsBetween(_START, _END)
+        rows, window = self.sliced.withColumns(dict(amounts)), self._in_slice()
         totals = {f"{name}_total": name for name in amounts} if group_totals else {}
         summed = rows.withColumns(
-            {name: F.sum(name).over(so_far) for name in amounts}
-            | {total: F.sum(name).over(whole) for total, name in totals.items()}
+            {name: F.sum(name).over(window.rowsBetween(_START, 0)) for name in amounts}
+            | {total: F.sum(name).over(window.rowsBetween(_START, _END)) for total, name in totals.items()}
         )
         if not self.hot:
             return replace(self, sliced=summed)
 
-        carries = {f"_before_{name}": self._sum_over_slices(name, -1) for name in amounts}
-        carries |= {f"_whole_{name}": self._sum_over_slices(name, _END) for name in totals.values()}
-        carried = self._with_slice_facts(summed, rows, list(amounts), carries).withColumns(
-            {name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in amounts}
-            | {total: F.coalesce(f"_whole_{name}", total) for total, name in totals.items()}
+        carried = self._with_summary(summed, self._slice_summary(rows, list(amounts))).withColumns(
+            {name: F.col(name) + F.coalesce(f"_{name}_below", F.lit(0)) for name in amounts}
+            | {total: F.coalesce(f"_{total}", total) for total in totals}
         )
-        return replace(self, sliced=carried.drop(*carries))
+        return replace(self, sliced=carried.select(*summed.columns))
 
     def look_back(self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
         """Add window columns that read at most ``depth`` earlier rows. ``order`` must not have ties."""
@@ -81,7 +78,7 @@ class OrderedGroups:
             return replace(self, sliced=self.sliced.withColumns(added))
 
         # Each slice borrows the rows just before it. They are all among the last rows of earlier slices.
-        last_first = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, self.order))
+        last_first = Window.partitionBy(_SLICE, *self.keys).orderBy(*map(F.desc, self.order))
         tails = (
             self.sliced.where(self.hot.contains_row())
             .withColumn("_from_end", F.row_number().over(last_first))
@@ -96,52 +93,67 @@ class OrderedGroups:
         padded = self.sliced.withColumn("_own", F.lit(True)).unionByName(borrowed)
         return replace(self, sliced=padded.withColumns(added).where("_own").drop("_own"))
 
-    def ranks(self, needed: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
-        """Add how many rows of the group sort lower (``rows_below``), lower or equal
-        (``rows_through``), and how many it has (``group_rows``). ``order`` may have ties.
+    def ranks(self, weights: Sequence[str] = (), only_slices: Column | None = None) -> DataFrame:
+        """Add how many of the group's rows sort lower (``rows_below``), lower or equal
+        (``rows_through``), and how many there are (``rows_total``). ``order`` may have ties.
 
-        ``needed(rows_below, rows_through, group_rows)`` keeps only some ranks. It must hold for a
-        range of ranks whenever it holds for a part of it; slices that fail it are never sorted.
+        Each column in ``weights`` is summed likewise, into ``<name>_through`` and ``<name>_total``.
+
+        ``only_slices`` spares sorting the parts of hot groups that are of no interest. It sees the
+        same columns, and ``<name>_below``, for a slice as a whole; rows of slices that fail it are
+        left out.
         """
-        rows, window = self.sliced, self._in_slice()
+        amounts = ["rows", *weights]
+        rows, window = self.sliced.withColumn("rows", F.lit(1)), self._in_slice()
         all_equal = F.col(_SLICE) % 2 == 1
         if self.hot:
-            extent = [self._sum_over_slices("_one", last) for last in (-1, 0, _END)]
-            facts = dict(zip(("_below", "_through", "_size"), extent))
-            facts["_needed"] = needed(*extent) if needed else F.lit(True)
-            rows = self._with_slice_facts(rows, rows.withColumn("_one", F.lit(1)), ["_one"], facts)
+            wanted = F.lit(True) if only_slices is None else only_slices
+            rows = self._with_summary(rows, self._slice_summary(rows, amounts).withColumn("wanted", wanted))
             # A slice of equal rows needs no sorting, so it can be spread freely however large it is.
-            rows = rows.where("_needed IS NOT FALSE").withColumn("_spread", F.when(all_equal, F.spark_partition_id()))
+            rows = rows.where("_wanted IS NOT FALSE").withColumn("_spread", F.when(all_equal, F.spark_partition_id()))
             window = self._in_slice("_spread")
 
-        below = F.rank().over(window).cast("long") - 1
-        through = F.count("*").over(window.rangeBetween(_START, 0))
-        size = F.count("*").over(window.rowsBetween(_START, _END))
-        if self.hot:
-            before = F.coalesce("_below", F.lit(0))
-            below, size = before + below, F.coalesce("_size", size)
-            through = F.when(all_equal, F.col("_through")).otherwise(before + through)
-        names = ("rows_below", "rows_through", "group_rows")
-        ranked = rows.withColumns(dict(zip(names, (below, through, size)))).select(*self.rows.columns, *names)
-        return ranked.where(needed(*map(F.col, names))) if needed else ranked
+        def carried(name: str) -> Column:
+            return F.coalesce(f"_{name}_below", F.lit(0)) if self.hot else F.lit(0)
 
-    def _in_slice(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys, *more_keys).orderBy(*self.order)
+        columns = {"rows_below": carried("rows") + F.rank().over(window).cast("long") - 1}
+        for name in amounts:
+            through = carried(name) + F.sum(name).over(window.rangeBetween(_START, 0))
+            total = F.sum(name).over(window.rowsBetween(_START, _END))
+            if self.hot:
+                through = F.when(all_equal, F.col(f"_{name}_through")).otherwise(through)
+                total = F.coalesce(f"_{name}_total", total)
+            columns |= {f"{name}_through": through, f"{name}_total": total}
+        return rows.withColumns(columns).select(*self.rows.columns, *columns)
 
-    def _sum_over_slices(self, amount: str, last: int) -> Column:
-        """An amount's sum from the group's first slice up to the one at offset ``last``."""
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(_START, last)
-        return F.coalesce(F.sum(amount).over(slices), F.lit(0))
+    def _in_slice(self, *more_keys: str) -> WindowSpec:
+        # Spark's sort settles most comparisons on the first column alone, so the most varied one leads.
+        leading = (_GROUP, _SLICE) if self.hot.share < 0.5 else (_SLICE,)
+        return Window.partitionBy(*leading, *self.keys, *more_keys).orderBy(*self.order)
 
-    def _with_slice_facts(
-        self, target: DataFrame, source: DataFrame, amounts: Sequence[str], facts: Mapping[str, Column]
-    ) -> DataFrame:
-        """Join to the target the ``facts`` that follow from the source's sums per slice of a hot group."""
+    def _slice_summary(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """For each slice of a hot group: every amount's sum below it, through it, and in total."""
         sums = [F.sum(name).alias(name) for name in amounts]
-        per_slice = source.where(self.hot.contains_row()).groupBy(*self.keys, _SLICE).agg(*sums)
+        per_slice = rows.where(self.hot.contains_row()).groupBy(*self.keys, _SLICE).agg(*sums)
+        in_group = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        extents = {
+            f"{name}_{extent}": F.coalesce(F.sum(name).over(in_group.rowsBetween(_START, last)), F.lit(0))
+            for name in amounts
+            for extent, last in (("below", -1), ("through", 0), ("total", _END))
+        }
+        return per_slice.withColumns(extents).drop(*amounts)
+
+    def _with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        """Give the rows of hot groups their slice's summary, with an underscore before each name."""
+        slice_key = [*self.keys, _SLICE]
+        renamed = summary.withColumnsRenamed({name: f"_{name}" for name in summary.columns if name not in slice_key})
         # At most three rows per cut, and MAX_SLICES bounds the cuts whatever the size of the input.
-        summary = F.broadcast(per_slice.withColumns(dict(facts)).drop(*amounts))
-        return join_matching_nulls(target, summary, [*self.keys, _SLICE], "left")
+        return join_matching_nulls(rows, F.broadcast(renamed), slice_key, "left")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number all rows in the given unique order, counting on from ``after`` without gaps."""
+    return OrderedGroups.of(rows, [], order).numbered(name, after).rows
 
 
 def _with_slice(
@@ -152,16 +164,15 @@ def _with_slice(
     The binary search takes one projection per level. That keeps it in generated code, where it is
     ten times as fast as in a higher-order function.
     """
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    rows = rows.withColumns({_GROUP: F.expr(group_hash_sql(keys)), _SLICE: F.lit(0)})
     if not cuts:
         return rows
-    rows = rows.withColumn("_group", F.expr(group_hash_sql(keys)))
     types = dict(rows.dtypes)
 
     def compared_with(candidates: Sequence[tuple[str, ...]]) -> tuple[str, str]:
         """SQL for whether the row is above, and whether it is equal to, the candidate at its present index."""
         above, equal = "false", "true"
-        for name, values in reversed(list(zip(("_group", *order), zip(*candidates)))):
+        for name, values in reversed(list(zip((_GROUP, *order), zip(*candidates)))):
             cut = f"get({_array_literal(values, types[name])}, {_SLICE})"
             above, equal = f"`{name}` > {cut} OR (`{name}` = {cut} AND ({above}))", f"`{name}` = {cut} AND {equal}"
         return above, equal
@@ -171,15 +182,10 @@ def _with_slice(
         rows = rows.withColumn(_SLICE, F.expr(f"2 * {_SLICE} + IF({above}, 1, 0)"))
     _, equal = compared_with(cuts)
     # The generator hides the levels from optimizer rules, which would inline them at exponential cost.
-    return rows.withColumn(_SLICE, F.expr(f"explode(array(2 * {_SLICE} + IF({equal}, 1, 0)))")).drop("_group")
+    return rows.withColumn(_SLICE, F.expr(f"explode(array(2 * {_SLICE} + IF({equal}, 1, 0)))"))
 
 
 def _array_literal(json_values: Sequence[str], element_type: str) -> str:
     """SQL for a constant array. The values come from the data, so they go in as bytes, which need no escaping."""
     json_array = f"[{','.join(json_values)}]".encode()
     return f"from_json(string(X'{json_array.hex()}'), 'array<{element_type}>')"
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows in the given unique order, counting on from ``after`` without gaps."""
-    return OrderedGroups.of(rows, [], order).numbered(name, after).rows

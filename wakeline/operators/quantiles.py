@@ -25,22 +25,19 @@ def order_statistics(
     them linearly. The result has the keys, ``group_rows``, each picked number under its name, and
     in ``<name>_below`` the count of values strictly below it.
     """
-    ranks = [F.col(name) for name in ("rows_below", "rows_through", "group_rows")]
-
-    def is_near(position: Callable[[Column], Column], below: Column, through: Column, size: Column) -> Column:
-        return (position(size) > below - 1) & (position(size) < through)
-
+    wanted = {name: position(F.col("rows_total")) for name, position in positions.items()}
+    near = {name: (place > F.col("rows_below") - 1) & (place < F.col("rows_through")) for name, place in wanted.items()}
+    near_any = any_of(near.values())
     values = rows.select(*keys, value).where(F.isnotnull(value))
-    neighbours = OrderedGroups.of(values, keys, [value]).ranks(
-        lambda *extent: any_of(is_near(position, *extent) for position in positions.values())
-    )
+    neighbours = OrderedGroups.of(values, keys, [value]).ranks(only_slices=near_any).where(near_any)
+
     columns = []
-    for name, position in positions.items():
-        near, weight = is_near(position, *ranks), position(F.col("group_rows")) % 1
-        low, high = F.min(F.when(near, F.col(value))), F.max(F.when(near, F.col(value)))
+    for name, place in wanted.items():
+        neighbour, weight = F.when(near[name], F.col(value)), place % 1
+        low, high = F.min(neighbour), F.max(neighbour)
         columns.append(F.when(low == high, low).otherwise(low * (1 - weight) + high * weight).alias(name))
-        columns.append(F.max(F.when(near, F.col("rows_below"))).alias(f"{name}_below"))
-    return neighbours.groupBy(*keys, "group_rows").agg(*columns)
+        columns.append(F.max(F.when(near[name], F.col("rows_below"))).alias(f"{name}_below"))
+    return neighbours.groupBy(*keys, F.col("rows_total").alias("group_rows")).agg(*columns)
 
 
 def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:

@@ -66,9 +66,8 @@ def reloaded_facts(facts: DataFrame) -> DataFrame:
 
 def purge_reloaded_facts(warehouse: Warehouse) -> DataFrame:
     """Rewrite the facts without those that a later load appended again, and return the removed ones."""
-    facts = warehouse.read(FACTS)
-    removed = materialize(reloaded_facts(facts))
-    warehouse.table(FACTS).rewrite(facts.join(removed, "id", "left_anti"))
+    removed = materialize(reloaded_facts(warehouse.read(FACTS)))
+    warehouse.remove_facts(removed)
     return removed
 
 

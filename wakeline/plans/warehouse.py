@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.operators.reshape import union_all
+from wakeline.operators.reshape import nans_as_nulls, union_all
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, PRIMARY_KEYS, ROUTES, SHIPS, Star
 from wakeline.schema import TEXT_WIDTHS
 from wakeline.session import run_together
@@ -75,7 +75,7 @@ class Warehouse(ABC):
 
     @abstractmethod
     def last_fact_id(self) -> int:
-        """The highest fact id, or 0 without facts."""
+        """The highest fact id handed out so far, or 0."""
 
     @abstractmethod
     def _create_if_absent(self, name: str) -> None: ...
@@ -123,6 +123,11 @@ class ParquetWarehouse(Warehouse):
         """Append facts once per ``tag``, noting their ``last_id`` so that the next load needn't scan for it."""
         self.table(FACTS).append(facts, tag, notes={"last_id": last_id})
 
+    def remove_facts(self, ids: DataFrame) -> None:
+        """Rewrite the facts without those of the given ``id``. Their ids are never handed out again."""
+        kept = self.read(FACTS).join(ids, "id", "left_anti")
+        self.table(FACTS).rewrite(kept, notes={"last_id": self.last_fact_id()})
+
     def last_fact_id(self) -> int:
         noted = self.table(FACTS).notes().get("last_id")
         return highest(self.read(FACTS), "id") if noted is None else noted
@@ -153,7 +158,7 @@ class ParquetWarehouse(Warehouse):
             )
             for position, column in enumerate(self.table(name).schema(), start=1)
         ]
-        return self.read(name).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return nans_as_nulls(self.read(name)).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 class DatabaseWarehouse(Warehouse):

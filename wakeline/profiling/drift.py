@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.numeric import is_finite
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import name_at, stack_columns, union_all
-from wakeline.sources.scratch import materialize
+from wakeline.profiling.summary import counts_and_means
 
 
 def distribution_drift(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -16,23 +16,30 @@ def distribution_drift(stored: DataFrame, incoming: DataFrame, columns: Sequence
 
     Only finite values count. The distance is null if a side has none.
     """
+    old = counts_and_means(stored, columns).toDF("column_name", "stored_n", "stored_mean")
+    new = counts_and_means(incoming, columns).toDF("column_name", "incoming_n", "incoming_mean")
+    compared = old.join(new, "column_name").join(_widest_gaps(stored, incoming, columns), "column_name", "left")
+    return compared.select("column_name", "stored_n", "incoming_n", "stored_mean", "incoming_mean", "max_gap")
+
+
+def _widest_gaps(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The largest difference between the two sides' cumulative shares.
+
+    Counts per slice of values give the gap at every slice's edge, and a limit on the gap inside it.
+    Only slices whose limit reaches the widest gap at an edge have to be sorted.
+    """
     sides = {"stored": stored, "incoming": incoming}
     values = union_all(
         stack_columns(rows, columns, *[F.lit(int(other == side)).alias(other) for other in sides])
         for side, rows in sides.items()
     )
-    counts = values.where(is_finite("value")).groupBy("column_index", "value")
-    steps = OrderedGroups.of(
-        materialize(counts.agg(*[F.sum(side).alias(side) for side in sides])), ["column_index"], ["value"]
-    )
-    curves = steps.running_totals({f"{side}_so_far": F.col(side) for side in sides}, group_totals=True).rows
 
-    stored_share, incoming_share = (F.try_divide(f"{side}_so_far", f"{side}_so_far_total") for side in sides)
-    gaps = curves.groupBy("column_index").agg(
-        *[F.sum(side).alias(f"{side}_n") for side in sides],
-        *[F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side)).alias(f"{side}_mean") for side in sides],
-        F.max(F.abs(stored_share - incoming_share)).alias("max_gap"),
-    )
-    every_column = stored.sparkSession.range(len(columns)).toDF("column_index")
-    named = every_column.withColumn("column_name", name_at(columns)).join(gaps, "column_index", "left")
-    return named.drop("column_index").fillna(0, [f"{side}_n" for side in sides])
+    def lead(stored_extent: str, incoming_extent: str) -> Column:
+        stored_share = F.try_divide(f"stored_{stored_extent}", "stored_total")
+        return stored_share - F.try_divide(f"incoming_{incoming_extent}", "incoming_total")
+
+    gap = F.abs(lead("through", "through"))
+    limit = F.greatest(lead("through", "below"), -lead("below", "through"))
+    by_value = OrderedGroups.of(values.where(is_finite("value")), ["column_index"], ["value"])
+    curves = by_value.ranks(list(sides), only_slices=limit >= F.max(gap).over(Window.partitionBy("column_index")))
+    return curves.groupBy(name_at(columns).alias("column_name")).agg(F.max(gap).alias("max_gap"))

@@ -13,9 +13,9 @@ from wakeline.sources.datasets import dataset_path, read_dataset, read_datasets
 from wakeline.sources.text_lines import read_lines
 
 
-def head_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Preview the first records in source order."""
-    return read_dataset(spark, data_dir, "voyages").select("src_seq", *SOURCE_COLUMNS).orderBy("src_seq").limit(count)
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the first five records in source order."""
+    return summary.first_rows(read_dataset(spark, data_dir, "voyages").select("src_seq", *SOURCE_COLUMNS), "src_seq")
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Counts and summary statistics of any DataFrame's columns."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.kpis import with_kpis
-from wakeline.functions.numeric import is_finite, nan_to_null
+from wakeline.functions.numeric import finite_or_null, nan_to_null
 from wakeline.operators.quantiles import quantiles
 from wakeline.operators.reshape import name_at, nans_as_nulls, stack_columns, union_all
 from wakeline.schema import KPIS, MEASURES, SOURCE_COLUMNS
@@ -14,6 +15,15 @@ from wakeline.schema import KPIS, MEASURES, SOURCE_COLUMNS
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+def first_rows(rows: DataFrame, order: str, count: int = 5) -> DataFrame:
+    """The first rows by a unique, filled column.
+
+    That column alone is scanned for the last value wanted, so Parquet can skip nearly all the rest.
+    """
+    last = rows.select(order).orderBy(order).limit(count).agg(F.max(order)).first()[0]
+    return rows.where(F.col(order) <= F.lit(last)).orderBy(order).limit(count)
+
+
 def column_counts(rows: DataFrame) -> DataFrame:
     """Position, type, and filled and missing counts of every column, from one scan. NaN is missing."""
     types = dict(rows.dtypes)
@@ -29,18 +39,22 @@ def column_counts(rows: DataFrame) -> DataFrame:
     return _per_column(nans_as_nulls(rows), rows.columns, counts)
 
 
+def counts_and_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The number ``n`` and the ``mean`` of each column's finite values."""
+    return _per_column(_finite(rows, columns), columns, lambda name: {"n": F.count(name), "mean": F.avg(name)})
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Statistics with exact quartiles of each column's finite values, and its number of infinities."""
 
     def moments(name: str) -> dict[str, Column]:
-        return _basics(name) | {
-            "infinite": F.count_if(F.abs(name) == float("inf")),
-            "std": F.stddev_samp(_finite(name)),
-        }
+        return _basics(name) | {"infinite": F.count_if(f"{name}_is_infinite"), "std": F.stddev_samp(name)}
 
-    values = stack_columns(rows, columns).where(is_finite("value"))
-    quartiles = quantiles(values, ["column_index"], "value", QUARTILES).withColumn("column_name", name_at(columns))
-    statistics = _per_column(rows, columns, moments).join(quartiles, "column_name", "left")
+    marked = rows.withColumns({f"{name}_is_infinite": F.abs(name) == math.inf for name in columns})
+    finite = _finite(marked, columns)
+    quartiles = quantiles(stack_columns(finite, columns), ["column_index"], "value", QUARTILES)
+    named = quartiles.withColumn("column_name", name_at(columns))
+    statistics = _per_column(finite, columns, moments).join(named, "column_name", "left")
     return statistics.select("column_name", "n", "infinite", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
@@ -50,10 +64,10 @@ def describe_approximately(rows: DataFrame, columns: Sequence[str], rank_error:
     accuracy = int(2 / rank_error)
 
     def statistics(name: str) -> dict[str, Column]:
-        sketch = F.percentile_approx(_finite(name), list(QUARTILES.values()), accuracy)
+        sketch = F.percentile_approx(name, list(QUARTILES.values()), accuracy)
         return _basics(name) | {quartile: sketch[nth] for nth, quartile in enumerate(QUARTILES)}
 
-    described = _per_column(rows, columns, statistics)
+    described = _per_column(_finite(rows, columns), columns, statistics)
     return described.select("column_name", "n", "mean", "min_value", *QUARTILES, "max_value")
 
 
@@ -94,10 +108,9 @@ def _per_column(rows: DataFrame, columns: Sequence[str], aggregates: Callable[[s
     return rows.agg(F.array(*structs).alias("columns")).select(F.inline("columns"))
 
 
-def _finite(name: str) -> Column:
-    return F.when(is_finite(name), F.col(name))
+def _finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: finite_or_null(name) for name in columns})
 
 
 def _basics(name: str) -> dict[str, Column]:
-    value = _finite(name)
-    return {"n": F.count(value), "mean": F.avg(value), "min_value": F.min(value), "max_value": F.max(value)}
+    return {"n": F.count(name), "mean": F.avg(name), "min_value": F.min(name), "max_value": F.max(name)}

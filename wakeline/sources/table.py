@@ -80,10 +80,10 @@ class Table:
         if not (tag and self.holds(tag)):
             self._finish(self._write(rows, _FULL, tag), rows.schema)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make these rows the whole table, keeping its declared columns and nothing else."""
+    def rewrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Make these rows the whole table, under its declared columns and, by default, its present notes."""
         schema = self.schema()
-        self._finish(self._write(rows.to(schema), _FULL, ""), schema)
+        self._finish(self._write(rows.to(schema), _FULL, ""), schema, notes or self.notes())
 
     def append(self, rows: DataFrame, tag: str = "", notes: Mapping[str, Any] | None = None) -> None:
         """Add rows by column name, creating the table if need be. Skipped if ``tag`` is already held.

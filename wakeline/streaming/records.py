@@ -8,6 +8,7 @@ from wakeline.functions.numeric import all_of, ratio
 from wakeline.operators.dedup import top_per_group
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.profiling.summary import kpi_means
+from wakeline.sources.scratch import materialize
 from wakeline.sources.table import MergeTable, Table
 from wakeline.streaming.job import StreamJob
 
@@ -101,9 +102,10 @@ class LowGradeAlerts(StreamJob):
             grades = grades.unionByName(self.last_grades.read().withColumn("is_new", F.lit(False)))
 
         runs = OrderedGroups.of(grades, ["ship_id"], ["src_seq"]).look_back(LOW_GRADE_RUN, self._run_columns).rows
-        raised = runs.where(F.col("is_new") & F.col("completes_run")).withColumnRenamed("src_seq", "alert_seq")
+        notable = materialize(runs.where(F.col("completes_run") | F.col("may_be_last")))
+        raised = notable.where(F.col("is_new") & F.col("completes_run")).withColumnRenamed("src_seq", "alert_seq")
         self.alerts.append(raised.select("alert_seq", "ship_id", "first_seq", "delivered_at"), tag)
-        latest = top_per_group(grades, ["ship_id"], [F.desc("src_seq")], LOW_GRADE_RUN)
+        latest = top_per_group(notable, ["ship_id"], [F.desc("src_seq")], LOW_GRADE_RUN)
         self.last_grades.replace(latest.select(*batch.columns), tag)
 
     def result(self) -> DataFrame:
@@ -115,4 +117,6 @@ class LowGradeAlerts(StreamJob):
         return {
             "completes_run": all_of(run) & ~before_run,
             "first_seq": F.lag("src_seq", LOW_GRADE_RUN - 1).over(ship),
+            # True for the last records of every slice of the ship's, and so for its very last ones.
+            "may_be_last": F.lead("src_seq", LOW_GRADE_RUN).over(ship).isNull(),
         }
