@@ -1,11 +1,10 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests.awkward import write_awkward_datasets
 from wakeline.operators.hot_groups import MIN_SLICE_ROWS_SETTING
-from wakeline.session import get_session
+from wakeline.session import get_session, settings_applied
 
 # Makes a few hundred rows behave like a huge table: groups are sliced, nothing fits a broadcast,
 # and files are split. The clocks are not on UTC either.
@@ -27,7 +26,6 @@ def spark():
             # Tests run thousands of tiny plans, which the quick compiler serves best.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -36,21 +34,6 @@ def spark():
     session.stop()
 
 
-@contextmanager
-def settings_applied(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield spark
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def spark_at_scale(spark):
     with settings_applied(spark, AT_SCALE):

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import rows_of
-from tests.conftest import settings_applied
 from tests.records import HEADER, LINES, write_csv
 from wakeline.schema import MEASURES, SENDER_NAMES, SOURCE_COLUMNS
+from wakeline.session import settings_applied
 from wakeline.sources.csv_files import NULL_TOKENS, REFUSED_LINES, extract
 from wakeline.sources.datasets import read_dataset
 from wakeline.sources.table import Table

@@ -8,14 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import AT_SCALE, settings_applied
+from tests.conftest import AT_SCALE
 from tests.frames import measured_voyages, read_frame
 from tests.records import dataset_rows
 from wakeline.catalog import area_queries
 from wakeline.models import queries
 from wakeline.models.clusters import TRAITS, operating_profiles
 from wakeline.models.curves import fuel_curves
-from wakeline.session import run_together
+from wakeline.session import run_together, settings_applied
 from wakeline.sources.datasets import dataset_path, read_dataset
 
 # A model must cut the error of the naive guess to this share of it.

@@ -13,12 +13,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.conftest import settings_applied
 from wakeline.operators.dedup import commonest, first_labels, keep_last
 from wakeline.operators.hot_groups import MIN_SLICE_ROWS_SETTING, find_hot_groups
 from wakeline.operators.joins import join_matching_nulls, lookup
 from wakeline.operators.ordered import OrderedGroups, number_rows
 from wakeline.operators.quantiles import quantiles, with_median_and_mad
+from wakeline.session import settings_applied
 
 
 @pytest.fixture(scope="module")

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.conftest import settings_applied
 from wakeline.catalog import all_queries
 from wakeline.operators.hot_groups import MAX_SLICES, MIN_SLICE_ROWS_SETTING
 from wakeline.operators.ordered import OrderedGroups
+from wakeline.session import settings_applied
 
 
 @pytest.fixture

@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same_table, run_sql
-from tests.conftest import AT_SCALE, settings_applied
+from tests.conftest import AT_SCALE
 from wakeline.catalog import all_queries
+from wakeline.session import settings_applied
 from wakeline.sql_definitions import defined_names, sql_definition
 
 # These also return the load time, which SQL can't know.

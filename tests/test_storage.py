@@ -78,6 +78,13 @@ def test_compaction_keeps_the_merged_rows_and_remembers_tags(spark, table):
     assert len(table.live_folders()) == 2
 
 
+def test_small_changes_never_make_a_large_table_be_rewritten(spark, table):
+    keys = MergeTable(table, lambda rows: rows.distinct(), compact_after=2)
+    keys.merge(spark.range(100_000))
+    keys.merge(spark.range(1))
+    assert len(table.live_folders()) == 2
+
+
 def test_a_scope_frees_its_own_folders_and_no_others(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():

@@ -10,7 +10,7 @@ from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import nans_as_nulls
 from wakeline.plans.append import append_records
 from wakeline.plans.star import FACTS, MONTHS, SHIPS
-from wakeline.plans.warehouse import Warehouse, highest
+from wakeline.plans.warehouse import ParquetWarehouse, highest
 from wakeline.schema import FACT_VALUES
 from wakeline.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ _FACT_CONTENT = ("ship_id", "route_id", "month_id", *FACT_VALUES)
 _SHIP_LABELS = ("ship_type", "fuel_type")
 
 
-def regrade_facts(warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
+def regrade_facts(warehouse: ParquetWarehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Rewrite the facts with fresh KPIs and grades, as needed whenever the thresholds change."""
     warehouse.table(FACTS).rewrite(with_grades(warehouse.read(FACTS), thresholds))
 
@@ -39,7 +39,9 @@ def unloaded_records(records: DataFrame, facts: DataFrame, months: DataFrame) ->
     return balanced.where(F.col("balance") > 0).select(*records.columns)
 
 
-def append_unloaded(warehouse: Warehouse, records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def append_unloaded(
+    warehouse: ParquetWarehouse, records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Reconcile a re-read source with the warehouse: append the records it lacks, and return them."""
     facts, months = warehouse.read(FACTS), warehouse.read(MONTHS)
     unloaded = materialize(unloaded_records(records, facts, months))
@@ -64,7 +66,7 @@ def reloaded_facts(facts: DataFrame) -> DataFrame:
     return later.select("id", "ship_id", "created_at", F.col("first.id").alias("kept_id"))
 
 
-def purge_reloaded_facts(warehouse: Warehouse) -> DataFrame:
+def purge_reloaded_facts(warehouse: ParquetWarehouse) -> DataFrame:
     """Rewrite the facts without those that a later load appended again, and return the removed ones."""
     removed = materialize(reloaded_facts(warehouse.read(FACTS)))
     warehouse.remove_facts(removed)
@@ -86,7 +88,7 @@ def merged_ships(ships: DataFrame, records: DataFrame) -> DataFrame:
     return both.select("ship_id", *[value.alias(name) for name, value in merged.items()], action.alias("action"))
 
 
-def upsert_ships(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def upsert_ships(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
     """Bring the ship dimension up to date with the records, and return it with each row's action."""
     merged = materialize(merged_ships(warehouse.read(SHIPS), records))
     warehouse.table(SHIPS).rewrite(merged)

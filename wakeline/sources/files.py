@@ -18,7 +18,15 @@ class Location:
         """The sorted names inside this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        # The paths cross over from the JVM as one text, since one call per entry would be slow.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

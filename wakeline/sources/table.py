@@ -55,7 +55,7 @@ class Table:
         return any(write.tag == tag and self._marker(write.folder).exists() for write in self._writes())
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now. Older ones may be expired by a retention rule."""
+        """The folders that make up the table now, newest first. A retention rule may expire the others."""
         folders = []
         for write in reversed(self._writes()):
             if self._marker(write.folder).exists():
@@ -142,7 +142,9 @@ class MergeTable:
 
     Changes are appended, and ``combine`` reduces all versions of a key to one row on reading. It
     must give the same result however the versions are grouped, as a sum or "latest wins" does.
-    Every ``compact_after`` writes, the combined rows are stored in place of the versions.
+
+    Every ``compact_after`` writes, the combined rows are stored in place of the versions, provided
+    that the changes have grown to half the size of the rest. That keeps the total cost linear.
     """
 
     versions: Table
@@ -154,5 +156,8 @@ class MergeTable:
 
     def merge(self, changes: DataFrame, tag: str = "") -> None:
         self.versions.append(changes, tag)
-        if len(self.versions.live_folders()) >= self.compact_after:
-            self.versions.replace(self.read())
+        folders = self.versions.live_folders()
+        if len(folders) % self.compact_after == 0:
+            *changes_sizes, base_size = (Location(self.versions.spark, folder).size() for folder in folders)
+            if 2 * sum(changes_sizes) >= base_size:
+                self.versions.rewrite(self.read())

@@ -1,15 +1,23 @@
 """What all streaming jobs share: a checkpoint, tables, and batches that can be replayed safely."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.session import settings_applied
 from wakeline.sources.scratch import scratch_scope
 from wakeline.sources.table import Table
 
+# For aggregations with few keys. Tasks send them only partial sums, while every shuffle partition
+# costs a state store that is saved after each batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current from a stream of any source: files, Kafka or another.
@@ -21,6 +29,7 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether ``store`` reads its batch more than once.
     caches_batch = False
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -44,7 +53,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Resume from the checkpoint, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        # A query copies the session's settings when it starts, so they need to hold only that long.
+        with _starting, settings_applied(stream.sparkSession, self.settings):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop. Failures are raised."""

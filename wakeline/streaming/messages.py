@@ -14,7 +14,7 @@ from wakeline.schema import SOURCE_COLUMNS
 from wakeline.session import run_together
 from wakeline.sources.messages import READABLE, UNREADABLE, WITHDRAWAL, parse_messages
 from wakeline.sources.table import MergeTable, Table
-from wakeline.streaming.job import StreamJob
+from wakeline.streaming.job import SMALL_STATE, StreamJob
 
 LATE_AFTER_SECONDS = 3600
 
@@ -90,6 +90,7 @@ class FeedHealth(StreamJob):
     """Counts deliveries, withdrawals, unreadable payloads and late arrivals by the day they were sent."""
 
     output_mode = "update"
+    settings = SMALL_STATE
 
     @property
     def days(self) -> MergeTable:

@@ -10,7 +10,7 @@ from wakeline.operators.ordered import OrderedGroups
 from wakeline.profiling.summary import kpi_means
 from wakeline.sources.scratch import materialize
 from wakeline.sources.table import MergeTable, Table
-from wakeline.streaming.job import StreamJob
+from wakeline.streaming.job import SMALL_STATE, StreamJob
 
 WINDOW_DAYS = 7
 LOW_GRADE_RUN = 3
@@ -20,6 +20,7 @@ class FuelTypeMeans(StreamJob):
     """Publishes the mean KPIs per fuel type after each batch. The state is a few sums per fuel."""
 
     output_mode = "complete"
+    settings = SMALL_STATE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         by_fuel = with_kpis(stream).where(F.isnotnull("fuel_type")).groupBy("fuel_type")
