@@ -21,7 +21,7 @@ class Location:
         # The paths cross over from the JVM as one text, since one call per entry would be slow.
         jvm = self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.hadoop_path))
-        listing = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        listing = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size(self) -> int:
