@@ -69,7 +69,8 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path):
 
     write_csv(inbox, "monday.csv", LINES[:4])
     assert run() == run() == NUMBERED_FACTS[:4]
-    write_csv(inbox, "a tuesday [2] 50%.csv", LINES[4:])
+    write_csv(inbox, "a tuesday [2] 50%.csv", LINES[4:7])
+    write_csv(inbox, "wednesday.csv", LINES[7:])
     write_csv(inbox, "faulty.csv", ["V9,Tug,R9,June,far"])
     assert run() == NUMBERED_FACTS
     assert rows_of(Table(spark, str(tmp_path / "state" / REFUSED_LINES)).read(), "file_name") == [("faulty.csv",)]

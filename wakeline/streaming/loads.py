@@ -51,7 +51,8 @@ class CsvFileLoad(RecordLoad):
         return files.select("path")
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in batch.collect()]
+        # A name with a glob character makes Spark list the batch's other files twice.
+        paths = sorted({_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in batch.collect()})
         extraction = extract(read_lines(self.spark, paths))
         extraction.report_faults(self.folder, tag)
         append_records(self.warehouse, extraction.records, FILE_ORDER, self.thresholds, tag)
