@@ -6,12 +6,14 @@ import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.awkward import write_dataset
 from tests.compare import rows_of
 from tests.records import HEADER, LINES, write_csv
 from wakeline.schema import MEASURES, SENDER_NAMES, SOURCE_COLUMNS
 from wakeline.session import settings_applied
 from wakeline.sources.csv_files import NULL_TOKENS, REFUSED_LINES, extract
 from wakeline.sources.datasets import read_dataset
+from wakeline.sources.queries import csv_scan
 from wakeline.sources.table import Table
 from wakeline.sources.text_lines import read_lines, read_unpacked_lines, unpack_lines
 
@@ -35,6 +37,12 @@ def test_unpacking_and_reading_again_loses_nothing_but_byte_order_marks(spark_at
     assert rows_of(read_unpacked_lines(spark_at_scale, str(tmp_path / "files"))) == expected
 
 
+def test_an_archive_with_gaps_keeps_its_line_numbers(spark, tmp_path):
+    lines = [{"file_name": "a", "line_no": number, "line": line} for number, line in zip((3, 4, 90), [HEADER, *LINES])]
+    write_dataset(tmp_path, "voyage_csv_lines", lines)
+    assert rows_of(csv_scan(spark, str(tmp_path)), "line_no", "src_seq", "route_id") == [(4, 1, "R1"), (90, 2, "R2")]
+
+
 def test_records_equal_those_that_pandas_reads(spark, tmp_path):
     odd = ['"V7","x ""y"", z",5" pipe,"",1e2," HFO ",+.5,"3",Null,-0', "V8,Tug", "", ",,,,,,,,,"]
     tokens = [",".join([token, f'"{token}"'] * 5) for token in NULL_TOKENS]

@@ -61,7 +61,7 @@ def fuel_anomalies(voyages: DataFrame, one_in: int = 100) -> DataFrame:
     order = ["negated_score", "src_seq"]
     sortable = scored.withColumn("negated_score", -F.col("score"))
     is_last = F.ceil(F.col("rows_total") / one_in).between(F.col("rows_below") + 1, F.col("rows_through"))
-    last_flagged = OrderedGroups.of(sortable, [], order).ranks(only_slices=is_last).where(is_last)
+    last_flagged = OrderedGroups.of(sortable, [], order).distribution(is_last).where(is_last)
     flagged = F.struct(*order) <= last_flagged.select(F.struct(*order)).scalar()
     return sortable.select(*scored.columns, flagged.alias("flagged"))
 

@@ -3,8 +3,8 @@
 Spark evaluates a window partition in one task, so a ship with a third of all rows, or an order
 over the whole table, would stall a job. Here hot groups are cut into slices of consecutive rows.
 The window runs per slice, and what a slice needs from the ones before it (a sum, a count, a few
-rows) is worked out in a table with a few rows per slice. Other groups stay whole. The rows are
-shuffled once, also when several steps are chained.
+rows) is worked out in a table with a few rows per slice. Other groups stay whole, and the windows
+of chained steps share one shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.hot_groups import HotGroups, find_hot_groups, group_hash_sql
 from wakeline.operators.joins import join_matching_nulls
+from wakeline.sources.scratch import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -93,47 +94,63 @@ class OrderedGroups:
         padded = self.sliced.withColumn("_own", F.lit(True)).unionByName(borrowed)
         return replace(self, sliced=padded.withColumns(added).where("_own").drop("_own"))
 
-    def ranks(self, weights: Sequence[str] = (), only_slices: Column | None = None) -> DataFrame:
+    def ranks(self) -> DataFrame:
         """Add how many of the group's rows sort lower (``rows_below``), lower or equal
         (``rows_through``), and how many there are (``rows_total``). ``order`` may have ties.
+        """
+        rows = self.sliced.withColumn("rows", F.lit(1))
+        if not self.hot:
+            columns = self._rank_columns(self._in_slice(), ["rows"])
+        else:
+            # A slice of equal rows needs no sorting, so it can be spread freely however large it is.
+            rows = self._with_summary(rows, self._slice_summary(rows, ["rows"]))
+            rows = rows.withColumn("_spread", F.when(_all_equal(), F.spark_partition_id()))
+            columns = self._rank_columns(self._in_slice("_spread"), ["rows"])
+            columns["rows_through"] = F.when(_all_equal(), F.col("_rows_through")).otherwise(columns["rows_through"])
+        return rows.withColumns(columns).select(*self.rows.columns, *columns)
+
+    def distribution(self, only_slices: Column, weights: Sequence[str] = ()) -> DataFrame:
+        """Part of each group's cumulative distribution: its keys, ``order``, and the columns of :meth:`ranks`.
 
         Each column in ``weights`` is summed likewise, into ``<name>_through`` and ``<name>_total``.
+        Equal rows may appear once or several times.
 
-        ``only_slices`` spares sorting the parts of hot groups that are of no interest. It sees the
-        same columns, and ``<name>_below``, for a slice as a whole; rows of slices that fail it are
-        left out.
+        ``only_slices`` sees those columns, and ``<name>_below``, for a slice of a hot group as a whole.
+        Slices that fail it are left out, and are neither shuffled nor sorted.
         """
         amounts = ["rows", *weights]
-        rows, window = self.sliced.withColumn("rows", F.lit(1)), self._in_slice()
-        all_equal = F.col(_SLICE) % 2 == 1
-        if self.hot:
-            wanted = F.lit(True) if only_slices is None else only_slices
-            rows = self._with_summary(rows, self._slice_summary(rows, amounts).withColumn("wanted", wanted))
-            # A slice of equal rows needs no sorting, so it can be spread freely however large it is.
-            rows = rows.where("_wanted IS NOT FALSE").withColumn("_spread", F.when(all_equal, F.spark_partition_id()))
-            window = self._in_slice("_spread")
+        rows = self.sliced.withColumn("rows", F.lit(1))
+        columns = self._rank_columns(self._in_slice(), amounts)
+        names = [*self.keys, *self.order, *columns]
+        if not self.hot:
+            return rows.withColumns(columns).select(*names)
+
+        summary = materialize(self._slice_summary(rows, amounts, self.order).withColumn("wanted", only_slices))
+        # The summary says all there is to say about a slice of equal rows.
+        of_equals = summary.where(F.col("wanted") & _all_equal())
+        others = self._with_summary(rows.where(~_all_equal()), summary.drop(*self.order)).where("_wanted IS NOT FALSE")
+        return others.withColumns(columns).select(*names).unionByName(of_equals.select(*names))
 
-        def carried(name: str) -> Column:
-            return F.coalesce(f"_{name}_below", F.lit(0)) if self.hot else F.lit(0)
+    def _rank_columns(self, window: WindowSpec, amounts: Sequence[str]) -> dict[str, Column]:
+        def from_summary(name: str, otherwise: Column) -> Column:
+            return F.coalesce(f"_{name}", otherwise) if self.hot else otherwise
 
-        columns = {"rows_below": carried("rows") + F.rank().over(window).cast("long") - 1}
+        zero = F.lit(0).cast("long")
+        columns = {"rows_below": from_summary("rows_below", zero) + F.rank().over(window) - 1}
         for name in amounts:
-            through = carried(name) + F.sum(name).over(window.rangeBetween(_START, 0))
-            total = F.sum(name).over(window.rowsBetween(_START, _END))
-            if self.hot:
-                through = F.when(all_equal, F.col(f"_{name}_through")).otherwise(through)
-                total = F.coalesce(f"_{name}_total", total)
-            columns |= {f"{name}_through": through, f"{name}_total": total}
-        return rows.withColumns(columns).select(*self.rows.columns, *columns)
+            up_to_equals, whole = window.rangeBetween(_START, 0), window.rowsBetween(_START, _END)
+            columns[f"{name}_through"] = from_summary(f"{name}_below", zero) + F.sum(name).over(up_to_equals)
+            columns[f"{name}_total"] = from_summary(f"{name}_total", F.sum(name).over(whole))
+        return columns
 
     def _in_slice(self, *more_keys: str) -> WindowSpec:
         # Spark's sort settles most comparisons on the first column alone, so the most varied one leads.
         leading = (_GROUP, _SLICE) if self.hot.share < 0.5 else (_SLICE,)
         return Window.partitionBy(*leading, *self.keys, *more_keys).orderBy(*self.order)
 
-    def _slice_summary(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
-        """For each slice of a hot group: every amount's sum below it, through it, and in total."""
-        sums = [F.sum(name).alias(name) for name in amounts]
+    def _slice_summary(self, rows: DataFrame, amounts: Sequence[str], lowest: Sequence[str] = ()) -> DataFrame:
+        """Per slice of a hot group: each amount's sum below it, through it and in total, and any ``lowest`` values."""
+        sums = [F.sum(name).alias(name) for name in amounts] + [F.min(name).alias(name) for name in lowest]
         per_slice = rows.where(self.hot.contains_row()).groupBy(*self.keys, _SLICE).agg(*sums)
         in_group = Window.partitionBy(*self.keys).orderBy(_SLICE)
         extents = {
@@ -156,6 +173,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return OrderedGroups.of(rows, [], order).numbered(name, after).rows
 
 
+def _all_equal() -> Column:
+    """Whether the slice is one that holds only rows equal to a cut."""
+    return F.col(_SLICE) % 2 == 1
+
+
 def _with_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[tuple[str, ...]]
 ) -> DataFrame:

@@ -29,7 +29,7 @@ def order_statistics(
     near = {name: (place > F.col("rows_below") - 1) & (place < F.col("rows_through")) for name, place in wanted.items()}
     near_any = any_of(near.values())
     values = rows.select(*keys, value).where(F.isnotnull(value))
-    neighbours = OrderedGroups.of(values, keys, [value]).ranks(only_slices=near_any).where(near_any)
+    neighbours = OrderedGroups.of(values, keys, [value]).distribution(near_any).where(near_any)
 
     columns = []
     for name, place in wanted.items():

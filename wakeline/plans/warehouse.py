@@ -78,13 +78,14 @@ class Warehouse(ABC):
         """The highest fact id handed out so far, or 0."""
 
     @abstractmethod
-    def _create_if_absent(self, name: str) -> None: ...
+    def _create_if_absent(self, name: str) -> list[str]:
+        """Make sure that the table exists, and return its column names."""
 
     def create(self) -> None:
         """Declare the keyed tables that are absent. Raises if one exists without the declared columns."""
         for name in TABLE_COLUMNS:
-            self._create_if_absent(name)
-            if lacking := sorted(set(declared_schema(name).names) - set(self.read(name).columns)):
+            columns = self._create_if_absent(name)
+            if lacking := sorted(set(declared_schema(name).names) - set(columns)):
                 raise ValueError(f"{name} lacks {', '.join(lacking)}; was it written by a full refresh?")
 
     def row_counts(self) -> DataFrame:
@@ -136,8 +137,9 @@ class ParquetWarehouse(Warehouse):
         """One row per column of the four tables: how it is declared and how full it is."""
         return union_all(self._describe(name) for name in TABLE_COLUMNS)
 
-    def _create_if_absent(self, name: str) -> None:
+    def _create_if_absent(self, name: str) -> list[str]:
         self.table(name).create(declared_schema(name))
+        return self.table(name).schema().names
 
     def _write(self, star: Star, write: Callable[[Table, DataFrame], None]) -> None:
         dimensions = [partial(write, self.table(name), rows) for name, rows in star.items() if name != FACTS]
@@ -180,6 +182,7 @@ class DatabaseWarehouse(Warehouse):
     def last_fact_id(self) -> int:
         return max(self.database.extremes(FACTS, "id"))
 
-    def _create_if_absent(self, name: str) -> None:
+    def _create_if_absent(self, name: str) -> list[str]:
         if not self.database.has_table(name):
             self.database.execute(create_statement(name))
+        return self.database.read(name).columns

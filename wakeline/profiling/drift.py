@@ -41,5 +41,5 @@ def _widest_gaps(stored: DataFrame, incoming: DataFrame, columns: Sequence[str])
     gap = F.abs(lead("through", "through"))
     limit = F.greatest(lead("through", "below"), -lead("below", "through"))
     by_value = OrderedGroups.of(values.where(is_finite("value")), ["column_index"], ["value"])
-    curves = by_value.ranks(list(sides), only_slices=limit >= F.max(gap).over(Window.partitionBy("column_index")))
+    curves = by_value.distribution(limit >= F.max(gap).over(Window.partitionBy("column_index")), weights=list(sides))
     return curves.groupBy(name_at(columns).alias("column_name")).agg(F.max(gap).alias("max_gap"))

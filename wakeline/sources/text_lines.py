@@ -22,6 +22,12 @@ def read_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
     return _number_lines(spark.read.text(source).withColumn("file_name", _unescaped(F.col("_metadata.file_name"))))
 
 
+def unpacks_exactly(lines: DataFrame) -> bool:
+    """Whether text files can hold the archive as it is: no line is missing, and none has a line break in it."""
+    intact = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*")) & ~F.bool_or(F.col("line").rlike(r"[\r\n]"))
+    return lines.groupBy("file_name").agg(intact.alias("intact")).where(~F.col("intact")).isEmpty()
+
+
 def unpack_lines(lines: DataFrame, folder: str) -> None:
     """Restore archived lines as text files, each a subfolder ``file_name=<name>`` of ordered parts."""
     in_order = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
