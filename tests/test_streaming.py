@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_table, rows_of, run_sql
-from tests.records import FACT_COLUMNS, LINES, NUMBERED_FACTS, write_csv
+from tests.records import FACT_COLUMNS, LINES, NUMBERED_FACTS, dataset_rows, write_csv
 from wakeline.plans.exported import restored_warehouse
 from wakeline.plans.star import FACTS, MONTHS, SHIPS
 from wakeline.plans.warehouse import ParquetWarehouse
@@ -17,6 +17,7 @@ from wakeline.streaming.loads import CsvFileLoad, RecordLoad
 from wakeline.streaming.messages import CurrentReports, FeedHealth, MessageIngest
 from wakeline.streaming.positions import PositionIngest
 from wakeline.streaming.records import FuelTypeMeans, LowGradeAlerts, WeeklyEmissions
+from wakeline.streaming.replay import replay
 
 
 def run_with_stops(job, rows, in_first_delivery, stop_after):
@@ -115,6 +116,12 @@ def test_a_run_that_spans_a_restart_raises_one_alert(spark, awkward_dir, tmp_pat
     assert_matches_sql(result, "stream_low_grade_alerts", awkward_dir)
 
 
+def test_a_run_is_followed_when_every_record_comes_in_its_own_batch(spark, tmp_path):
+    records = dataset_rows(spark, "voyages", [{"src_seq": number, "ship_id": "V1"} for number in range(1, 5)])
+    alerts = replay(records, "src_seq", LowGradeAlerts(spark, str(tmp_path)), deliveries=4)
+    assert rows_of(alerts, "first_seq", "alert_seq") == [(1, 3)]
+
+
 def test_fixes_may_arrive_in_any_order(spark, awkward_dir, tmp_path):
     job, fixes = PositionIngest(spark, str(tmp_path)), read_dataset(spark, awkward_dir, "position_reports")
     result = run_with_stops(job, fixes, F.dayofmonth("received_at") > 11, ["last_positions", "tracks"])

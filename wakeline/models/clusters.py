@@ -1,5 +1,6 @@
 """Grouping ships into operating profiles."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -38,7 +39,11 @@ def operating_profiles(records: DataFrame, profiles: int = 4) -> DataFrame:
     ships = materialize(ship_traits(records))
     statistics = [F.array(F.avg(name), F.stddev_pop(name), F.max(name) - F.min(name)) for name in TRAITS]
     scales = ships.agg(*statistics).first()
-    standardised = [(F.col(name) - mean) / spread for name, (mean, spread, span) in zip(TRAITS, scales) if span]
+    standardised = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread, span) in zip(TRAITS, scales)
+        if span and 0 < spread < math.inf
+    ]
     if not standardised:
         return ships.withColumn("cluster", F.lit(0))
     placed = ships.withColumn("features", array_to_vector(F.array(*standardised)))

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.numeric import clip
+from wakeline.functions.numeric import clip, nan_to_null
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import stack_columns
 
@@ -31,12 +31,15 @@ def _linear(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
         # Rounding can leave a constant column a tiny variance, so its extremes decide.
         return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
 
+    def coefficient(first: str, second: str) -> Column:
+        return clip(nan_to_null(F.try_divide(F.covar_pop(first, second), spread(first) * spread(second))), 1.0)
+
     coefficients = [
         F.struct(
             F.lit(first).alias("column_a"),
             F.lit(second).alias("column_b"),
             F.count("*").alias("n"),
-            clip(F.try_divide(F.covar_pop(first, second), spread(first) * spread(second)), 1.0).alias(name),
+            coefficient(first, second).alias(name),
         )
         for first, second in combinations(columns, 2)
     ]

@@ -15,6 +15,8 @@ class PositionIngest(StreamJob):
     """Stores valid fixes by day, quarantines the others, and keeps each ship's last position."""
 
     caches_batch = True
+    # Even a small batch may write to many days' folders, which shouldn't all fall to one task.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
     @property
     def tracks(self) -> MergeTable:

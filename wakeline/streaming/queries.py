@@ -19,7 +19,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = restored_warehouse(spark, data_dir)
     last_stored_id = warehouse.last_fact_id()
     records = read_dataset(spark, data_dir, "voyages").select("src_seq", *SOURCE_COLUMNS)
-    facts = replay(records, "src_seq", RecordLoad(warehouse, scratch_folder(spark, "stream")))
+    facts = replay(records, "src_seq", RecordLoad(warehouse, scratch_folder(spark, "stream")), deliveries=3)
     return facts.where(F.col("id") > last_stored_id)
 
 
@@ -32,7 +32,7 @@ def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every report that isn't withdrawn."""
     job = CurrentReports(spark, scratch_folder(spark, "stream"))
-    return replay(read_dataset(spark, data_dir, "voyage_messages"), "delivery_id", job)
+    return replay(read_dataset(spark, data_dir, "voyage_messages"), "delivery_id", job, deliveries=3)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

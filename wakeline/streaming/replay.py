@@ -9,7 +9,7 @@ from wakeline.sources.scratch import scratch_folder
 from wakeline.streaming.job import StreamJob
 
 
-def replay(history: DataFrame, order: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
+def replay(history: DataFrame, order: str, job: StreamJob, deliveries: int = 2) -> DataFrame:
     """Feed all rows, unchanged, to a new job and return its result.
 
     The rows reach an inbox folder in deliveries of about equal size, ascending by the filled column
