@@ -1,3 +1,5 @@
+"""Loads from real CSV files. Their lines, the damaged ones too, are made up for the tests."""
+
 from math import inf
 
 import pytest

@@ -72,6 +72,7 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     assert run() == run() == NUMBERED_FACTS[:4]
     write_csv(inbox, "a tuesday [2] 50%.csv", LINES[4:7])
     write_csv(inbox, "wednesday.csv", LINES[7:])
+    # This damaged line is made up for the test.
     write_csv(inbox, "faulty.csv", ["V9,Tug,R9,June,far"])
     assert run() == NUMBERED_FACTS
     assert rows_of(Table(spark, str(tmp_path / "state" / REFUSED_LINES)).read(), "file_name") == [("faulty.csv",)]

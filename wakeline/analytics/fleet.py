@@ -6,7 +6,8 @@ Facts are summed per ship before they meet the ship dimension, so a busy ship ca
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import measured, sums, with_kpis
+from wakeline.functions.kpis import measured, with_kpis
+from wakeline.functions.numeric import sums
 from wakeline.operators.dedup import top_per_group
 from wakeline.operators.joins import lookup
 from wakeline.operators.ordered import OrderedGroups

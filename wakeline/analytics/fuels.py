@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import is_measured, measured, sums, with_kpis
+from wakeline.functions.kpis import is_measured, measured, with_kpis
+from wakeline.functions.numeric import sums
 from wakeline.schema import AMOUNTS
 
 

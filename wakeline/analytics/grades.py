@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.analytics.ships import month_before, ship_months
-from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, grade, measured, sums, with_grades, with_kpis
-from wakeline.functions.numeric import all_of, is_finite
+from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, grade, measured, with_grades, with_kpis
+from wakeline.functions.numeric import all_of, is_finite, sums
 from wakeline.operators.quantiles import order_statistics
 from wakeline.operators.reshape import name_at, stack_columns
 from wakeline.schema import GRADES, KPIS

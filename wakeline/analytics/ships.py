@@ -7,7 +7,8 @@ through ``OrderedGroups``, as one pooled ship id may hold a large part of all re
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, measured, sums, with_grades, with_kpis
+from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, measured, with_grades, with_kpis
+from wakeline.functions.numeric import sums
 from wakeline.operators.dedup import commonest
 from wakeline.operators.joins import lookup
 from wakeline.operators.ordered import OrderedGroups

@@ -61,8 +61,3 @@ def is_measured() -> Column:
 def measured(rows: DataFrame, *required: str) -> DataFrame:
     """The rows that pass :func:`is_measured` and in which the ``required`` columns are filled."""
     return rows.where(is_measured() & all_of(F.isnotnull(name) for name in required))
-
-
-def sums(*names: str) -> list[Column]:
-    """The sum of each column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in names]

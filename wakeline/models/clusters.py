@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import measured, sums, with_kpis
-from wakeline.functions.numeric import is_finite
+from wakeline.functions.kpis import measured, with_kpis
+from wakeline.functions.numeric import is_finite, sums
 from wakeline.schema import AMOUNTS, KPIS
 from wakeline.session import run_together
 from wakeline.sources.scratch import materialize

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import measured, sums
+from wakeline.functions.kpis import measured
+from wakeline.functions.numeric import sums
 from wakeline.operators.joins import lookup
 from wakeline.sources.scratch import materialize
 

@@ -5,8 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import sums
-from wakeline.functions.numeric import is_non_negative, is_positive
+from wakeline.functions.numeric import is_non_negative, is_positive, sums
 from wakeline.functions.text import folded
 from wakeline.operators.dedup import commonest
 from wakeline.operators.joins import lookup

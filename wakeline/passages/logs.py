@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import sums
-from wakeline.functions.numeric import is_non_negative, is_positive
+from wakeline.functions.numeric import is_non_negative, is_positive, sums
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.sources.scratch import materialize
 

@@ -65,12 +65,12 @@ def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full refresh's ship dimension: every combination of ship, type and fuel."""
+    """The full refresh's ship dimension, with every combination of ship, type and fuel."""
     return star.ship_variants(_records(spark, data_dir))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed ship dimension: each ship as it was first reported."""
+    """The keyed ship dimension, with each ship as it was first reported."""
     return star.ships_as_first_reported(_records(spark, data_dir))
 
 

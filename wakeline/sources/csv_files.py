@@ -135,7 +135,9 @@ def file_accounts(parsed: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """For each file: where each column stands, how wide the header is, and the first column it lacks."""
-    first_lines = keep_first(lines, ["file_name"], ["line_no"])
+    # This is 1 unless an archive has gaps. As a constant it lets the scan skip nearly all lines.
+    latest_start = lines.groupBy("file_name").agg(F.min("line_no").alias("start")).agg(F.max("start")).first()[0]
+    first_lines = keep_first(lines.where(F.col("line_no") <= F.lit(latest_start)), ["file_name"], ["line_no"])
 
     def places(columns: Sequence[str]) -> Column:
         sent_as = F.lit([SENDER_NAMES[name] for name in columns])

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.kpis import measured, sums, with_grades, with_kpis
-from wakeline.functions.numeric import all_of, ratio
+from wakeline.functions.kpis import measured, with_grades, with_kpis
+from wakeline.functions.numeric import all_of, ratio, sums
 from wakeline.operators.dedup import top_per_group
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.profiling.summary import kpi_means
