@@ -28,6 +28,18 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, tmp_path, capsys):
     assert published[:3] == [(1, "Diesel", "A"), (2, "Diesel", "A"), (3, "Diesel", "B")]
 
 
+def test_files_can_be_explored_refreshed_and_regraded(spark, tmp_path):
+    source, warehouse = write_csv(tmp_path / "csv", "1.csv", LINES), str(tmp_path / "warehouse")
+    main(["explore", source, "--output", str(tmp_path / "profile")])
+    main(["refresh", source, warehouse, str(tmp_path / "quarantine")])
+    main(["regrade", warehouse, "--co2", "0", "0"])
+
+    profile = spark.read.parquet(str(tmp_path / "profile")).where("item = 'engine_efficiency'")
+    statistics = dict(rows_of(profile, "statistic", "value"))
+    assert [statistics[name] for name in ("nulls", "mean", "p25", "p50", "p75")] == [1, 76.875, 70, 77.5, 85]
+    assert rows_of(Table(spark, f"{warehouse}/fuel_fact").read(), "co2_grade") == [("A",)] + [("C",)] * 8
+
+
 def test_a_query_is_written_to_parquet(spark, awkward_dir, tmp_path):
     main(["query", "ship_scorecard", awkward_dir, "--output", str(tmp_path / "cards")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "cards")), "ship_scorecard", awkward_dir)

@@ -110,6 +110,21 @@ def test_weekly_windows_count_no_record_twice(spark, awkward_dir, tmp_path):
     assert_matches_sql(result, "stream_weekly_emissions", awkward_dir)
 
 
+def test_a_running_job_takes_new_files_and_leaves_the_sessions_settings_alone(spark, awkward_dir, tmp_path):
+    job, records = FuelTypeMeans(spark, str(tmp_path)), read_dataset(spark, awkward_dir, "voyages")
+    (tmp_path / "inbox").mkdir()
+    inbox, partitions = str(tmp_path / "inbox"), spark.conf.get("spark.sql.shuffle.partitions")
+    query = job.start(spark.readStream.schema(records.schema).parquet(inbox), processingTime="1 second")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        for half in (any_half("src_seq"), ~any_half("src_seq")):
+            records.where(half).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), "stream_fuel_type_means", awkward_dir)
+
+
 def test_a_run_that_spans_a_restart_raises_one_alert(spark, awkward_dir, tmp_path):
     some_alert = run_sql(sql_definition("stream_low_grade_alerts"), awkward_dir)["alert_seq"][0].as_py()
     job, records = LowGradeAlerts(spark, str(tmp_path)), read_dataset(spark, awkward_dir, "voyages")
