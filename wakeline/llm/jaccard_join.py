@@ -38,7 +38,7 @@ _MAX_MATCHES = 16
 _BLOCK_SHINGLES = 1 << 18
 _BYTES_PER_WORD = 6
 _ROWS_PER_BATCH = 10_000
-# Every document holds this key twice, so that it is heard of even if it shares no shingle.
+# Every document holds this key twice, tagged with its size, so it is heard of even if it shares no shingle.
 _ROLL_CALL = 0
 
 _PROFILE = pa.schema(
@@ -86,10 +86,9 @@ def similarity_components(
         raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
     least = Fraction(threshold).limit_denominator(1_000_000)
     corpus = measured(documents)
-    shingle_sets, n_shingles = partial(_shingle_sets, shingle_words), corpus.text_bytes // _BYTES_PER_WORD
-    profiles = written(
-        join_on_keys(corpus.documents, shingle_sets, n_shingles, partial(_profiles, least), _PROFILE_DDL)
-    )
+    sets, n_shingles = partial(_shingle_sets, shingle_words), corpus.text_bytes // _BYTES_PER_WORD
+    profile = partial(_profiles, least)
+    profiles = written(join_on_keys(corpus.documents, sets, n_shingles, profile, _PROFILE_DDL, with_first=False))
     linkable = profiles.where(F.isnotnull("class_key"))
     classes = written(_classes_in_blocks(linkable, block_classes))
     links = written(_verified_links(classes, least))
@@ -126,7 +125,7 @@ def adaptive_prefix(frequencies: np.ndarray, min_overlap: int) -> tuple[int, int
 
 
 def _shingle_sets(width: int, batch: pa.RecordBatch) -> Occurrences:
-    """Each document's distinct shingles, tagged with their number."""
+    """Each document's answer to the roll call, and its distinct shingles."""
     words = split_words(batch["text"])
     rows, starts = words.window_starts(width)
     shingles = np.split(words.window_hashes(starts, width), np.searchsorted(rows, np.arange(1, len(batch))))
@@ -137,8 +136,9 @@ def _shingle_sets(width: int, batch: pa.RecordBatch) -> Occurrences:
     roll_call = np.full(2, _ROLL_CALL, np.uint64)
     sets = [np.concatenate((roll_call, own[:1], own[1:][own[1:] != own[:-1]])) for own in map(np.sort, shingles)]
     lengths = np.array([len(own) for own in sets])
-    doc_ids, sizes = batch["doc_id"].to_numpy(), lengths - len(roll_call)
-    return Occurrences(np.concatenate(sets).view(np.int64), np.repeat(doc_ids, lengths), np.repeat(sizes, lengths))
+    keys = np.concatenate(sets).view(np.int64)
+    tags = np.repeat(lengths - len(roll_call), lengths) * (keys == _ROLL_CALL)
+    return Occurrences(keys, np.repeat(batch["doc_id"].to_numpy(), lengths), tags)
 
 
 def _profiles(least: Fraction, shared: SharedOccurrences) -> pa.Table:
@@ -147,7 +147,7 @@ def _profiles(least: Fraction, shared: SharedOccurrences) -> pa.Table:
     profiles = []
     for start, length in zip(*runs(shared.doc[order])):
         own = order[start : start + length]
-        size = int(shared.tag[own[0]])
+        size = int(shared.tag[own].max())
         profile = {"doc_id": shared.doc[own[0]], "size": size}
         own = own[shared.key[own] != _ROLL_CALL]
         min_overlap = -(-size * least.numerator // least.denominator)

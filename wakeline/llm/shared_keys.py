@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from wakeline.llm.arrays import binary_slices, byte_view, offsets_of, runs, text_batches
 from wakeline.llm.corpus import spread
 
-_ENTRIES_PER_BUCKET = 500_000
+_ENTRIES_PER_BUCKET = 1_250_000
 _TYPES = {"key": "<i8", "doc": "<i8", "tag": "<u4", "total": "<u4", "first_doc": "<i8", "first_tag": "<u4"}
 _SENT = "bucket long, home long, relayed boolean, key binary, doc binary, tag binary, total binary"
 _ANSWERED = "home long, relayed boolean, " + ", ".join(f"{name} binary" for name in _TYPES)
@@ -54,16 +54,18 @@ def join_on_keys(
     expected_keys: int,
     finish: Callable[[SharedOccurrences], pa.Table],
     schema: str,
+    with_first: bool = True,
 ) -> DataFrame:
     """Apply ``finish`` to the repeated keys of each batch of documents.
 
     ``keys_of`` lists a batch's occurrences, those of one key in the order of rows and positions.
-    ``expected_keys`` only sets the number of buckets. Ids must be unique and not null.
+    ``expected_keys`` only sets the number of buckets. Ids must be unique and not null. Unless
+    ``with_first``, first occurrences are given as zeros, which take next to no room in a shuffle.
     """
     # Sorting makes a task that runs again form the same batches, whose blocks refer to each other.
     ordered = spread(documents).sortWithinPartitions("doc_id")
     sent = ordered.mapInArrow(partial(_send, keys_of, expected_keys // _ENTRIES_PER_BUCKET + 1), _SENT)
-    answered = sent.groupBy("bucket").applyInArrow(_answer, _ANSWERED)
+    answered = sent.groupBy("bucket").applyInArrow(lambda blocks: _answer(blocks, with_first), _ANSWERED)
     return answered.groupBy("home").applyInArrow(lambda blocks: finish(_receive(blocks)), schema)
 
 
@@ -84,7 +86,7 @@ def _send(
             yield pa.record_batch(labels | blocks)
 
 
-def _answer(blocks: pa.Table) -> pa.Table:
+def _answer(blocks: pa.Table, with_first: bool) -> pa.Table:
     relayed = blocks.filter(blocks["relayed"]).drop_columns("bucket")
     opened = blocks.filter(pc.invert(blocks["relayed"]))
     key, doc, tag, count = (_unpack(opened, name) for name in ("key", "doc", "tag", "total"))
@@ -96,8 +98,10 @@ def _answer(blocks: pa.Table) -> pa.Table:
     repeated = totals > 1
     shared, lengths = by_key[np.repeat(repeated, lengths)], lengths[repeated]
     key, doc, tag = key[shared], doc[shared], tag[shared]
-    first_doc = np.repeat(np.minimum.reduceat(doc, offsets_of(lengths)[:-1]), lengths)
-    first_tag = np.repeat(tag[doc == first_doc], lengths)
+    first_doc = first_tag = np.zeros(len(key), np.int64)
+    if with_first:
+        first_doc = np.repeat(np.minimum.reduceat(doc, offsets_of(lengths)[:-1]), lengths)
+        first_tag = np.repeat(tag[doc == first_doc], lengths)
 
     answers = SharedOccurrences(key, doc, tag, np.repeat(totals[repeated], lengths), first_doc, first_tag)
     homes, packed = _pack(answers._asdict(), np.arange(len(key)), home[shared])
