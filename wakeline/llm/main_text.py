@@ -48,7 +48,7 @@ class BlockRules:
 
 
 class _Neighbour(NamedTuple):
-    """The nearest decided block on one side. Of two, the greater is closer in the page's tree."""
+    """The nearest decided block on one side. The more elements enclose both, the closer it is in the page's tree."""
 
     shared_depth: float
     is_content: bool
@@ -105,8 +105,9 @@ def _has_article(blocks: Sequence[Block], labels: Sequence[bool | None], rules:
 def _inherited_labels(blocks: Sequence[Block], labels: Sequence[bool | None], has_article: bool) -> Iterator[bool]:
     """An open block follows its two neighbours, or the one closer in the tree if they disagree.
 
-    At equal distance a heading follows the block after it, and any other sides with content. Within
-    a trusted article, furniture is no neighbour, and the article's two ends count as content.
+    At equal distance a heading follows the block after it, and any other is boilerplate. Within a
+    trusted article, furniture is no neighbour, the two ends count as content, and content on one
+    side is enough; only a heading must stand first or before content.
     """
     votes = [
         None if has_article and (block.in_furniture or not block.in_article) else label
@@ -118,12 +119,12 @@ def _inherited_labels(blocks: Sequence[Block], labels: Sequence[bool | None], ha
     for block, label, left, right in zip(blocks, labels, before, after):
         if label is not None:
             yield label
-        elif block.is_heading and left.shared_depth == right.shared_depth:
-            yield right.is_content
-        elif has_article and not block.is_heading:
-            yield left.is_content or right.is_content
+        elif has_article:
+            yield right.is_content or (left.is_content and not (block.is_heading and left.shared_depth))
+        elif left.shared_depth == right.shared_depth:
+            yield right.is_content and (left.is_content or block.is_heading)
         else:
-            yield max(left, right).is_content or (has_article and left == _Neighbour(0, True))
+            yield max(left, right).is_content
 
 
 def _nearest_decided(votes: Sequence[bool | None], depths: Sequence[int], at_edge: bool) -> list[_Neighbour]:
