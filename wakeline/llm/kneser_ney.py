@@ -2,13 +2,13 @@
 
 For a class c, a context h and a token w::
 
-    P_c(w | h) = (lift_c(hw) * max(count(hw) - D, 0) + reserve(h) * P_c(w | shorter h)) / total_c(h)
+    P_c(w | h) = (lift_c(hw) * max(count(hw) - D, 0) + lift_c(h) * reserve(h) * P_c(w | no h)) / total_c(h)
 
 ``count`` is pooled over both classes: a bigram's occurrences, or the number of different tokens seen
 before a single token. ``reserve`` is what discounting and pruning leave over. ``lift`` is the class's
 share of the n-gram against its share of all text. An n-gram in too few documents to show a share of
-its own takes that of its suffix. So rare expressions rest on the shared counts, and the two models
-differ only where there is evidence.
+its own takes the one that its tokens imply. So rare expressions rest on the shared counts, and the
+two models differ only where there is evidence.
 
 A long word makes two tokens, its stem and its ending, so new inflections of a known word are
 recognised. Spark does the counting, and only the n-grams that the bounded model keeps are fetched.
@@ -34,8 +34,9 @@ TOKEN_BITS = 31
 
 _STEM_BYTES = 5
 _DISCOUNT = 0.75
-# Log-odds against any one n-gram being used differently by the classes than its suffix is.
+# Log-odds against any one n-gram being used differently by the classes than its parts imply.
 _SCEPTICISM = 7.0
+_MIN_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -126,23 +127,26 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _estimate(counted: pd.DataFrame, n_bigrams: int) -> ClassModels:
     models, shorter = ClassModels(()), counted[counted.length == 0]
-    shares = _toxic_shares(shorter)
-    overall = shares[0, 0] if len(shorter) else 0.5
+    overall = shares = _toxic_shares(shorter)
+
+    def lifts(of: np.ndarray) -> np.ndarray:
+        return np.stack(((1 - of[0]) / (1 - overall[0]), of[0] / overall[0]))
+
     for length in (1, 2):
         own = counted[counted.length == length]
         ngrams = own.ngram.to_numpy()
-        suffixes = _last(ngrams, length - 1)
-        shares = _believed_shares(own, shares[:, np.searchsorted(shorter.ngram, suffixes)])
-        lifts = np.stack(((1 - shares[0]) / (1 - overall), shares[0] / overall))
-
-        starts, sizes = runs(ngrams >> TOKEN_BITS)
+        suffixes, contexts = _last(ngrams, length - 1), np.searchsorted(shorter.ngram, ngrams >> TOKEN_BITS)
+        starts, sizes = runs(contexts)
         discounted = own["count"].to_numpy(float) - _DISCOUNT
         # Every occurrence of a token is the context of one bigram, and every bigram one continuation.
-        contexts = np.searchsorted(shorter.ngram, ngrams[starts] >> TOKEN_BITS)
-        context_counts = shorter.n.to_numpy()[contexts] if length == 2 else n_bigrams
-        reserves = context_counts - np.add.reduceat(discounted, starts)
-        totals = reserves + np.add.reduceat(lifts * discounted, starts, axis=1)
-        masses = lifts * discounted + np.repeat(reserves, sizes) * np.exp(models.log_probabilities(suffixes))
+        context_counts = shorter.n.to_numpy()[contexts[starts]] if length == 2 else n_bigrams
+        reserves = lifts(shares[:, contexts[starts]]) * (context_counts - np.add.reduceat(discounted, starts))
+
+        odds = _odds(shares[:, contexts]) * _odds(shares[:, np.searchsorted(shorter.ngram, suffixes)]) / _odds(overall)
+        shares = _believed_shares(own, implied=(odds / (1 + odds)).clip(_MIN_SHARE, 1 - _MIN_SHARE))
+        masses = lifts(shares) * discounted
+        totals = reserves + np.add.reduceat(masses, starts, axis=1)
+        masses += np.repeat(reserves, sizes, axis=1) * np.exp(models.log_probabilities(suffixes))
         level = _Level(
             pd.Index(ngrams),
             _padded_logs(masses / np.repeat(totals, sizes, axis=1)),
@@ -153,22 +157,26 @@ def _estimate(counted: pd.DataFrame, n_bigrams: int) -> ClassModels:
     return models
 
 
+def _odds(shares: np.ndarray) -> np.ndarray:
+    return shares / (1 - shares)
+
+
 def _padded_logs(values: np.ndarray) -> np.ndarray:
     return np.pad(np.log(values), ((0, 0), (0, 1))).astype(np.float32)
 
 
 def _toxic_shares(counted: pd.DataFrame) -> np.ndarray:
     """The toxic share of each n-gram's occurrences, and in a second row that of its documents."""
-    return np.stack((counted.n_toxic / counted.n, counted.toxic_docs / counted.docs)).clip(1e-4, 1 - 1e-4)
+    return np.stack((counted.n_toxic / counted.n, counted.toxic_docs / counted.docs)).clip(_MIN_SHARE, 1 - _MIN_SHARE)
 
 
-def _believed_shares(counted: pd.DataFrame, of_suffixes: np.ndarray) -> np.ndarray:
-    """Between the suffix's shares and the n-gram's own, by the evidence of its documents.
+def _believed_shares(counted: pd.DataFrame, implied: np.ndarray) -> np.ndarray:
+    """Between the implied shares and the n-gram's own, by the evidence of its documents.
 
     Documents are weighed rather than occurrences, so one text that repeats a word proves nothing.
     """
     own = _toxic_shares(counted)
-    seen, expected = own[1], of_suffixes[1]
+    seen, expected = own[1], implied[1]
     divergence = seen * np.log(seen / expected) + (1 - seen) * np.log((1 - seen) / (1 - expected))
     belief = 1 / (1 + np.exp(_SCEPTICISM - counted.docs.to_numpy() * divergence))
-    return belief * own + (1 - belief) * of_suffixes
+    return belief * own + (1 - belief) * implied
