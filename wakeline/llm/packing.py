@@ -1,9 +1,10 @@
 """Packing documents into training sequences by best fit, keeping related documents apart.
 
-A document is cut only where it is longer than a sequence. The pieces are placed from the longest
-down. Open sequences are kept in order of their free room, each with a bitmap of its sources and one
-of its duplicate clusters. The search starts at the tightest sequence that has room, and goes on
-through its successors until neither bitmap conflicts.
+A document is cut only where it is longer than a sequence. The pieces of the commonest source need
+a sequence each, so they open theirs first; the others follow from the longest down. Open sequences
+are kept in order of their free room, each with a bitmap of its sources and one of its duplicate
+clusters. The search starts at the tightest sequence that has room, and goes on through its
+successors until neither bitmap conflicts.
 
 Documents are dealt by a hash of their id into shards of bounded size, which are packed on their
 own. So a source or cluster that holds much of the corpus is spread over all of them.
@@ -92,15 +93,18 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[
 
 
 def _pack_shard(capacity: int, documents: pa.Table) -> pa.Table:
+    documents = documents.sort_by("doc_id")
     totals = documents["n_tokens"].to_numpy()
     n_pieces = np.maximum(-(-totals // capacity), 1)
     rows, numbers = np.repeat(np.arange(len(documents)), n_pieces), ranges(0, n_pieces)
     lengths = np.minimum(totals[rows] - numbers * capacity, capacity)
-    order = np.lexsort((numbers, documents["doc_id"].to_numpy()[rows], -lengths))
+    sources, clusters = _codes(documents["source"])[rows], _codes(documents["cluster_id"])[rows]
+    commonest = np.argmax(np.bincount(sources[sources >= 0], minlength=1))
+    order = np.lexsort((-lengths, sources != commonest, lengths == 0))
     pieces, numbers, lengths = documents.take(rows[order]), numbers[order], lengths[order]
 
     is_empty = lengths == 0
-    wanted = zip(lengths[~is_empty].tolist(), _bits(pieces["source"]), _bits(pieces["cluster_id"]))
+    wanted = zip(lengths[~is_empty].tolist(), _bits(sources[order]), _bits(clusters[order]))
     placed = np.zeros((len(pieces), 2), np.int64)
     placed[~is_empty] = np.array(list(best_fit(wanted, capacity))).reshape(-1, 2)
     return pa.table(
@@ -117,7 +121,10 @@ def _pack_shard(capacity: int, documents: pa.Table) -> pa.Table:
     )
 
 
-def _bits(labels: pa.ChunkedArray) -> Iterator[int]:
-    """A bit of its own for each label of the shard, and none for null."""
-    codes = labels.combine_chunks().dictionary_encode().indices.to_pylist()
-    return (0 if code is None else 1 << code for code in codes)
+def _codes(labels: pa.ChunkedArray) -> np.ndarray:
+    """A small number for each label of the shard, and -1 for null."""
+    return labels.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+
+
+def _bits(codes: np.ndarray) -> Iterator[int]:
+    return (1 << code if code >= 0 else 0 for code in codes.tolist())
