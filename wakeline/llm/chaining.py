@@ -50,6 +50,21 @@ class _FenwickMaximum:
         return best
 
 
+def without_redundant(anchors: Sequence[Match], min_words: int) -> list[Match]:
+    """Drop anchors that lie within the two around them, if those are whole passages by themselves.
+
+    Text that repeats a short phrase matches its source anew at every turn. What is left covers the
+    same words with far fewer alignments. Anchors come in order of ``start``.
+    """
+    cover: list[Match] = []
+    for anchor in anchors:
+        if anchor.end - anchor.start >= min_words and (not cover or anchor.end > cover[-1].end):
+            if len(cover) > 1 and anchor.start <= cover[-2].end:
+                cover.pop()
+            cover.append(anchor)
+    return sorted(cover + [anchor for anchor in anchors if anchor.end - anchor.start < min_words])
+
+
 def chain_scores(anchors: Sequence[Match]) -> tuple[list[float], list[int]]:
     """The score of the best collinear chain that ends in each anchor, and the anchor before, or -1.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import binary_slices, offsets_of, ranges, runs, text_batches
-from wakeline.llm.chaining import Match, align, chains
+from wakeline.llm.chaining import Match, align, chains, without_redundant
 from wakeline.llm.corpus import identified, ids_and_texts, measured, written
 from wakeline.llm.shared_keys import Occurrences, SharedOccurrences, join_on_keys
 from wakeline.llm.spans import SPANS, cut_documents, merged_spans, without_spans, words_in
@@ -164,7 +164,8 @@ def _chains(rules: PassageRules, seeds: SharedOccurrences) -> pa.Table:
     found = []
     for first, length in zip(firsts[reaches], lengths[reaches]):
         doc_id, source_id = anchors[first, :2]
-        for chain in chains([Match(*bounds) for bounds in anchors[first : first + length, 2:].tolist()]):
+        of_pair = [Match(*bounds) for bounds in anchors[first : first + length, 2:].tolist()]
+        for chain in chains(without_redundant(of_pair, rules.min_words)):
             if max(anchor.end for anchor in chain) - chain[0].start >= min_reach:
                 bounds = [anchor[:4] for anchor in chain]
                 found.append({"doc_id": doc_id, "chain": len(found), "source_id": source_id, "anchors": bounds})
