@@ -18,6 +18,11 @@ SCHEMAS = {
 }
 
 _SMALL_BYTES_PER_CORE = 4 << 20
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only hold memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Corpus(NamedTuple):
@@ -70,7 +75,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to shared storage, and free the shuffles that led to them."""
-    with settings_applied(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with settings_applied(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 

@@ -88,27 +88,35 @@ def _send(
 
 def _answer(blocks: pa.Table, with_first: bool) -> pa.Table:
     relayed = blocks.filter(blocks["relayed"]).drop_columns("bucket")
-    opened = blocks.filter(pc.invert(blocks["relayed"]))
-    key, doc, tag, count = (_unpack(opened, name) for name in ("key", "doc", "tag", "total"))
-    home = np.repeat(opened["home"].to_numpy(), pc.binary_length(opened["key"]).to_numpy() // key.itemsize)
-
-    by_key = np.argsort(key)
-    starts, lengths = runs(key[by_key])
-    totals = np.add.reduceat(count[by_key], starts, dtype=np.int64).clip(max=np.iinfo(np.uint32).max)
-    repeated = totals > 1
-    shared, lengths = by_key[np.repeat(repeated, lengths)], lengths[repeated]
-    key, doc, tag = key[shared], doc[shared], tag[shared]
+    key, doc, tag, home, totals, lengths = _repeated_entries(blocks.filter(pc.invert(blocks["relayed"])))
+    pa.default_memory_pool().release_unused()
     first_doc = first_tag = np.zeros(len(key), np.int64)
     if with_first:
         first_doc = np.repeat(np.minimum.reduceat(doc, offsets_of(lengths)[:-1]), lengths)
         first_tag = np.repeat(tag[doc == first_doc], lengths)
 
-    answers = SharedOccurrences(key, doc, tag, np.repeat(totals[repeated], lengths), first_doc, first_tag)
-    homes, packed = _pack(answers._asdict(), np.arange(len(key)), home[shared])
+    answers = SharedOccurrences(key, doc, tag, np.repeat(totals, lengths), first_doc, first_tag)
+    homes, packed = _pack(answers._asdict(), np.arange(len(key)), home)
     answered = pa.table({"home": homes, "relayed": np.zeros(len(homes), bool)} | packed)
     return pa.concat_tables([answered, relayed], promote_options="default")
 
 
+def _repeated_entries(blocks: pa.Table) -> tuple[np.ndarray, ...]:
+    """Key, document, tag and home of the entries of repeated keys; then each key's count and its number of entries."""
+    key = _unpack(blocks, "key")
+    by_key = np.argsort(key)
+    key, count = key[by_key], _unpack(blocks, "total")[by_key]
+    is_repeated, as_next = count > 1, key[1:] == key[:-1]
+    is_repeated[1:] |= as_next
+    is_repeated[:-1] |= as_next
+    key, count, entries = key[is_repeated], count[is_repeated], by_key[is_repeated]
+
+    starts, lengths = runs(key)
+    totals = np.add.reduceat(count, starts, dtype=np.int64).clip(max=np.iinfo(np.uint32).max)
+    home = np.repeat(blocks["home"].to_numpy(), pc.binary_length(blocks["key"]).to_numpy() // key.itemsize)[entries]
+    return key, _unpack(blocks, "doc")[entries], _unpack(blocks, "tag")[entries], home, totals, lengths
+
+
 def _receive(blocks: pa.Table) -> SharedOccurrences:
     answered, relayed = blocks.filter(pc.invert(blocks["relayed"])), blocks.filter(blocks["relayed"])
     answers = SharedOccurrences(*(_unpack(answered, name) for name in SharedOccurrences._fields))
