@@ -26,8 +26,8 @@ _COORDINATES = {
     "sqrt(n_dup_lines / (n_lines + 1))": 0.12,
     "sqrt(n_repeat_words / (n_words + 20))": 0.12,
 }
-# The groups by which a document may be judged, from the narrowest to the widest.
-_PEERS = (("lang", "source"), ("lang",), ())
+# The groups by which a document may be judged: those that share its language and source, its language, or nothing.
+_SHARED_LABELS = (2, 1, 0)
 
 
 @dataclass(frozen=True)
@@ -67,15 +67,15 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
         }
     )
 
-    groups = F.explode(F.array(*map(_group, _PEERS))).alias("group")
+    groups = F.explode(F.array(*map(_group, _SHARED_LABELS))).alias("group")
     points = written(judged.where("NOT base_failed").select(groups, "x").distinct())
     estimates = fit_estimates(points, list(_COORDINATES.values()), rules.support)
-    is_sound = (F.col("n_points") >= rules.min_peers) | (F.col("group") == _group(()))
+    is_sound = (F.col("n_points") >= rules.min_peers) | (F.col("group") == _group(0))
     estimates = written(estimates.where(is_sound).select("group", F.col("estimate").alias("offered")))
 
     judged = judged.withColumn("estimate", F.lit(None))
-    for peers in _PEERS:
-        judged = lookup(judged.withColumn("group", _group(peers)), estimates, ["group"])
+    for n_labels in _SHARED_LABELS:
+        judged = lookup(judged.withColumn("group", _group(n_labels)), estimates, ["group"])
         judged = judged.withColumn("estimate", F.coalesce("estimate", "offered")).drop("offered")
     limit = chi_squared_quantile(1 - rules.tail, len(_COORDINATES)) ** 0.5
     judged = judged.withColumn("distance", F.sqrt(squared_distance(len(_COORDINATES))))
@@ -90,5 +90,5 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return documents.join(rejected, "doc_id", "left_anti")
 
 
-def _group(peers: tuple[str, ...]) -> Column:
-    return F.to_json(F.array(*[F.col(name).cast("string") for name in peers]).cast("array<string>"))
+def _group(n_labels: int) -> Column:
+    return F.to_json(F.slice(F.array(F.col("lang").cast("string"), F.col("source").cast("string")), 1, n_labels))
