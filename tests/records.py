@@ -40,7 +40,7 @@ NUMBERED_FACTS = [(number, *fact) for number, fact in enumerate(EXPECTED_FACTS,
 
 def write_csv(folder: Path, name: str, lines: list[str], header: str = HEADER) -> str:
     """Add a CSV file to the folder, and return the folder's path."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
     return str(folder)
 

@@ -29,12 +29,19 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark_at_scale
     assert rows_of(read_lines(spark_at_scale, str(tmp_path))) == sorted(expected)
 
 
-def test_unpacking_and_reading_again_loses_nothing_but_byte_order_marks(spark_at_scale, awkward_dir, tmp_path):
+def test_unpacking_and_reading_again_loses_nothing(spark_at_scale, awkward_dir, tmp_path):
     archive = read_dataset(spark_at_scale, awkward_dir, "voyage_csv_lines")
     with settings_applied(spark_at_scale, {"spark.sql.files.maxRecordsPerFile": "30"}):
         unpack_lines(archive, str(tmp_path / "files"))
-    expected = [(name, number, line.removeprefix("\ufeff")) for name, number, line in rows_of(archive)]
-    assert rows_of(read_unpacked_lines(spark_at_scale, str(tmp_path / "files"))) == expected
+    assert rows_of(read_unpacked_lines(spark_at_scale, str(tmp_path / "files"))) == rows_of(archive)
+
+
+def test_archived_files_keep_any_name_and_an_open_quote_is_no_fault_unless_asked(spark, tmp_path):
+    names = ["", "n" * 254]
+    numbered = list(enumerate([HEADER, 'V1,"Tug'], start=1))
+    lines = [{"file_name": name, "line_no": number, "line": line} for name in names for number, line in numbered]
+    write_dataset(tmp_path, "voyage_csv_lines", lines)
+    assert rows_of(csv_scan(spark, str(tmp_path)), "file_name", "ship_id") == [(name, "V1") for name in names]
 
 
 def test_an_archive_with_gaps_keeps_its_line_numbers(spark, tmp_path):
@@ -72,7 +79,7 @@ def test_faulty_files_are_refused_whole_and_reported(spark, tmp_path, caplog):
     write_csv(inbox, "quote.csv", ['V1,"a,",R1,"broken', 'across lines",1'])
     source = write_csv(inbox, "header.csv", [LINES[0] + ",x"], header=HEADER.replace("month", "Month"))
 
-    extraction = extract(read_lines(spark, source))
+    extraction = extract(read_lines(spark, source), check_quotes=True)
     assert extraction.report_faults(str(tmp_path)) == 4
     assert "refused 4 faulty CSV files" in caplog.text
     assert rows_of(extraction.records, "file_name") == [("good.csv",)] * 9

@@ -21,6 +21,7 @@ from wakeline.sources.database import Database, DatabaseSettings
 from wakeline.sources.datasets import SCHEMAS
 from wakeline.sources.scratch import materialize
 from wakeline.sources.text_lines import read_lines
+from wakeline.streaming.job import file_stream
 from wakeline.streaming.loads import CsvFileLoad
 from wakeline.streaming.messages import CurrentReports, FeedHealth, MessageIngest
 from wakeline.streaming.positions import PositionIngest
@@ -74,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("explore", _explore, "source", "--output")
     add("refresh", _refresh, "source", "target", "quarantine", "--fuel", "--co2")
     add("checked-load", _checked_load, "source", "target", "quarantine", "--fuel", "--co2")
-    add("daily-load", _daily_load, "inbox", "warehouse", "state", "--fuel", "--co2")
+    add("daily-load", _daily_load, "inbox", "target", "state", "--fuel", "--co2")
     add("reconcile", _reconcile, "source", "warehouse", "--fuel", "--co2")
     add("update-ships", _update_ships, "source", "warehouse")
     add("regrade", _regrade, "warehouse", "--fuel", "--co2")
@@ -94,17 +95,18 @@ def _explore(options: Namespace) -> None:
 
 def _refresh(options: Namespace) -> None:
     """Rebuild the whole star from CSV files."""
-    refresh(options.source, _target(options.target), options.quarantine, _thresholds(options))
+    refresh(options.source, _target(options.target), options.quarantine, _thresholds(options), check_quotes=True)
 
 
 def _checked_load(options: Namespace) -> None:
     """Append CSV files to the keyed star, or refuse them if any constraint would break."""
-    print(checked_load(options.source, _target(options.target), options.quarantine, _thresholds(options)))
+    target = _target(options.target)
+    print(checked_load(options.source, target, options.quarantine, _thresholds(options), check_quotes=True))
 
 
 def _daily_load(options: Namespace) -> None:
     """Append the CSV files that arrived since the last run, exactly once."""
-    job = CsvFileLoad(_warehouse(options), options.state, _thresholds(options))
+    job = CsvFileLoad(_target(options.target), options.state, _thresholds(options))
     job.catch_up(job.new_files(options.inbox))
 
 
@@ -146,7 +148,7 @@ def _stream(options: Namespace) -> None:
         job = WeeklyEmissions(spark, options.state, _warehouse(options).read(SHIPS))
     else:
         raise SystemExit("weekly-emissions needs --warehouse")
-    stream = spark.readStream.schema(SCHEMAS[dataset]).parquet(options.inbox)
+    stream = file_stream(spark, options.inbox, SCHEMAS[dataset])
     if options.every:
         job.start(stream, processingTime=options.every).awaitTermination()
     else:
@@ -182,7 +184,7 @@ def _target(target: str) -> Warehouse:
 
 
 def _records(source: str) -> DataFrame:
-    extraction = extract(read_lines(get_session(), source))
+    extraction = extract(read_lines(get_session(), source), check_quotes=True)
     extraction.report_faults()
     return extraction.records
 

@@ -50,9 +50,9 @@ def lookup(
 def keys_already_stored(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
     """The keys of a batch that a much larger table holds.
 
-    Only the batch's range of the ``partition`` column is read, and it isn't shuffled while the
+    Only the batch's values of the ``partition`` column are read, and they aren't shuffled while the
     batch's keys fit a broadcast.
     """
-    first, last = batch.agg(F.min(partition), F.max(partition)).first()
-    nearby = stored.where(F.col(partition).between(F.lit(first), F.lit(last))).select(*keys)
+    partitions = batch.agg(F.collect_set(partition)).first()[0]
+    nearby = stored.where(F.col(partition).isin(partitions)).select(*keys)
     return lookup(nearby, batch.select(*keys).distinct(), keys, "left_semi").distinct()

@@ -9,44 +9,43 @@ from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.plans import star
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, ROUTES, SHIPS, SOURCE_ORDER
-from wakeline.plans.warehouse import ParquetWarehouse, highest
+from wakeline.plans.warehouse import Warehouse
 from wakeline.session import run_together
+from wakeline.sources.scratch import materialize
 
 
 def append_records(
-    warehouse: ParquetWarehouse,
+    warehouse: Warehouse,
     records: DataFrame,
     order: Sequence[str] = SOURCE_ORDER,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     tag: str = "",
-    last_month_id: int | None = None,
 ) -> None:
     """Append every record as a fact. Stored dimension rows never change, and no text is cut.
 
-    A stopped call can be repeated with the same ``tag``: keys that were written are no longer
-    unseen, and the facts are written once. New month keys follow ``last_month_id``, by default the
-    highest one in the dimension.
+    All tables change at once, and only once per ``tag``. A dimension without a new key isn't written.
     """
-    if tag and warehouse.table(FACTS).holds(tag):
+    if tag and warehouse.holds(tag):
         return
 
-    def add_unseen(dimension: str, rows: DataFrame) -> None:
-        key = DIMENSION_KEYS[dimension]
-        unseen = rows.where(F.isnotnull(key)).join(warehouse.read(dimension), key, "left_anti")
-        warehouse.table(dimension).append(unseen)
+    def unless_empty(rows: DataFrame) -> DataFrame | None:
+        return None if rows.isEmpty() else rows
 
-    def add_unseen_months() -> None:
-        known = warehouse.read(MONTHS)
-        after = highest(known, "month_id") if last_month_id is None else last_month_id
-        warehouse.table(MONTHS).append(star.months(records, order, known, after))
+    def unseen(dimension: str, rows: DataFrame) -> DataFrame | None:
+        key = DIMENSION_KEYS[dimension]
+        return unless_empty(materialize(rows.where(F.isnotnull(key)).join(warehouse.read(dimension), key, "left_anti")))
 
-    in_order, last_id, *_ = run_together(
+    known_months, last_month_id = warehouse.read(MONTHS), warehouse.last_month_id()
+    in_order, last_id, *additions = run_together(
         warehouse.spark,
         lambda: OrderedGroups.of(records, [], order),
         warehouse.last_fact_id,
-        lambda: add_unseen(SHIPS, star.ships_as_first_reported(records, order)),
-        lambda: add_unseen(ROUTES, star.routes(records)),
-        add_unseen_months,
+        lambda: unseen(SHIPS, star.ships_as_first_reported(records, order)),
+        lambda: unseen(ROUTES, star.routes(records)),
+        lambda: unless_empty(star.months(records, order, known_months, last_month_id)),
     )
-    facts = star.keyed_facts(in_order, warehouse.read(MONTHS), last_id, thresholds)
-    warehouse.append_facts(facts, last_id + in_order.row_count, tag)
+    added = {name: rows for name, rows in zip((SHIPS, ROUTES, MONTHS), additions) if rows is not None}
+    months = known_months.unionByName(added[MONTHS]) if MONTHS in added else known_months
+    facts = star.keyed_facts(in_order, months, last_id, thresholds)
+    highest_keys = {"last_id": last_id + in_order.row_count, "last_month_id": last_month_id}
+    warehouse.append(added | {FACTS: facts}, tag, highest_keys)

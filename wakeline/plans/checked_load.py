@@ -1,7 +1,7 @@
 """The strict load: every constraint is checked first, and one violation refuses it all."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,37 +49,52 @@ class LoadReport:
 
 
 def checked_load(
-    source: str, warehouse: Warehouse, quarantine: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    source: str,
+    warehouse: Warehouse,
+    quarantine: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    check_quotes: bool = False,
 ) -> LoadReport:
     """Load the CSV files at ``source`` under the warehouse's constraints, creating it if need be.
 
     Faulty files, and records that could never be stored, go to the folder ``quarantine`` with their reasons.
     Keys that are already stored raise :class:`LoadRefused`, so loading the same files again writes nothing.
+    A load that stopped can be run again, and sets nothing aside twice.
     """
     with scratch_scope():
-        extraction = extract(read_lines(warehouse.spark, source))
-        judged = extraction.records.withColumn("reason", _quarantine_reason())
-        loadable = cut_to_widths(judged.where(F.isnull("reason")).drop("reason"), widths_of(LABELS))
-        strict_append(warehouse, loadable, FILE_ORDER, thresholds)
-        unstorable = Table(warehouse.spark, f"{quarantine}/{UNSTORABLE_RECORDS}")
-        refused_files, row_counts, _ = run_together(
-            warehouse.spark,
-            lambda: extraction.report_faults(quarantine),
-            judged.agg(F.count("*"), F.count("reason")).first,
-            lambda: unstorable.append(judged.where(F.isnotnull("reason"))),
-        )
-    report = LoadReport(refused_files, *row_counts)
+        extraction = extract(read_lines(warehouse.spark, source), check_quotes)
+        loadable, unstorable = split_storable(extraction.records)
+        unstorable = materialize(unstorable)
+
+        def set_aside() -> None:
+            extraction.report_faults(quarantine)
+            Table(warehouse.spark, f"{quarantine}/{UNSTORABLE_RECORDS}").append_once(unstorable)
+
+        audit = strict_append(warehouse, loadable, FILE_ORDER, thresholds, once_checked=set_aside)
+        loaded, quarantined = audit.where(F.col("table_name") == FACTS).first().incoming_rows, unstorable.count()
+        report = LoadReport(extraction.refused_files.count(), loaded + quarantined, quarantined)
     log.info("loaded %s: %s", source, report)
     return report
 
 
+def split_storable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that keyed tables can hold, less spaces beyond a width, and the others with their ``reason``."""
+    judged = records.withColumn("reason", _quarantine_reason())
+    storable = cut_to_widths(judged.where(F.isnull("reason")).drop("reason"), widths_of(LABELS))
+    return storable, judged.where(F.isnotnull("reason"))
+
+
 def strict_append(
     warehouse: Warehouse,
     records: DataFrame,
     order: Sequence[str] = SOURCE_ORDER,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    once_checked: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """Append the records' own star, one row per ship, or raise :class:`LoadRefused`. Returns the audit."""
+    """Append the records' own star, one row per ship, or raise :class:`LoadRefused`. Returns the audit.
+
+    ``once_checked`` is called after the checks have passed and before anything is appended.
+    """
     warehouse.create()
     in_order, ships, routes, months = run_together(
         warehouse.spark,
@@ -91,8 +106,10 @@ def strict_append(
     dimensions = {SHIPS: ships, ROUTES: routes, MONTHS: months}
     facts = star.fact_columns(star.with_month_id(records, months), "month_id", thresholds=thresholds)
     audit = _enforce(audit_append(warehouse, dimensions | {FACTS: facts}))
-    numbered = star.keyed_facts(in_order, months, warehouse.last_fact_id(), thresholds)
-    warehouse.append(dimensions | {FACTS: numbered})
+    once_checked()
+    last_id = warehouse.last_fact_id()
+    numbered = star.keyed_facts(in_order, months, last_id, thresholds)
+    warehouse.append(dimensions | {FACTS: numbered}, highest_keys={"last_id": last_id + in_order.row_count})
     return audit
 
 

@@ -21,4 +21,5 @@ def publish_by_month(rows: DataFrame, path: str) -> Table:
     """Replace the extract at ``path``, stored by calendar month so that a month's report reads only its own."""
     extract = Table(rows.sparkSession, path, partition_by=["month_num"])
     extract.replace(rows)
+    extract.retire()
     return extract

@@ -1,4 +1,4 @@
-"""Repairs of a filled warehouse. Each is all-or-nothing per table, and harmless to run again."""
+"""Repairs of a filled warehouse. Each is all-or-nothing, and harmless to run again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import nans_as_nulls
 from wakeline.plans.append import append_records
 from wakeline.plans.star import FACTS, MONTHS, SHIPS
-from wakeline.plans.warehouse import ParquetWarehouse, highest
+from wakeline.plans.warehouse import ParquetWarehouse
 from wakeline.schema import FACT_VALUES
 from wakeline.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ _SHIP_LABELS = ("ship_type", "fuel_type")
 
 def regrade_facts(warehouse: ParquetWarehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Rewrite the facts with fresh KPIs and grades, as needed whenever the thresholds change."""
-    warehouse.table(FACTS).rewrite(with_grades(warehouse.read(FACTS), thresholds))
+    warehouse.rewrite({FACTS: with_grades(warehouse.read(FACTS), thresholds)})
 
 
 def unloaded_records(records: DataFrame, facts: DataFrame, months: DataFrame) -> DataFrame:
@@ -45,9 +45,7 @@ def append_unloaded(
     """Reconcile a re-read source with the warehouse: append the records it lacks, and return them."""
     facts, months = warehouse.read(FACTS), warehouse.read(MONTHS)
     unloaded = materialize(unloaded_records(records, facts, months))
-    # A new label must not take a key that orphaned facts carry, or those facts would change month.
-    last_month_id = highest(months.select("month_id").union(facts.select("month_id")), "month_id")
-    append_records(warehouse, unloaded, thresholds=thresholds, last_month_id=last_month_id)
+    append_records(warehouse, unloaded, thresholds=thresholds)
     return unloaded
 
 
@@ -91,5 +89,5 @@ def merged_ships(ships: DataFrame, records: DataFrame) -> DataFrame:
 def upsert_ships(warehouse: ParquetWarehouse, records: DataFrame) -> DataFrame:
     """Bring the ship dimension up to date with the records, and return it with each row's action."""
     merged = materialize(merged_ships(warehouse.read(SHIPS), records))
-    warehouse.table(SHIPS).rewrite(merged)
+    warehouse.rewrite({SHIPS: merged})
     return merged

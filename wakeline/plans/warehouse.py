@@ -1,7 +1,8 @@
 """The stored star: four tables in a Parquet folder, or in a relational database."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, PRIMARY_KEYS, ROU
 from wakeline.schema import TEXT_WIDTHS
 from wakeline.session import run_together
 from wakeline.sources.database import Database, quoted_column
-from wakeline.sources.table import Table
+from wakeline.sources.table import Table, commit_marker
 
 TABLE_COLUMNS = {
     SHIPS: "ship_id string, ship_type string, fuel_type string",
@@ -27,6 +28,10 @@ TABLE_COLUMNS = {
 }
 
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
+_SQL_DEFAULTS = {"id": " GENERATED BY DEFAULT AS IDENTITY", "created_at": " DEFAULT CURRENT_TIMESTAMP"}
+
+# The table of a database that lists the tags of its finished loads.
+_LOADED_TAGS = "loaded_batches"
 
 
 def declared_schema(table: str) -> StructType:
@@ -40,11 +45,12 @@ def declared_schema(table: str) -> StructType:
 
 
 def create_statement(table: str) -> str:
-    """The SQL that declares a star table with its widths, its primary key and its foreign keys."""
+    """The SQL that declares a star table with its widths, its defaults, its primary key and its foreign keys."""
     parts = []
     for column in declared_schema(table):
         width = column.metadata.get("max_length")
         kind = f"VARCHAR({width})" if width else _SQL_TYPES[column.dataType.simpleString()]
+        kind += _SQL_DEFAULTS.get(column.name, "")
         parts.append(f"{quoted_column(column.name)} {kind}{' PRIMARY KEY' if column.metadata['is_key'] else ''}")
     if table == FACTS:
         parts += [f"FOREIGN KEY ({quoted_column(key)}) REFERENCES {name}" for name, key in DIMENSION_KEYS.items()]
@@ -57,9 +63,11 @@ def highest(rows: DataFrame, key: str) -> int:
 
 
 class Warehouse(ABC):
-    """What loads need of a stored star. No reader ever meets a fact before its dimension rows."""
+    """What loads need of a stored star. The tables of a write change together or not at all."""
 
     spark: SparkSession
+    # Whether a record with a null key or too wide a text would make a write fail.
+    enforces_constraints = False
 
     @abstractmethod
     def read(self, name: str) -> DataFrame:
@@ -70,8 +78,19 @@ class Warehouse(ABC):
         """Replace the given tables, schema included."""
 
     @abstractmethod
-    def append(self, star: Star) -> None:
-        """Append to the given tables by column name."""
+    def append(self, star: Star, tag: str = "", highest_keys: Mapping[str, int] | None = None) -> None:
+        """Append to the given tables by column name.
+
+        ``highest_keys`` may give ``last_id`` and ``last_month_id`` as of this load, to spare scans for them.
+        """
+
+    @abstractmethod
+    def holds(self, tag: str) -> bool:
+        """Whether facts were appended under this tag."""
+
+    def last_month_id(self) -> int:
+        """The highest month key in use, or 0."""
+        return highest(self.read(MONTHS), "month_id")
 
     @abstractmethod
     def last_fact_id(self) -> int:
@@ -116,18 +135,28 @@ class ParquetWarehouse(Warehouse):
 
     def replace(self, star: Star) -> None:
         self._write(star, Table.replace)
+        for name in star:
+            self.table(name).retire()
+
+    def rewrite(self, star: Star, highest_keys: Mapping[str, int] | None = None) -> None:
+        """Replace the rows of the given tables, which keep their declared columns. Open readers aren't disturbed."""
+        self._write(star, lambda table, rows: table.rewrite(rows, highest_keys))
 
-    def append(self, star: Star) -> None:
-        self._write(star, Table.append)
+    def append(self, star: Star, tag: str = "", highest_keys: Mapping[str, int] | None = None) -> None:
+        self._write(star, lambda table, rows: table.append(rows, tag, highest_keys))
 
-    def append_facts(self, facts: DataFrame, last_id: int, tag: str = "") -> None:
-        """Append facts once per ``tag``, noting their ``last_id`` so that the next load needn't scan for it."""
-        self.table(FACTS).append(facts, tag, notes={"last_id": last_id})
+    def holds(self, tag: str) -> bool:
+        return self.table(FACTS).holds(tag)
+
+    def last_month_id(self) -> int:
+        # Orphaned facts count too: they would change month if a new label took their key.
+        noted = self.table(FACTS).notes().get("last_month_id")
+        return max(super().last_month_id(), highest(self.read(FACTS), "month_id") if noted is None else noted)
 
     def remove_facts(self, ids: DataFrame) -> None:
         """Rewrite the facts without those of the given ``id``. Their ids are never handed out again."""
         kept = self.read(FACTS).join(ids, "id", "left_anti")
-        self.table(FACTS).rewrite(kept, notes={"last_id": self.last_fact_id()})
+        self.rewrite({FACTS: kept}, {"last_id": self.last_fact_id()})
 
     def last_fact_id(self) -> int:
         noted = self.table(FACTS).notes().get("last_id")
@@ -142,10 +171,15 @@ class ParquetWarehouse(Warehouse):
         return self.table(name).schema().names
 
     def _write(self, star: Star, write: Callable[[Table, DataFrame], None]) -> None:
-        dimensions = [partial(write, self.table(name), rows) for name, rows in star.items() if name != FACTS]
-        run_together(self.spark, *dimensions)
-        if FACTS in star:
-            write(self.table(FACTS), star[FACTS])
+        commit = uuid.uuid4().hex
+        writes = {
+            name: partial(write, Table(self.spark, f"{self.path}/{name}", commit=commit), rows)
+            for name, rows in star.items()
+        }
+        run_together(self.spark, *[action for name, action in writes.items() if name != FACTS])
+        if FACTS in writes:
+            writes[FACTS]()
+        commit_marker(self.spark, self.path, commit).write_text("")
 
     def _describe(self, name: str) -> DataFrame:
         columns = [
@@ -166,18 +200,37 @@ class ParquetWarehouse(Warehouse):
 class DatabaseWarehouse(Warehouse):
     """Four tables in a database, which enforces the keys and widths itself. Each load is one transaction."""
 
+    enforces_constraints = True
+
     def __init__(self, database: Database):
         self.spark = database.spark
         self.database = database
 
     def read(self, name: str) -> DataFrame:
-        return self.database.read(name, split_by="month_id" if name == FACTS else None)
+        rows = self.database.read(name)
+        if name != FACTS:
+            return rows
+        if "id" in rows.columns:
+            return self.database.read(name, split_by="id")
+        return self.database.read_scattered(name, "distance")
 
     def replace(self, star: Star) -> None:
         self.database.replace(star)
 
-    def append(self, star: Star) -> None:
-        self.database.append(star)
+    def append(self, star: Star, tag: str = "", highest_keys: Mapping[str, int] | None = None) -> None:
+        tags = {_LOADED_TAGS: self.spark.range(0, 1, 1, 1).select(F.lit(tag).alias("tag"))} if tag else {}
+        then = []
+        if FACTS in star and "id" in star[FACTS].columns:
+            # The database's own counter must pass these ids, or an append that omits its ids would clash.
+            last_id = (highest_keys or {}).get("last_id") or max(highest(star[FACTS], "id"), self.last_fact_id())
+            then = [f"ALTER TABLE {FACTS} ALTER COLUMN {quoted_column('id')} RESTART WITH {last_id + 1}"]
+        self.database.append(star | tags, then)
+
+    def holds(self, tag: str) -> bool:
+        if not self.database.has_table(_LOADED_TAGS):
+            return False
+        # Not a filter, which Spark would hand to the database: Derby can't compare long texts.
+        return self.database.read(_LOADED_TAGS).agg(F.count_if(F.col("tag") == tag)).first()[0] > 0
 
     def last_fact_id(self) -> int:
         return max(self.database.extremes(FACTS, "id"))

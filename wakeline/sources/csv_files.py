@@ -65,32 +65,36 @@ class Extraction:
     faults: DataFrame
     refused_files: DataFrame
 
-    def report_faults(self, quarantine: str | None = None, tag: str = "") -> int:
-        """Log and return the number of refused files, and add their faulty lines to the folder ``quarantine``."""
+    def report_faults(self, quarantine: str | None = None) -> int:
+        """Log and return the number of refused files, and add their faulty lines to the folder ``quarantine``.
+
+        Reporting the same lines again adds nothing.
+        """
         if quarantine:
-            Table(self.faults.sparkSession, f"{quarantine}/{REFUSED_LINES}").append(self.faults, tag)
+            Table(self.faults.sparkSession, f"{quarantine}/{REFUSED_LINES}").append_once(self.faults)
         files, first = self.refused_files.agg(F.count("*"), F.min("file_name")).first()
         if files:
             log.warning("refused %d faulty CSV files, the first being %s", files, first)
         return files
 
 
-def extract(lines: DataFrame) -> Extraction:
+def extract(lines: DataFrame, check_quotes: bool = False) -> Extraction:
     """Parse the lines once, and refuse as a whole every file that has a faulty line."""
-    parsed = materialize(parse_lines(lines).withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
+    parsed = parse_lines(lines, check_quotes)
+    parsed = materialize(parsed.withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
     faults = faulty_lines(parsed)
     candidates = parsed.where("is_record").select(*FILE_ORDER, *SOURCE_COLUMNS)
     refused = materialize(faults.select("file_name").distinct())
     return Extraction(lookup(candidates, refused, ["file_name"], "left_anti"), faults, refused)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, check_quotes: bool = False) -> DataFrame:
     """Every line with ``is_record``, the ten typed columns, and its ``fault`` and ``column_name``.
 
     The fault is the first that applies:
 
     * ``missing_column``: the header lacks a column. The file's other lines aren't judged.
-    * ``open_quote``: a quoted field isn't closed on its line.
+    * ``open_quote``: a quoted field isn't closed on its line. Only with ``check_quotes``.
     * ``too_many_fields``: the record is longer than the header. A shorter one is padded with nulls.
     * ``bad_number``: a measure is neither a null token nor a decimal number.
     """
@@ -104,7 +108,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fault = (
         F.when(F.isnotnull("missing"), F.when(is_header, "missing_column"))
         .when(is_header, None)
-        .when(line.contains('"') & line.rlike(_ENDS_IN_OPEN_QUOTE), "open_quote")
+        .when(F.lit(check_quotes) & line.contains('"') & line.rlike(_ENDS_IN_OPEN_QUOTE), "open_quote")
         .when(F.size("fields") > F.col("header_width"), "too_many_fields")
         .when(bad_measure.isNotNull(), "bad_number")
     )

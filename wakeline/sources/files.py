@@ -44,5 +44,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.file_system.rename(draft, self.hadoop_path):
-            raise OSError(f"could not create {self.hadoop_path.toString()}")
+        Location(self.spark, draft.toString()).rename(self.hadoop_path.getName())
+
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name in the same folder."""
+        renamed = Location(self.spark, f"{self.hadoop_path.getParent().toString()}/{name}").hadoop_path
+        if not self.file_system.rename(self.hadoop_path, renamed):
+            raise OSError(f"could not create {renamed.toString()}")

@@ -8,18 +8,14 @@ from wakeline.sources.csv_files import FILE_ORDER, extract, faulty_lines, file_a
 from wakeline.sources.datasets import read_dataset
 from wakeline.sources.scratch import scratch_folder
 from wakeline.sources.table import Table
-from wakeline.sources.text_lines import read_unpacked_lines, unpack_lines, unpacks_exactly
+from wakeline.sources.text_lines import read_unpacked_lines, unpack_lines
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files to a folder and read it into typed records in source order."""
     folder = scratch_folder(spark, "csv")
-    lines = read_dataset(spark, data_dir, "voyage_csv_lines")
-    # An archive with gaps would be renumbered on its way through files, so it is read where it lies.
-    if unpacks_exactly(lines):
-        unpack_lines(lines, f"{folder}/files")
-        lines = read_unpacked_lines(spark, f"{folder}/files")
-    extraction = extract(lines)
+    unpack_lines(read_dataset(spark, data_dir, "voyage_csv_lines"), f"{folder}/restored")
+    extraction = extract(read_unpacked_lines(spark, f"{folder}/restored"))
     extraction.report_faults(folder)
     return number_rows(extraction.records, FILE_ORDER, "src_seq").select(*FILE_ORDER, "src_seq", *SOURCE_COLUMNS)
 

@@ -7,21 +7,25 @@ a small marker file stands beside its data::
     fuel_fact/write=00000001_full_<tag>/     the table as a whole
     fuel_fact/write=00000002_added_<tag>/    rows appended since
 
-Nothing is overwritten or removed, so readers are never disturbed. A table has one writer at a time.
+Nothing is overwritten or removed. ``retire`` gives the folders that no longer count a hidden name,
+after which any Parquet reader sees each row once. A table has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.sources.files import Location
 
-_PREFIX = "write="
+_PREFIX, _RETIRED_PREFIX = "write=", "_retired-"
 _FULL, _ADDED = "full", "added"
+_WRITE_NAME = re.compile(rf"(?:{_PREFIX}|{_RETIRED_PREFIX})(\d{{8,}})_({_FULL}|{_ADDED})_(.*)")
 
 
 class _Write(NamedTuple):
@@ -31,13 +35,19 @@ class _Write(NamedTuple):
     tag: str
 
 
+def commit_marker(spark: SparkSession, folder: str, commit: str) -> Location:
+    """The file whose creation makes all writes under ``commit`` count at once, in the tables inside ``folder``."""
+    return Location(spark, f"{folder}/_commits/{commit}")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet writes that reads as one table."""
+    """A folder of Parquet writes that reads as one table. Writes under a ``commit`` wait for its marker."""
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    commit: str | None = None
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -52,18 +62,26 @@ class Table:
 
     def holds(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(write.tag == tag and self._marker(write.folder).exists() for write in self._writes())
+        return any(write.tag == tag and self._finished_marker(write) for write in self._writes())
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now, newest first. A retention rule may expire the others."""
-        folders = []
-        for write in reversed(self._writes()):
-            if self._marker(write.folder).exists():
+        latest, folders = self._latest(), []
+        for write in reversed(self._writes() if latest else []):
+            if write.number <= latest["number"] and write.number not in latest["unfinished"]:
                 folders.append(write.folder)
                 if write.kind == _FULL:
                     break
         return folders
 
+    def retire(self) -> None:
+        """Hide the replaced and unfinished writes, keeping their tags. Reads of replaced rows fail from then on."""
+        live = set(self.live_folders())
+        for write in self._writes():
+            name = write.folder.rpartition("/")[2]
+            if write.folder not in live and name.startswith(_PREFIX):
+                Location(self.spark, write.folder).rename(_RETIRED_PREFIX + name.removeprefix(_PREFIX))
+
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes don't change the result."""
         schema = self.schema()
@@ -98,26 +116,35 @@ class Table:
             raise ValueError(f"{self.path} has no column {', '.join(unknown)}")
         self._finish(self._write(rows.to(schema), _ADDED, tag), schema, notes)
 
+    def append_once(self, rows: DataFrame) -> None:
+        """Append the rows, unless exactly these were appended in this way before."""
+        count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
+        self.append(rows, tag=f"{count}-rows-{checksum}")
+
     def _writes(self) -> list[_Write]:
-        writes = []
-        for name in Location(self.spark, self.path).entry_names():
-            if name.startswith(_PREFIX):
-                number, kind, tag = name.removeprefix(_PREFIX).split("_", 2)
-                writes.append(_Write(f"{self.path}/{name}", int(number), kind, tag))
-        return writes
+        names = map(_WRITE_NAME.fullmatch, Location(self.spark, self.path).entry_names())
+        writes = [_Write(f"{self.path}/{name[0]}", int(name[1]), name[2], name[3]) for name in names if name]
+        return sorted(writes, key=lambda write: write.number)
 
     def _marker(self, folder: str) -> Location:
         return Location(self.spark, f"{folder}/_finished.json")
 
-    def _latest(self) -> Location | None:
-        markers = (self._marker(write.folder) for write in reversed(self._writes()))
-        return next((marker for marker in markers if marker.exists()), None)
+    def _finished_marker(self, write: _Write) -> dict[str, Any] | None:
+        file = self._marker(write.folder)
+        if not file.exists():
+            return None
+        marker = {"number": write.number, "unfinished": [], "commit": None} | json.loads(file.read_text())
+        is_pending = marker["commit"] and not commit_marker(self.spark, f"{self.path}/..", marker["commit"]).exists()
+        return None if is_pending else marker
+
+    def _latest(self) -> dict[str, Any] | None:
+        return next(filter(None, map(self._finished_marker, reversed(self._writes()))), None)
 
     def _latest_marker(self) -> dict[str, Any]:
         marker = self._latest()
         if marker is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return json.loads(marker.read_text())
+        return marker
 
     def _next_folder(self, kind: str, tag: str) -> str:
         number = max((write.number for write in self._writes()), default=0) + 1
@@ -132,7 +159,14 @@ class Table:
         return folder
 
     def _finish(self, folder: str, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
+        # Each marker names the writes that never finished, so a reader needs no marker but the latest.
+        number, kind, _ = _WRITE_NAME.fullmatch(folder.rpartition("/")[2]).groups()
+        unfinished = []
+        if kind == _ADDED:
+            latest = self._latest() or {"number": 0, "unfinished": []}
+            unfinished = [*latest["unfinished"], *range(latest["number"] + 1, int(number))]
         marker = {"schema": schema.toNullable().jsonValue(), "notes": dict(notes or {})}
+        marker |= {"unfinished": unfinished, "commit": self.commit}
         self._marker(folder).write_text(json.dumps(marker))
 
 

@@ -4,41 +4,67 @@ Lines come from a folder of text files, or from a line archive, which is a Parqu
 those three columns. Either way a large file is read by many tasks.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import lookup
 from wakeline.sources.datasets import SCHEMAS
+from wakeline.sources.files import Location
 from wakeline.sources.scratch import materialize
 
+# Spark reads a path as a pattern, in which these have a meaning.
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
-def read_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """The lines of a file, of the files in one folder, or of an archive named ``*.parquet``.
+def read_lines(spark: SparkSession, source: str, only_files: Sequence[str] | None = None) -> DataFrame:
+    """The lines of a file, of the files under a folder or pattern, or of an archive named ``*.parquet``.
 
-    Raises ``AnalysisException`` if the path doesn't exist.
+    A file is named by its path below the source, so equal names in different subfolders stay apart.
+    ``only_files`` picks some of the source's files by their full paths. Raises ``AnalysisException``
+    if the path doesn't exist.
     """
-    if isinstance(source, str) and source.rstrip("/").endswith(".parquet"):
+    if only_files is None and source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["voyage_csv_lines"]).parquet(source)
-    return _number_lines(spark.read.text(source).withColumn("file_name", _unescaped(F.col("_metadata.file_name"))))
-
-
-def unpacks_exactly(lines: DataFrame) -> bool:
-    """Whether text files can hold the archive as it is: no line is missing, and none has a line break in it."""
-    intact = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*")) & ~F.bool_or(F.col("line").rlike(r"[\r\n]"))
-    return lines.groupBy("file_name").agg(intact.alias("intact")).where(~F.col("intact")).isEmpty()
+    paths = [source] if only_files is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only_files]
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    root = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{_root_depth(spark, source)}}}/"
+    return _number_lines(text.withColumn("file_name", _unescaped(F.regexp_replace("_metadata.file_path", root, ""))))
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
-    """Restore archived lines as text files, each a subfolder ``file_name=<name>`` of ordered parts."""
-    in_order = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    in_order.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    """Restore archived files as text in a new folder, without shuffling them.
+
+    A file becomes a subfolder of parts, named by a digest, so any name will do. Each line gains its
+    number as a first field, so gaps survive, and a line break inside a line is percent-encoded.
+    """
+    file_key = F.sha2("file_name", 256).alias("file_key")
+    unbroken = F.replace(F.replace("line", F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    lines.select(file_key, F.concat_ws(",", "line_no", unbroken)).write.partitionBy("file_key").text(f"{folder}/files")
+    lines.select("file_name").distinct().select(file_key, "file_name").write.parquet(f"{folder}/names")
 
 
 def read_unpacked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files that are stored in parts, as :func:`unpack_lines` leaves them."""
-    subfolder = _unescaped(F.regexp_extract("_metadata.file_path", "/file_name=([^/]*)/[^/]*$", 1))
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    return _number_lines(text.withColumn("file_name", _unescaped(subfolder)))
+    """The lines of the files that :func:`unpack_lines` restored."""
+    text = spark.read.text(f"{folder}/files", lineSep="\n", recursiveFileLookup=True)
+    fields = F.split("value", ",", 2)
+    lines = text.select(
+        F.regexp_extract("_metadata.file_path", "/file_key=([^/]*)/[^/]*$", 1).alias("file_key"),
+        fields[0].cast("long").alias("line_no"),
+        F.replace(F.replace(fields[1], F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")).alias("line"),
+    )
+    named = lookup(lines, spark.read.parquet(f"{folder}/names"), ["file_key"])
+    return materialize(named.select("file_name", "line_no", "line"))
+
+
+def _root_depth(spark: SparkSession, source: str) -> int:
+    """How many folders deep the one lies that holds all of the source."""
+    plain, *patterned = _GLOB_CHARACTER.split(source, maxsplit=1)
+    start = Location(spark, f"{plain}x" if patterned else plain)
+    depth = start.file_system.makeQualified(start.hadoop_path).depth()
+    return depth - 1 if patterned or start.file_system.isFile(start.hadoop_path) else depth
 
 
 def _unescaped(name: Column) -> Column:
@@ -52,18 +78,13 @@ def _number_lines(text: DataFrame) -> DataFrame:
     scanned = materialize(
         text.select(
             "file_name",
-            F.col("_metadata.file_name").alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("scan_id"),
             F.col("value").alias("line"),
         )
     )
-    block = ["file_name", "part", "block"]
-    earlier_blocks = (
-        Window.partitionBy("file_name")
-        .orderBy(F.length("part"), "part", "block")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    block = ["file_name", "block"]
+    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     first_line = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)) + 1
     shifts = (
         scanned.groupBy(*block)

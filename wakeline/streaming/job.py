@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wakeline.session import settings_applied
 from wakeline.sources.scratch import scratch_scope
@@ -19,6 +20,16 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _starting = Lock()
 
 
+def file_stream(spark: SparkSession, inbox: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """The files that arrive in an inbox, however old their modification times are.
+
+    By default Spark ignores a new file that is a week older than the newest, as a moved or restored one may be.
+    """
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
+    # Parquet subfolders may stand for partition columns, which a recursive listing would leave empty.
+    return reader.option("recursiveFileLookup", file_format != "parquet").load(inbox)
+
+
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current from a stream of any source: files, Kafka or another.
 

@@ -1,39 +1,48 @@
 """The daily load: files that arrived since the last run go into the star, exactly once."""
 
-import re
+from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.plans.append import append_records
+from wakeline.plans.checked_load import UNSTORABLE_RECORDS, split_storable
 from wakeline.plans.star import FACTS, SOURCE_ORDER
-from wakeline.plans.warehouse import ParquetWarehouse
+from wakeline.plans.warehouse import Warehouse
 from wakeline.sources.csv_files import FILE_ORDER, extract
 from wakeline.sources.text_lines import read_lines
-from wakeline.streaming.job import StreamJob
+from wakeline.streaming.job import StreamJob, file_stream
 
-_FILES_PER_BATCH = 10_000
-# Spark reads a path as a pattern, so these must be escaped in a file's name.
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FILES_PER_LOAD = 10_000
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 class RecordLoad(StreamJob):
-    """Appends a stream of typed records to a warehouse, each batch in ``src_seq`` order."""
+    """Appends a stream of typed records to a warehouse, each batch in ``src_seq`` order.
 
-    caches_batch = True
+    Records that a database would reject are kept in the job's folder instead, with the reason.
+    """
 
-    def __init__(self, warehouse: ParquetWarehouse, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    def __init__(self, warehouse: Warehouse, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.thresholds = thresholds
         warehouse.create()
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        append_records(self.warehouse, batch, SOURCE_ORDER, self.thresholds, tag)
+        self._append(batch, SOURCE_ORDER, tag)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(FACTS)
 
+    def _append(self, records: DataFrame, order: Sequence[str], tag: str) -> None:
+        if self.warehouse.enforces_constraints:
+            records, unstorable = split_storable(records)
+            self.table(UNSTORABLE_RECORDS).append(unstorable, tag)
+        append_records(self.warehouse, records, order, self.thresholds, tag)
+
 
 class CsvFileLoad(RecordLoad):
     """Appends the CSV files of an inbox to a warehouse.
@@ -42,17 +51,16 @@ class CsvFileLoad(RecordLoad):
     Faulty files are refused whole, and their faulty lines are kept in the job's folder.
     """
 
-    caches_batch = False
-
     def new_files(self, inbox: str) -> DataFrame:
-        """The stream to run this job on. A backlog is worked off in several batches, oldest first."""
-        reader = self.spark.readStream.format("binaryFile").option("maxFilesPerTrigger", _FILES_PER_BATCH)
-        files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(inbox)
-        return files.select("path")
+        """The stream to run this job on."""
+        return file_stream(self.spark, inbox, _FILE_SCHEMA, "binaryFile").select(F.lit(inbox).alias("inbox"), "path")
 
     def store(self, batch: DataFrame, tag: str) -> None:
+        """Load the files by path, a bounded number at a time. Where the cuts fall changes no id or key."""
         # A name with a glob character makes Spark list the batch's other files twice.
-        paths = sorted({_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in batch.collect()})
-        extraction = extract(read_lines(self.spark, paths))
-        extraction.report_faults(self.folder, tag)
-        append_records(self.warehouse, extraction.records, FILE_ORDER, self.thresholds, tag)
+        files = batch.distinct().orderBy("path").toLocalIterator()
+        for number, group in enumerate(iter(lambda: list(islice(files, _FILES_PER_LOAD)), [])):
+            lines = read_lines(self.spark, group[0].inbox, [file.path for file in group])
+            extraction = extract(lines, check_quotes=True)
+            extraction.report_faults(self.folder)
+            self._append(extraction.records, FILE_ORDER, f"{tag}-{number}")

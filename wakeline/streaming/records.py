@@ -87,8 +87,8 @@ class LowGradeAlerts(StreamJob):
         return self.table("alerts")
 
     @property
-    def last_grades(self) -> Table:
-        return self.table("last_grades")
+    def last_grades(self) -> MergeTable:
+        return MergeTable(self.table("last_grades"), self._latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         graded = with_grades(stream.where(F.isnotnull("ship_id")))
@@ -96,22 +96,26 @@ class LowGradeAlerts(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         # The grades are written after the alerts, so a replay still finds those from before its batch.
-        if self.last_grades.holds(tag):
+        if self.last_grades.versions.holds(tag):
             return
         grades = batch.withColumn("is_new", F.lit(True))
-        if self.last_grades.exists():
-            grades = grades.unionByName(self.last_grades.read().withColumn("is_new", F.lit(False)))
+        if self.last_grades.versions.exists():
+            touched = self.last_grades.versions.read().join(batch.select("ship_id").distinct(), "ship_id", "left_semi")
+            grades = grades.unionByName(materialize(self._latest(touched)).withColumn("is_new", F.lit(False)))
 
         runs = OrderedGroups.of(grades, ["ship_id"], ["src_seq"]).look_back(LOW_GRADE_RUN, self._run_columns).rows
         notable = materialize(runs.where(F.col("completes_run") | F.col("may_be_last")))
         raised = notable.where(F.col("is_new") & F.col("completes_run")).withColumnRenamed("src_seq", "alert_seq")
         self.alerts.append(raised.select("alert_seq", "ship_id", "first_seq", "delivered_at"), tag)
-        latest = top_per_group(notable, ["ship_id"], [F.desc("src_seq")], LOW_GRADE_RUN)
-        self.last_grades.replace(latest.select(*batch.columns), tag)
+        self.last_grades.merge(self._latest(notable.where("is_new").select(*batch.columns)), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    @staticmethod
+    def _latest(grades: DataFrame) -> DataFrame:
+        return top_per_group(grades, ["ship_id"], [F.desc("src_seq")], LOW_GRADE_RUN).drop("place")
+
     @staticmethod
     def _run_columns(ship: WindowSpec) -> dict[str, Column]:
         *run, before_run = [F.lag("is_low", back, False).over(ship) for back in range(LOW_GRADE_RUN + 1)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.sources.scratch import scratch_folder
-from wakeline.streaming.job import StreamJob
+from wakeline.streaming.job import StreamJob, file_stream
 
 
 def replay(history: DataFrame, order: str, job: StreamJob, deliveries: int = 2) -> DataFrame:
@@ -22,5 +22,5 @@ def replay(history: DataFrame, order: str, job: StreamJob, deliveries: int = 2)
     delivered_by = [F.lit(False), *(F.col(order) <= cut for cut in cuts or []), F.lit(True)]
     for earlier, by_now in pairwise(delivered_by):
         history.where(by_now & ~earlier).write.mode("append").parquet(inbox)
-        job.catch_up(spark.readStream.schema(history.schema).parquet(inbox))
+        job.catch_up(file_stream(spark, inbox, history.schema))
     return job.result()

@@ -4,7 +4,8 @@ WITH unseen AS (
 ), month_keys AS (
     SELECT month, min(month_id) AS month_id FROM stored_months GROUP BY month
     UNION ALL
-    SELECT month, (SELECT coalesce(max(month_id), 0) FROM stored_months) + row_number() OVER (ORDER BY first_seq)
+    SELECT month, row_number() OVER (ORDER BY first_seq) + coalesce(
+        greatest((SELECT max(month_id) FROM stored_months), (SELECT max(month_id) FROM stored_facts)), 0)
     FROM unseen
 )
 SELECT id, ship_id, route_id, month_id,
