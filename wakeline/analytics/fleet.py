@@ -55,7 +55,7 @@ def top_emitters(facts: DataFrame, per_route: int = 5) -> DataFrame:
     emitters = sailed.groupBy("route_id", "ship_id").agg(
         F.count("*").alias("facts"), F.round(F.sum("co2_emissions"), 2).alias("co2_emissions")
     )
-    totals = sailed.groupBy("route_id").agg(F.sum("co2_emissions").alias("route_total"))
+    totals = emitters.groupBy("route_id").agg(F.sum("co2_emissions").alias("route_total"))
     leaders = top_per_group(emitters, ["route_id"], [F.desc("co2_emissions"), "ship_id"], per_route)
     share = F.try_divide("co2_emissions", "route_total").alias("route_share")
     return leaders.join(totals, "route_id").select("route_id", "place", "ship_id", "facts", "co2_emissions", share)
@@ -98,7 +98,13 @@ def active_ships(facts: DataFrame) -> DataFrame:
     # The sketch would skip an empty text, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("ship_id"), _SKETCH_BITS)
     cells = sailings.groupBy(*cell).agg(F.count("*").alias("facts"), sketch.alias("sketch"))
-    return cells.cube(*cell).agg(*sums("facts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("ships"))
+    totals = [
+        F.coalesce(F.sum("facts"), F.lit(0)).alias("facts"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("ships"),
+    ]
+    # A cube of no rows has no grand total, so that row comes from an aggregate of its own.
+    subtotals = cells.cube(*cell).agg(*totals).dropna(how="all", subset=list(cell))
+    return subtotals.unionByName(cells.agg(*totals), allowMissingColumns=True)
 
 
 def usual_emission_bands(records: DataFrame, rank_error: float = 0.01) -> DataFrame:

@@ -30,8 +30,10 @@ _HASH_BUCKETS = 1024
 _RIDGE = 1e-4
 _EFFECT_PASSES = 2
 _EFFECT_SHRINKAGE = 1.0
-# Residuals are capped at a factor of two, so that one unit slip can't define a ship.
+# A record counts as within a factor of two of its ship's median, so that one unit slip can't define a ship.
 _RESIDUAL_CAP = math.log(2)
+# With fewer records the median may be a slip itself, and the rate expected of the conditions stands in.
+_MIN_RECORDS_FOR_MEDIAN = 5
 # Beyond this the exponential leaves the range of a double.
 _LOG_RANGE = 700.0
 
@@ -58,9 +60,13 @@ class RateModel:
         examples = _with_own_inputs(lookup(rows, types, ["ship_id"])).withColumn("_log_rate", log_per_mile(amount))
         linear = _fit_linear(examples, ["_type", "_log_distance", *conditions])
 
-        residual = F.col("_log_rate") - F.col("_by_conditions")
-        capped = F.least(F.greatest(residual, F.lit(-_RESIDUAL_CAP)), F.lit(_RESIDUAL_CAP))
-        ships, routes = alternating_effects(linear.transform(examples), capped, _EFFECT_PASSES, _EFFECT_SHRINKAGE)
+        residuals = linear.transform(examples).withColumn("residual", F.col("_log_rate") - F.col("_by_conditions"))
+        residuals = materialize(residuals.select("ship_id", "route_id", "residual"))
+        median = F.when(F.count("*") >= _MIN_RECORDS_FOR_MEDIAN, F.percentile_approx("residual", 0.5)).otherwise(0.0)
+        medians = materialize(residuals.groupBy("ship_id").agg(median.alias("usual")))
+        centred = lookup(residuals, medians, ["ship_id"], match_nulls=True)
+        capped = F.col("usual") + clip(F.col("residual") - F.col("usual"), _RESIDUAL_CAP)
+        ships, routes = alternating_effects(centred, capped, _EFFECT_PASSES, _EFFECT_SHRINKAGE)
         return cls(linear, ships.join(types, "ship_id").drop("records"), routes.drop("records"))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:

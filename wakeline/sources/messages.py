@@ -1,5 +1,7 @@
 """Reading fuel reports out of the JSON payloads of a message log."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from wakeline.schema import SENDER_NAMES, SOURCE_TYPES
 READABLE, UNREADABLE, WITHDRAWAL = "readable", "unreadable", "withdrawal"
 
 _PAYLOAD = ", ".join(f"{SENDER_NAMES[name]}: {kind}" for name, kind in SOURCE_TYPES.items())
-_ENVELOPE = f"reports array<struct<{_PAYLOAD}>>, sealed boolean, damage string"
+# The key of an object that stands on both sides of each payload. No sender can know it, or forge the object.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+_ENVELOPE = f"reports array<struct<{_PAYLOAD}, {_SEAL}: boolean>>, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,12 +27,12 @@ def parse_messages(deliveries: DataFrame) -> DataFrame:
     absent. A null payload withdraws its report. Works on streams and on batches.
     """
     # from_json stops after the first value. Inside an envelope, anything that trails it shows up.
-    wrapped = F.concat(F.lit('{"reports":['), "payload", F.lit('],"sealed":true}'))
+    seal = f'{{"{_SEAL}":true}}'
+    wrapped = F.concat(F.lit(f'{{"reports":[{seal},'), "payload", F.lit(f",{seal}]}}"))
     opened = deliveries.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    report = F.get("envelope.reports", 0)
-    readable = (
-        F.isnull("envelope.damage") & F.col("envelope.sealed") & (F.size("envelope.reports") == 1) & report.isNotNull()
-    )
+    before, report, after = (F.get("envelope.reports", place) for place in range(3))
+    is_sealed = before[_SEAL] & after[_SEAL] & (F.size("envelope.reports") == 3)
+    readable = F.isnull("envelope.damage") & is_sealed & report.isNotNull()
     status = F.when(F.isnull("payload"), WITHDRAWAL).when(readable, READABLE).otherwise(UNREADABLE)
     return opened.select(
         *deliveries.columns,
