@@ -54,9 +54,11 @@ class HotGroups:
         return F.when(self.contains_row(), F.expr(f"map({counts})[{group_hash_sql(self.keys)}]")).otherwise(1)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups:
-    """Count the rows, then sample their keys and order. Neither pass shuffles the input."""
-    row_count = rows.count()
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+) -> HotGroups:
+    """Count the rows, unless that is known, then sample their keys and order. Neither pass shuffles the input."""
+    row_count = rows.count() if row_count is None else row_count
     slice_rows = _slice_rows(rows, row_count)
     if row_count < 2 * slice_rows:
         return HotGroups(keys, row_count, 0.0, {}, [])

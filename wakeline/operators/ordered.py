@@ -33,9 +33,11 @@ class OrderedGroups:
     hot: HotGroups
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+    ) -> OrderedGroups:
         """Plan the slices. ``rows`` is scanned more than once, so materialize costly input first."""
-        hot = find_hot_groups(rows, keys, order)
+        hot = find_hot_groups(rows, keys, order, row_count)
         return cls(_with_slice(rows, keys, order, hot.cuts), keys, order, hot)
 
     @property

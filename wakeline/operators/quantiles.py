@@ -17,19 +17,23 @@ from wakeline.sources.scratch import materialize
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Callable[[Column], Column]],
+    value_count: int | None = None,
 ) -> DataFrame:
     """Pick numbers by their position, from 0, in each group's sorted non-null values.
 
     Each position is a function of the group's size; one that falls between two values interpolates
     them linearly. The result has the keys, ``group_rows``, each picked number under its name, and
-    in ``<name>_below`` the count of values strictly below it.
+    in ``<name>_below`` the count of values strictly below it. A known ``value_count`` spares a scan.
     """
     wanted = {name: position(F.col("rows_total")) for name, position in positions.items()}
     near = {name: (place > F.col("rows_below") - 1) & (place < F.col("rows_through")) for name, place in wanted.items()}
     near_any = any_of(near.values())
     values = rows.select(*keys, value).where(F.isnotnull(value))
-    neighbours = OrderedGroups.of(values, keys, [value]).distribution(near_any).where(near_any)
+    neighbours = OrderedGroups.of(values, keys, [value], value_count).distribution(near_any).where(near_any)
 
     columns = []
     for name, place in wanted.items():
@@ -40,10 +44,12 @@ def order_statistics(
     return neighbours.groupBy(*keys, F.col("rows_total").alias("group_rows")).agg(*columns)
 
 
-def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+def quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], value_count: int | None = None
+) -> DataFrame:
     """Each group's size ``group_rows`` and its quantiles, interpolated linearly at position ``level * (n - 1)``."""
     positions = {name: lambda size, level=level: (size - 1) * level for name, level in levels.items()}
-    return order_statistics(rows, keys, value, positions).select(*keys, "group_rows", *levels)
+    return order_statistics(rows, keys, value, positions, value_count).select(*keys, "group_rows", *levels)
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -52,9 +52,11 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     marked = rows.withColumns({f"{name}_is_infinite": F.abs(name) == math.inf for name in columns})
     finite = _finite(marked, columns)
-    quartiles = quantiles(stack_columns(finite, columns), ["column_index"], "value", QUARTILES)
+    basics = _per_column(finite, columns, moments).toArrow()
+    value_count = sum(basics["n"].to_pylist())
+    quartiles = quantiles(stack_columns(finite, columns), ["column_index"], "value", QUARTILES, value_count)
     named = quartiles.withColumn("column_name", name_at(columns))
-    statistics = _per_column(finite, columns, moments).join(named, "column_name", "left")
+    statistics = rows.sparkSession.createDataFrame(basics).join(named, "column_name", "left")
     return statistics.select("column_name", "n", "infinite", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
