@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.passages import intensity, logs, tracks
+from wakeline.passages import intensity, logs, segments, tracks
 from wakeline.sources.datasets import read_dataset, read_datasets
+from wakeline.sources.scratch import scratch_folder
+from wakeline.sources.table import Table
 
 
 def annual_carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +31,14 @@ def tracked_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps in the tracks, which tell a faulty transponder from a wrongly logged distance."""
     return tracks.impossible_legs(read_dataset(spark, data_dir, "position_reports"))
+
+
+def distance_fault_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passage's track cleared of impossible fixes, and whether the track or the log is in doubt."""
+    quarantine = Table(spark, scratch_folder(spark, "faulty-fixes"))
+    return segments.diagnose_distances(*read_datasets(spark, data_dir, "passage_logs", "position_reports"), quarantine)
+
+
+def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ship's track cut into stays and stretches under way."""
+    return segments.stays_and_stretches(read_dataset(spark, data_dir, "position_reports"))

@@ -14,6 +14,8 @@ from wakeline.sources.scratch import materialize
 FIX_KEY = ("ship_id", "reported_at")
 # Of several fixes for one moment, the one that sorts first by these columns is kept.
 FIX_PREFERENCE = ("received_at", "latitude", "longitude")
+# A leg that needs more than this speed is a jump.
+MAX_KNOTS = 50.0
 
 # The order of events at the same moment. It puts a fix at either end of a passage inside it.
 _SAILED, _FIX_REACHED, _FIX_LEFT, _ARRIVED = range(4)
@@ -30,21 +32,20 @@ def kept_fixes(fixes: DataFrame, *derived_keys: str) -> DataFrame:
     return keep_first(fixes.where(is_position("latitude", "longitude")), [*FIX_KEY, *derived_keys], FIX_PREFERENCE)
 
 
-def track_legs(fixes: DataFrame) -> DataFrame:
-    """Each kept fix with the time of the ship's fix before (``left_at``) and the ``miles`` from there."""
+def leg_columns(track: WindowSpec) -> dict[str, Column]:
+    """The time of the track's fix before (``left_at``) and the ``miles`` from there."""
+    before = [F.lag(name).over(track) for name in ("latitude", "longitude")]
+    miles = great_circle_nm(*before, F.col("latitude"), F.col("longitude"))
+    return {"left_at": F.lag("reported_at").over(track), "miles": miles}
 
-    def from_previous(ship: WindowSpec) -> dict[str, Column]:
-        before = [F.lag(name).over(ship) for name in ("latitude", "longitude")]
-        return {
-            "left_at": F.lag("reported_at").over(ship),
-            "miles": great_circle_nm(*before, F.col("latitude"), F.col("longitude")),
-        }
 
+def track_legs(fixes: DataFrame) -> DataFrame:
+    """Each kept fix with the leg from the ship's fix before."""
     track = materialize(kept_fixes(fixes.select(*FIX_KEY, *FIX_PREFERENCE)).drop("received_at"))
-    return OrderedGroups.of(track, ["ship_id"], ["reported_at"]).look_back(1, from_previous).rows
+    return OrderedGroups.of(track, ["ship_id"], ["reported_at"]).look_back(1, leg_columns).rows
 
 
-def impossible_legs(fixes: DataFrame, max_knots: float = 50.0) -> DataFrame:
+def impossible_legs(fixes: DataFrame, max_knots: float = MAX_KNOTS) -> DataFrame:
     """Legs between consecutive fixes that no ship could sail in the time. They inflate tracked distances."""
     knots = F.try_divide(F.col("miles") * 3600, seconds_between("left_at", "reported_at"))
     legs = track_legs(fixes).select("ship_id", "left_at", "reported_at", "miles", knots.alias("knots"))

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from wakeline.functions import dates
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, with_grades, with_kpis
 from wakeline.operators.ordered import number_rows
-from wakeline.plans import dashboard, maintenance, star
+from wakeline.plans import dashboard, maintenance, respelling, star
 from wakeline.plans.append import append_records
 from wakeline.plans.checked_load import LoadRefused, checked_load, strict_append
 from wakeline.plans.exported import restored_warehouse, scratch_warehouse
 from wakeline.plans.refresh import control_totals, refresh
-from wakeline.plans.star import FACTS, MONTHS, SHIPS, SOURCE_ORDER
+from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, SHIPS, SOURCE_ORDER
 from wakeline.plans.warehouse import DatabaseWarehouse, highest
-from wakeline.schema import KPIS, SOURCE_COLUMNS
+from wakeline.schema import KPIS, SHIP_COLUMNS, SOURCE_COLUMNS
 from wakeline.sources.database import DatabaseSettings, embedded_database
 from wakeline.sources.datasets import dataset_path, read_dataset, read_datasets
 from wakeline.sources.scratch import materialize, scratch_folder
 
 # The embedded database has no host and asks for no password.
 _REHEARSAL_SETTINGS = {"DB_USER": "app", "DB_PASSWORD": "", "DB_HOST": "embedded", "DB_NAME": "fleet"}
+_DESCRIPTION = (*SHIP_COLUMNS, "route_id", "month_id", "month", "month_num")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +194,24 @@ def repeated_facts_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.purge_reloaded_facts(restored_warehouse(spark, data_dir, FACTS))
 
 
+def clean_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star with every label in its commonest spelling, and return its described facts."""
+    warehouse = scratch_warehouse(spark)
+    respelling.clean_refresh(warehouse, _records(spark, data_dir), log=warehouse.table("replacements"))
+    return respelling.described_facts(warehouse).select("src_seq", *_DESCRIPTION, "weather_conditions", "corrections")
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge and add dimension rows until the stored star's keys hold, and return its described facts."""
+    warehouse = restored_warehouse(spark, data_dir)
+    respelling.repair_keys(warehouse, _records(spark, data_dir), log=warehouse.table("key_repairs"))
+    keys = F.struct(*DIMENSION_KEYS.values())
+    before = read_dataset(spark, data_dir, "stored_facts").select("id", keys.alias("old_keys"))
+    repointed = ~keys.eqNullSafe(F.col("old_keys"))
+    facts = respelling.described_facts(warehouse).join(before, "id")
+    return facts.select("id", *_DESCRIPTION, repointed.alias("repointed"))
+
+
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored star as one wide, graded table, and return it."""
     wide = dashboard.wide_facts(*read_datasets(spark, data_dir, "stored_facts", "stored_ships", "stored_months"))

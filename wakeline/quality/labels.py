@@ -32,11 +32,22 @@ def spelling_variants(records: DataFrame, columns: Sequence[str] = LABELS) -> Da
     return lookup(spellings, split, label, "inner").select(*spellings.columns, "preferred")
 
 
+def replacements(records: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
+    """The variants that aren't the preferred spelling."""
+    return materialize(spelling_variants(records, columns).where(F.col("spelling") != F.col("preferred")))
+
+
+def respelled(records: DataFrame, changes: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
+    """The records with the given replacements made, and the number of ``corrections`` in each."""
+    result = records.withColumn("corrections", F.lit(0))
+    for name in columns:
+        fixes = changes.where(F.col("column_name") == name).select(F.col("spelling").alias(name), "preferred")
+        corrections = F.col("corrections") + F.isnotnull("preferred").cast("int")
+        updates = {name: F.coalesce("preferred", name), "corrections": corrections}
+        result = lookup(result, fixes, [name]).withColumns(updates).drop("preferred")
+    return result
+
+
 def with_preferred_spellings(records: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """The records with each variant spelling replaced by the commonest one."""
-    variants = materialize(spelling_variants(records, columns).where(F.col("spelling") != F.col("preferred")))
-    respelled = records
-    for name in columns:
-        fixes = variants.where(F.col("column_name") == name).select(F.col("spelling").alias(name), "preferred")
-        respelled = lookup(respelled, fixes, [name]).withColumn(name, F.coalesce("preferred", name)).drop("preferred")
-    return respelled.select(*records.columns)
+    return respelled(records, replacements(records, columns), columns).select(*records.columns)
