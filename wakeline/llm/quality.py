@@ -70,7 +70,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     groups = F.explode(F.array(*map(_group, _SHARED_LABELS))).alias("group")
     points = written(judged.where("NOT base_failed").select(groups, "x").distinct())
     estimates = fit_estimates(points, list(_COORDINATES.values()), rules.support)
-    is_sound = (F.col("n_points") >= rules.min_peers) | (F.col("group") == _group(0))
+    is_sound = (F.col("n_points") >= rules.min_peers) | (F.json_array_length("group") == 0)
     estimates = written(estimates.where(is_sound).select("group", F.col("estimate").alias("offered")))
 
     judged = judged.withColumn("estimate", F.lit(None))
