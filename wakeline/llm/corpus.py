@@ -65,6 +65,11 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def join_by_id(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join a narrow table with a row per ``doc_id``. It grows with the corpus, and hashing it spares sorting texts."""
+    return documents.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input of few files over all cores. Any other stays where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import ranges, runs, scrambled
 from wakeline.llm.components import connected_components
-from wakeline.llm.corpus import identified, measured, written
+from wakeline.llm.corpus import identified, join_by_id, measured, written
 from wakeline.llm.shared_keys import Occurrences, SharedOccurrences, join_on_keys
 from wakeline.llm.words import split_words
 from wakeline.operators.joins import lookup
@@ -107,7 +107,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """The document with the smallest id of each component, with all its columns."""
     components = similarity_components(documents, shingle_words, threshold)
     repeats = components.where("component_id != doc_id").select("doc_id")
-    return identified(documents).join(repeats, "doc_id", "left_anti")
+    return join_by_id(identified(documents), repeats, "left_anti")
 
 
 def adaptive_prefix(frequencies: np.ndarray, min_overlap: int) -> tuple[int, int]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import identified, spread, written
+from wakeline.llm.corpus import identified, join_by_id, spread, written
 from wakeline.llm.robust_covariance import chi_squared_quantile, fit_estimates, squared_distance
 from wakeline.llm.text_statistics import text_statistics
 from wakeline.operators.joins import lookup
@@ -87,7 +87,7 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     """The identified documents that :func:`judge_quality` keeps, with all their columns."""
     documents = identified(documents)
     rejected = judge_quality(documents, rules).where("NOT kept").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti")
+    return join_by_id(documents, rejected, "left_anti")
 
 
 def _group(n_labels: int) -> Column:

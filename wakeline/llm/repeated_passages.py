@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import binary_slices, offsets_of, ranges, runs, text_batches
 from wakeline.llm.chaining import Match, align, chains, without_redundant
-from wakeline.llm.corpus import identified, ids_and_texts, measured, written
+from wakeline.llm.corpus import identified, ids_and_texts, join_by_id, measured, written
 from wakeline.llm.shared_keys import Occurrences, SharedOccurrences, join_on_keys
 from wakeline.llm.spans import SPANS, cut_documents, merged_spans, without_spans, words_in
 from wakeline.llm.words import WHITE_SPACE, split_words
@@ -90,7 +90,7 @@ def passage_report(documents: DataFrame, rules: PassageRules = PassageRules()) -
     passages = find_passages(documents, rules)
     sources = passages.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct()
     texts = identified(ids_and_texts(documents))
-    joined = texts.join(_cuts(passages), "doc_id", "left").join(sources, "doc_id", "left")
+    joined = join_by_id(join_by_id(texts, _cuts(passages), "left"), sources, "left")
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return joined.select(
         "doc_id",
@@ -182,7 +182,8 @@ def _excerpts(found: DataFrame, documents: DataFrame, margin: int) -> DataFrame:
 
     wanted = tiles_around("doc_id", "start", "end").union(tiles_around("source_id", "source_start", "source_end"))
     by_holder = wanted.groupBy(F.col("holder").alias("doc_id")).agg(F.collect_set("tile").alias("tiles"))
-    tiles = written(documents.join(by_holder, "doc_id").mapInArrow(_cut_tiles, "holder long, tile long, words binary"))
+    holders = join_by_id(documents, by_holder, "inner")
+    tiles = written(holders.mapInArrow(_cut_tiles, "holder long, tile long, words binary"))
     tile = F.struct((F.col("holder") != F.col("doc_id")).alias("of_source"), "tile", "words")
     fetched = lookup(wanted, tiles, ["holder", "tile"], "inner")
     return fetched.groupBy("doc_id", "chain").agg(F.sort_array(F.collect_list(tile)).alias("tiles"))

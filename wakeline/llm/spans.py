@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import identified
+from wakeline.llm.corpus import identified, join_by_id
 from wakeline.llm.words import word_bounds
 
 SPANS = "array<struct<first_word: bigint, end_word: bigint>>"
@@ -50,7 +50,7 @@ def cut_documents(documents: DataFrame, cuts: DataFrame, separators: bytes) -> D
     words is dropped. One without a span stays exactly as it is, even if it is null or empty.
     """
     rows = identified(documents).select("doc_id", F.struct("*").alias("row"))
-    rows = rows.join(cuts.select("doc_id", "spans").where(F.size("spans") > 0), "doc_id", "left")
+    rows = join_by_id(rows, cuts.select("doc_id", "spans").where(F.size("spans") > 0), "left")
     rows = rows.withColumn("rest", without_spans(F.col("row.text"), F.col("spans"), separators))
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in documents.columns:
