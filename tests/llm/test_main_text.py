@@ -32,6 +32,19 @@ PAGES = {
         "<script>var p='</p>'</script><p hidden>no</p><![odd]><p><i>f<p>g <a href=x>h</a> i",
         "abc &lt; é d e f g h i",
     ),
+    "a page inside a form": (
+        f"<form><nav>{LINKS}</nav><article><h1>Title</h1><p>{ONE}</p><div class=ad>{TWO}</div></article>"
+        f"<div id=comments><article>{TWO}</article></div><footer>{TWO}</footer></form>",
+        f"Title {ONE}",
+    ),
+    "a layout named after its sidebar": (
+        f"<div class=content-sidebar-wrap><article><p>{ONE}</p></article><div class=sidebar>{TWO}</div></div>",
+        ONE,
+    ),
+    "an article that takes comments": (f"<article class='post comments-open'><p>{ONE}</p></article>", ONE),
+    "a teaser beside the content": (f"<p>{ONE}</p><div class=sidebar><article>{TWO}</article></div>", ONE),
+    "a teaser beside an empty article": (f"<article></article><div class=sidebar><article>{TWO}</article></div>", ""),
+    "only a comment": (f"<div id=comments><article>{TWO}</article></div>", ""),
     "no content": (LINKS, ""),
     "very deep": ("<div>" * 50_000 + ONE + "</span>" * 50_000, ONE),
 }

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -28,6 +28,10 @@ _FURNITURE_WORDS = frozenset(
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Last words of names that tell a state, such as ``comments-open``.
+_STATE_WORDS = frozenset("closed disabled enabled open".split())
+# Furniture that sites also name their outer layout after, or wrap a whole page in.
+_LAYOUT_WORDS = frozenset("footer form header sidebar".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -41,6 +45,8 @@ class Block:
     is_heading: bool
     in_furniture: bool
     in_article: bool
+    # Whether it lies in the page's only article, and any furniture around it may be mere layout.
+    in_sole_article: bool
     # The number of block-level elements that enclose both this block and the one before it.
     shared_depth: int
 
@@ -53,8 +59,9 @@ class _Element(NamedTuple):
     is_unseen: bool = False
     in_link: bool = False
     is_heading: bool = False
-    in_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     in_article: bool = False
+    in_sole_article: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -63,6 +70,8 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    if parser.n_articles > 1:
+        return [replace(block, in_sole_article=False) for block in parser.blocks]
     return parser.blocks
 
 
@@ -70,6 +79,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.n_articles = 0
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces: list[str] = []
         self._link_chars = self._shared_depth = 0
@@ -87,6 +97,7 @@ class _BlockParser(HTMLParser):
             self.handle_endtag(tag)
         self._open.append(_opened(tag, {name: value or "" for name, value in attrs}, self._open[-1]))
         self._open_tags[tag] += 1
+        self.n_articles += tag == "article" and self._open[-1].in_sole_article
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -112,7 +123,7 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
             holder, links = self._open[-1], self._link_chars / sum(map(len, words))
-            marks = (holder.is_heading, holder.in_furniture, holder.in_article)
+            marks = (holder.is_heading, bool(holder.furniture), holder.in_article, holder.in_sole_article)
             self.blocks.append(Block(" ".join(words), links, *marks, self._shared_depth))
             self._shared_depth = holder.depth
         self._pieces, self._link_chars = [], 0
@@ -121,26 +132,28 @@ class _BlockParser(HTMLParser):
 def _opened(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     is_main = tag == "main" or attributes.get("role") == "main"
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    roles = set() if tag in ("html", "body") else _furniture_words(attributes) | ({tag} & _FURNITURE)
+    roles = set() if tag in ("html", "body") else _furniture_words(tag, attributes) | ({tag} & _FURNITURE)
     if parent.in_article:
         # An article's own header holds its title.
         roles.discard("header")
     is_inline = tag in _INLINE
+    may_be_sole_article = tag == "article" and parent.furniture <= _LAYOUT_WORDS
     return _Element(
         tag,
         depth=parent.depth + (not is_inline),
         is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden or (is_inline and bool(roles)),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         is_heading=tag in _HEADINGS or (is_inline and parent.is_heading),
-        in_furniture=not is_main and (parent.in_furniture or bool(roles)),
+        furniture=frozenset() if is_main else parent.furniture | roles,
         in_article=parent.in_article or is_main or tag == "article",
+        in_sole_article=not roles and (parent.in_sole_article or may_be_sole_article),
     )
 
 
-def _furniture_words(attributes: dict[str, str]) -> set[str]:
+def _furniture_words(tag: str, attributes: dict[str, str]) -> set[str]:
     found = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _DESCRIBING_WORDS:
+        if words and words[0] not in _DESCRIBING_WORDS and not (tag == "article" and words[-1] in _STATE_WORDS):
             found |= _FURNITURE_WORDS.intersection(words)
     return found

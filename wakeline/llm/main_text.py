@@ -6,7 +6,7 @@ against it. In the second pass, the blocks left open inherit from their nearest
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from string import punctuation
 from typing import NamedTuple
@@ -69,8 +69,18 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
+    """The main text of one page.
+
+    Some sites wrap everything in a form, or in an element named like ``content-sidebar-wrap``. So a page
+    that has no content otherwise is judged again, with the layout around its only article overlooked.
+    """
     blocks = page_blocks(html)
+    if text := _content(blocks, rules):
+        return text
+    return _content([replace(block, in_furniture=False) if block.in_sole_article else block for block in blocks], rules)
+
+
+def _content(blocks: Sequence[Block], rules: BlockRules) -> str:
     labels = [_own_label(block, rules) for block in blocks]
     has_article = _has_article(blocks, labels, rules)
     if has_article:
