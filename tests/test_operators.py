@@ -74,6 +74,22 @@ def test_no_task_gets_most_of_a_hot_key(spark_at_scale, operator):
     assert max(per_task.values()) <= 8_000
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark_at_scale):
+    rows = spark_at_scale.range(24_000, numPartitions=1).withColumn("key", F.col("id") * 0)
+    with settings_applied(spark_at_scale, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, spark_at_scale.range(5).selectExpr("id AS key", "-id AS label"), ["key"])
+        per_task = Counter(joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    assert per_task.total() == 24_000
+    assert max(per_task.values()) <= 8_000
+
+
+def test_medians_of_small_groups_leave_out_nulls(spark):
+    columns = {"key": list("aaabbbcd"), "value": [1.0, None, 4.0, 9.0, 1.0, 2.0, None, 7.0]}
+    found = with_median_and_mad(spark.createDataFrame(pa.table(columns)), ["key"], "value").drop("value").distinct()
+    expected = [("a", 2, 2.5, 1.5), ("b", 3, 2.0, 1.0), ("c", 0, None, None), ("d", 1, 7.0, 0.0)]
+    assert rows_of(found, "key", "group_rows", "group_median", "group_mad") == expected
+
+
 def test_evenly_spread_keys_are_left_whole(spark):
     assert not find_hot_groups(spark.range(50_000).selectExpr("id % 5000 AS key"), ["key"])
 

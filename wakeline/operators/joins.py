@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.numeric import all_of
@@ -10,6 +10,8 @@ from wakeline.operators.hot_groups import find_hot_groups
 from wakeline.sources.scratch import materialize
 
 _SALT = "_salt"
+# Sums of doubles and collected arrays may come out differently when a task is run again; these types don't.
+_EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp", "timestamp_ntz")
 
 
 def join_matching_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,8 +42,7 @@ def lookup(
         # Equal keys hash alike only if they have the same type.
         table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.slices_of_row() - 1)))
-        # The partition number tells identical rows apart and is the same when a task is run again.
-        rows = rows.withColumn(_SALT, F.spark_partition_id() % hot.slices_of_row())
+        rows = rows.withColumn(_SALT, F.pmod(_scatter(rows), hot.slices_of_row()).cast("int"))
         keys = [*keys, _SALT]
     joined = join_matching_nulls(rows, table, keys, how) if match_nulls else rows.join(table, list(keys), how)
     return joined.drop(_SALT)
@@ -56,3 +57,9 @@ def keys_already_stored(stored: DataFrame, batch: DataFrame, keys: Sequence[str]
     partitions = batch.agg(F.collect_set(partition)).first()[0]
     nearby = stored.where(F.col(partition).isin(partitions)).select(*keys)
     return lookup(nearby, batch.select(*keys).distinct(), keys, "left_semi").distinct()
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs between the rows of one partition, and between identical rows of different ones."""
+    exact = [name for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+    return F.hash(F.lit(0), *exact).cast("long") + F.spark_partition_id()

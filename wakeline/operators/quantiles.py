@@ -37,9 +37,8 @@ def order_statistics(
 
     columns = []
     for name, place in wanted.items():
-        neighbour, weight = F.when(near[name], F.col(value)), place % 1
-        low, high = F.min(neighbour), F.max(neighbour)
-        columns.append(F.when(low == high, low).otherwise(low * (1 - weight) + high * weight).alias(name))
+        neighbour = F.when(near[name], F.col(value))
+        columns.append(_between(F.min(neighbour), F.max(neighbour), place % 1).alias(name))
         columns.append(F.max(F.when(near[name], F.col("rows_below"))).alias(f"{name}_below"))
     return neighbours.groupBy(*keys, F.col("rows_total").alias("group_rows")).agg(*columns)
 
@@ -66,8 +65,12 @@ def with_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
     """
 
     def in_window(part: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-        group = Window.partitionBy(*keys)
-        return part.withColumns({name: F.median(column).over(group), "group_rows": F.count(column).over(group)})
+        # A sort can spill to disk, which the buffer of ``median`` can't.
+        ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(column))
+        group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        placed = part.withColumns({name: F.row_number().over(ascending), "group_rows": F.count(column).over(group)})
+        middle = F.when(F.abs(F.col(name) - (F.col("group_rows") + 1) / 2) < 1, F.col(column))
+        return placed.withColumn(name, _between(F.min(middle).over(group), F.max(middle).over(group), F.lit(0.5)))
 
     def both_medians(part: DataFrame, attach: Callable[..., DataFrame]) -> DataFrame:
         centred = attach(part, keys, value, "group_median")
@@ -79,3 +82,7 @@ def with_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
         return both_medians(rows, in_window)
     ordinary = both_medians(rows.where(~hot.contains_row()), in_window)
     return ordinary.unionByName(both_medians(materialize(rows.where(hot.contains_row())), with_median))
+
+
+def _between(low: Column, high: Column, weight: Column) -> Column:
+    return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
