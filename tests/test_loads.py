@@ -11,7 +11,7 @@ from tests.records import EXPECTED_FACTS, FACT_COLUMNS, LINES, NUMBERED_FACTS, d
 from wakeline.plans.checked_load import UNSTORABLE_RECORDS, LoadRefused, LoadReport, audit_append, checked_load
 from wakeline.plans.exported import read_exported_star
 from wakeline.plans.refresh import refresh
-from wakeline.plans.star import FACTS, MONTHS, ROUTES, SHIPS, build_star
+from wakeline.plans.star import FACTS, MONTHS, ROUTES, SHIPS, build_star, first_mentions
 from wakeline.plans.warehouse import TABLE_COLUMNS, ParquetWarehouse
 from wakeline.quality.keys import broken_foreign_keys
 
@@ -80,3 +80,29 @@ def test_the_audit_counts_facts_without_dimension_rows(spark, warehouse, awkward
     star = read_exported_star(spark, awkward_dir)
     counted = audit_append(warehouse, star).agg(F.sum("orphans")).first()[0]
     assert counted == broken_foreign_keys(star).count() > 0
+
+
+def test_the_audit_counts_a_fact_once_and_each_of_its_dangling_keys(spark, warehouse):
+    warehouse.create()
+    facts = [
+        {"ship_id": "R1", "route_id": "R1", "month_id": 7},
+        {"route_id": "R1", "weather_conditions": "w" * 51},
+        {"route_id": "R1", "weather_conditions": "w" * 51},
+        {"id": 4},
+    ]
+    star = {name: warehouse.read(name) for name in (SHIPS, MONTHS)}
+    star |= {ROUTES: spark.sql("SELECT 'R1' AS route_id"), FACTS: dataset_rows(spark, "stored_facts", facts)}
+    audit = audit_append(warehouse, star).where(F.col("table_name") == FACTS)
+    assert rows_of(audit, "incoming_rows", "orphans", "width_violations") == [(4, 2, 2)]
+
+
+def test_first_mentions_keep_null_labels_and_follow_the_whole_order(spark):
+    records = spark.createDataFrame(
+        [("b", 1, "V1", None, None, None, "May"), ("a", 9, "V1", None, None, "R1", None), ("b", 2, *[None] * 5)],
+        "file string, line int, ship_id string, ship_type string, fuel_type string, route_id string, month string",
+    )
+    mentions = first_mentions(records, ["file", "line"])
+    assert rows_of(mentions.ships, "ship_id", "file", "line") == [("V1", "a", 9), (None, "b", 2)]
+    assert rows_of(mentions.routes) == [("R1", "a", 9), (None, "b", 1)]
+    assert rows_of(mentions.months) == [("May", "b", 1), (None, "a", 9)]
+    assert mentions.record_count == 3

@@ -36,13 +36,14 @@ def append_records(
         return unless_empty(materialize(rows.where(F.isnotnull(key)).join(warehouse.read(dimension), key, "left_anti")))
 
     known_months, last_month_id = warehouse.read(MONTHS), warehouse.last_month_id()
+    mentions = star.first_mentions(records, order)
     in_order, last_id, *additions = run_together(
         warehouse.spark,
-        lambda: OrderedGroups.of(records, [], order),
+        lambda: OrderedGroups.of(records, [], order, mentions.record_count),
         warehouse.last_fact_id,
-        lambda: unseen(SHIPS, star.ships_as_first_reported(records, order)),
-        lambda: unseen(ROUTES, star.routes(records)),
-        lambda: unless_empty(star.months(records, order, known_months, last_month_id)),
+        lambda: unseen(SHIPS, star.ships_as_first_reported(mentions.ships, order)),
+        lambda: unseen(ROUTES, star.routes(mentions.routes)),
+        lambda: unless_empty(star.months(mentions.months, order, known_months, last_month_id)),
     )
     added = {name: rows for name, rows in zip((SHIPS, ROUTES, MONTHS), additions) if rows is not None}
     months = known_months.unionByName(added[MONTHS]) if MONTHS in added else known_months

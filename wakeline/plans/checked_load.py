@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.functions.text import stored_length
-from wakeline.operators.constraints import cut_to_widths, is_too_wide, key_violations, orphans
+from wakeline.operators.constraints import cut_to_widths, is_too_wide, key_violations
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import union_all
 from wakeline.plans import star
@@ -96,12 +96,13 @@ def strict_append(
     ``once_checked`` is called after the checks have passed and before anything is appended.
     """
     warehouse.create()
+    mentions = star.first_mentions(records, order)
     in_order, ships, routes, months = run_together(
         warehouse.spark,
-        lambda: OrderedGroups.of(records, [], order),
-        lambda: materialize(star.ships_as_first_reported(records, order)),
-        lambda: materialize(star.routes(records)),
-        lambda: star.months(records, order),
+        lambda: OrderedGroups.of(records, [], order, mentions.record_count),
+        lambda: materialize(star.ships_as_first_reported(mentions.ships, order)),
+        lambda: materialize(star.routes(mentions.routes)),
+        lambda: star.months(mentions.months, order),
     )
     dimensions = {SHIPS: ships, ROUTES: routes, MONTHS: months}
     facts = star.fact_columns(star.with_month_id(records, months), "month_id", thresholds=thresholds)
@@ -126,19 +127,34 @@ def audit_append(warehouse: Warehouse, incoming: Star) -> DataFrame:
 
     def audit_table(name: str, rows: DataFrame) -> DataFrame:
         marked = rows.withColumn("too_wide", is_too_wide(widths_of(rows.columns)))
-        tallies = [tally(marked, incoming_rows="1", width_violations="too_wide"), tally(stored[name], rows_before="1")]
+        tallies = [tally(stored[name], rows_before="1")]
         if name == FACTS:
-            for dimension, key in DIMENSION_KEYS.items():
-                known = stored[dimension].select(key).union(incoming[dimension].select(key))
-                tallies.append(tally(orphans(rows, known, key), orphans="1"))
+            # Every fact refers to each dimension once, so those of one dimension add up to all facts.
+            once = f"int(dimension = '{SHIPS}')"
+            counts = {"incoming_rows": f"facts * {once}", "width_violations": f"too_wide * {once}"}
+            tallies.append(tally(_references(marked, stored, incoming), orphans="facts * int(is_dangling)", **counts))
         else:
             clashes = key_violations(stored[name], rows, DIMENSION_KEYS[name])
+            tallies.append(tally(marked, incoming_rows="1", width_violations="too_wide"))
             tallies.append(tally(clashes, key_violations="incoming_rows"))
         return union_all(tallies).agg(F.lit(name).alias("table_name"), *totals)
 
     return union_all(audit_table(name, rows) for name, rows in incoming.items())
 
 
+def _references(facts: DataFrame, *stars: Star) -> DataFrame:
+    """Per ``dimension`` and key, from one scan: its ``facts``, those ``too_wide``, and whether it ``is_dangling``."""
+    keys = {
+        name: F.struct(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key"))
+        for name, key in DIMENSION_KEYS.items()
+    }
+    known = union_all(tables[name].select(F.inline(F.array(key))) for tables in stars for name, key in keys.items())
+    used = facts.select(F.inline(F.array(*keys.values())), "too_wide").groupBy("dimension", "key")
+    counted = used.agg(F.count("*").alias("facts"), F.count_if("too_wide").alias("too_wide"))
+    matched = counted.join(known.distinct().withColumn("is_known", F.lit(True)), ["dimension", "key"], "left")
+    return matched.withColumn("is_dangling", F.isnotnull("key") & F.isnull("is_known"))
+
+
 def _enforce(audit: DataFrame) -> DataFrame:
     """Evaluate the audit, one row per table, and raise if it shows any violation."""
     counts = audit.toArrow()

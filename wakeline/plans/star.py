@@ -6,6 +6,7 @@ line number. It decides which month gets which key, and which record describes a
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ SOURCE_ORDER = ("src_seq",)
 Star = dict[str, DataFrame]
 
 
+class Mentions(NamedTuple):
+    """The distinct labels of each dimension at their first places. They yield the same dimension as all records."""
+
+    ships: DataFrame
+    routes: DataFrame
+    months: DataFrame
+    record_count: int
+
+
 def ship_variants(records: DataFrame) -> DataFrame:
     """Every reported combination of ship, type and fuel. A ship may have several rows."""
     return records.select(*SHIP_COLUMNS).distinct()
@@ -48,6 +58,25 @@ def month_labels(records: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> Dat
     return first_labels(records, ["month"], [], order)
 
 
+def first_mentions(records: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> Mentions:
+    """Reduce the records, in one scan, to what all three dimensions are built from."""
+    *outer, inner = order
+    labels = {SHIPS: SHIP_COLUMNS, ROUTES: ["route_id"], MONTHS: ["month"]}
+    all_labels = [name for own in labels.values() for name in own]
+    dimension = F.coalesce(*[F.when(F.grouping(own[0]) == 0, name) for name, own in labels.items()])
+    shrunk = records.groupingSets([[*own, *outer] for own in labels.values()], *all_labels, *outer).agg(
+        dimension.alias("dimension"), F.min(inner).alias(inner), F.count("*").alias("records")
+    )
+    firsts = materialize(
+        shrunk.groupBy("dimension", *all_labels).agg(
+            F.min(F.struct(*order)).alias("place"), F.sum("records").alias("records")
+        )
+    )
+    parts = {name: firsts.where(F.col("dimension") == name) for name in labels}
+    record_count = parts[MONTHS].agg(F.sum("records")).first()[0] or 0
+    return Mentions(*[parts[name].select(*own, "place.*") for name, own in labels.items()], record_count)
+
+
 def months(
     records: DataFrame, order: Sequence[str] = SOURCE_ORDER, known: DataFrame | None = None, after: int = 0
 ) -> DataFrame:

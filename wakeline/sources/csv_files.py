@@ -82,7 +82,7 @@ def extract(lines: DataFrame, check_quotes: bool = False) -> Extraction:
     """Parse the lines once, and refuse as a whole every file that has a faulty line."""
     parsed = parse_lines(lines, check_quotes)
     parsed = materialize(parsed.withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
-    faults = faulty_lines(parsed)
+    faults = materialize(faulty_lines(parsed))
     candidates = parsed.where("is_record").select(*FILE_ORDER, *SOURCE_COLUMNS)
     refused = materialize(faults.select("file_name").distinct())
     return Extraction(lookup(candidates, refused, ["file_name"], "left_anti"), faults, refused)
