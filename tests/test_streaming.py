@@ -13,6 +13,7 @@ from wakeline.sources.csv_files import REFUSED_LINES
 from wakeline.sources.datasets import read_dataset
 from wakeline.sources.table import Table
 from wakeline.sql_definitions import sql_definition
+from wakeline.streaming.job import StreamJob
 from wakeline.streaming.loads import CsvFileLoad, RecordLoad
 from wakeline.streaming.messages import CurrentReports, FeedHealth, MessageIngest
 from wakeline.streaming.positions import PositionIngest
@@ -147,3 +148,18 @@ def test_fixes_may_arrive_in_any_order(spark, awkward_dir, tmp_path):
     valid = fixes.where("abs(latitude) <= 90 AND abs(longitude) <= 180").count()
     assert job.quarantine.read().count() == fixes.count() - valid
     assert list(tmp_path.glob("tracks/*/reported_on=2025-03-10"))
+
+
+def test_a_replay_hands_over_one_ascending_delivery_at_a_time(spark, tmp_path):
+    batches = []
+
+    class Recorder(StreamJob):
+        def store(self, batch, tag):
+            batches.append(rows_of(batch))
+
+        def result(self):
+            return spark.range(0)
+
+    replay(spark.range(90), "id", Recorder(spark, str(tmp_path)), deliveries=3)
+    assert [len(batch) for batch in batches] == pytest.approx([30, 30, 30], abs=2)
+    assert [row for batch in batches for row in batch] == [(number,) for number in range(90)]

@@ -1,10 +1,9 @@
 """Backfilling a streaming job from stored history."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.sources.files import Location
 from wakeline.sources.scratch import scratch_folder
 from wakeline.streaming.job import StreamJob, file_stream
 
@@ -19,8 +18,14 @@ def replay(history: DataFrame, order: str, job: StreamJob, deliveries: int = 2)
     inbox = scratch_folder(spark, "inbox")
     shares = [nth / deliveries for nth in range(1, deliveries)]
     cuts = history.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-    delivered_by = [F.lit(False), *(F.col(order) <= cut for cut in cuts or []), F.lit(True)]
-    for earlier, by_now in pairwise(delivered_by):
-        history.where(by_now & ~earlier).write.mode("append").parquet(inbox)
-        job.catch_up(file_stream(spark, inbox, history.schema))
+    delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts or []), F.lit(0))
+    history.withColumn("pending", delivery).write.mode("append").partitionBy("pending").parquet(inbox)
+    if not cuts:
+        # A job makes its tables in its first batch, which needs a file even if the history has no rows.
+        history.limit(0).write.parquet(f"{inbox}/delivery-empty")
+    for nth in range(deliveries if cuts else 1):
+        # All deliveries are written in one pass. One arrives when it gets a name that the stream looks for.
+        if (pending := Location(spark, f"{inbox}/pending={nth}")).exists():
+            pending.rename(f"delivery-{nth}")
+        job.catch_up(file_stream(spark, f"{inbox}/delivery-*", history.schema))
     return job.result()
