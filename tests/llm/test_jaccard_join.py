@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm.texts import documents, edited, prose, split, words
+from wakeline.llm import jaccard_join
 from wakeline.llm.components import connected_components
 from wakeline.llm.jaccard_join import adaptive_prefix, drop_near_duplicates, similarity_components
 
@@ -51,11 +52,31 @@ def test_links_and_components_equal_those_of_all_pairs(spark, texts):
     assert rows_of(similarity_components(documents(spark, texts))) == brute_force(texts, 5, Fraction(4, 5))
 
 
-def test_tiny_blocks_and_salted_joins_change_nothing(spark_at_scale, texts):
+def test_tiny_blocks_short_lists_and_salted_joins_change_nothing(spark_at_scale, texts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_LIST", 5)
     result = similarity_components(documents(spark_at_scale, texts), 4, 0.85, block_classes=4)
     assert rows_of(result) == brute_force(texts, 4, Fraction(17, 20))
 
 
+def test_components_stay_exact_when_links_are_not_counted(spark, texts):
+    result = similarity_components(documents(spark, texts), block_classes=4, count_links=False)
+    assert rows_of(result) == [row[:3] for row in brute_force(texts, 5, Fraction(4, 5))]
+
+
+def test_a_crowd_of_near_copies_costs_one_visit_each_unless_links_are_counted(spark, monkeypatch):
+    verify, n_visits = jaccard_join._verified_links, []
+
+    def counting(residents, visitors, least):
+        n_visits.append(visitors.count())
+        return verify(residents, visitors, least)
+
+    monkeypatch.setattr(jaccard_join, "_verified_links", counting)
+    crowd = {n: f"head{n // 20} {prose(1, 150)} tail{n % 20}" for n in range(400)}
+    result = similarity_components(documents(spark, crowd), block_classes=20, count_links=False)
+    assert rows_of(result, "doc_id", "component_id") == [(n, 0) for n in crowd]
+    assert sum(n_visits) < len(crowd)
+
+
 def test_a_pair_right_on_the_threshold_links_and_one_document_of_a_group_stays(spark):
     ten = words(1, 14)
     rows = [(2, " ".join(ten)), (1, " ".join(ten[:12])), (3, " ".join(ten[3:])), (4, None), (4, None), (None, "lost")]

@@ -12,6 +12,8 @@ Pairs never become rows:
 * Similar classes tend to fall into one *block* of bounded size. A class also *visits* each other
   block that has enough of its prefix. The placing affects only the cost.
 * The task of a block counts all links, and emits only enough of them to keep components connected.
+* Where only components are wanted, a crowd of near copies is first *united* along a tree of its blocks.
+  Links inside it can then change nothing, so its blocks don't visit each other, and its cost is linear.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,9 +35,11 @@ from wakeline.llm.corpus import identified, join_by_id, measured, written
 from wakeline.llm.shared_keys import Occurrences, SharedOccurrences, join_on_keys
 from wakeline.llm.words import split_words
 from wakeline.operators.joins import lookup
+from wakeline.operators.reshape import union_all
 
 _MAX_MATCHES = 16
 _BLOCK_SHINGLES = 1 << 18
+_POSTINGS_PER_LIST = 1 << 16
 _BYTES_PER_WORD = 6
 _ROWS_PER_BATCH = 10_000
 # Every document holds this key twice, tagged with its size, so it is heard of even if it shares no shingle.
@@ -69,14 +73,19 @@ class _Member(NamedTuple):
 
 
 def similarity_components(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_classes: int = 1024
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_classes: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words are parted by ASCII white space, A to Z count as lower case, and shingles are compared by
     64-bit hashes. A text shorter than a shingle is one shingle. Two documents link if the Jaccard
     similarity of their shingle sets is ``threshold`` or more, compared in integers. ``component_id``
-    is the smallest id that links lead to, and ``n_links`` the number of other documents linked.
+    is the smallest id that links lead to, and ``n_links`` the number of other documents linked. The
+    components are exact either way, but counting takes quadratic time among different near copies.
 
     A null or wordless text has no shingles and no links. Texts of any length are taken whole. Null
     and repeated ids are treated as in ``corpus.identified``, other columns are ignored, and an empty
@@ -90,22 +99,28 @@ def similarity_components(
     profile = partial(_profiles, least)
     profiles = written(join_on_keys(corpus.documents, sets, n_shingles, profile, _PROFILE_DDL, with_first=False))
     linkable = profiles.where(F.isnotnull("class_key"))
-    classes = written(_classes_in_blocks(linkable, block_classes))
-    links = written(_verified_links(classes, least))
-
-    linked = lookup(linkable.select("doc_id", "size", "class_key"), _linked_classes(classes, links), ["class_key"])
+    classes = _in_blocks(_classes(linkable), linkable, block_classes)
+    links = []
+    if not count_links and not classes.where("n_parts > 1").isEmpty():
+        links.append(_links_along_trees(classes, least))
+        classes = _in_blocks(_with_crowds_united(classes, links[0]), linkable, block_classes)
+    links.append(_verified_links(classes, classes.drop("block").join(_visits(classes, least), "doc_id"), least))
+
+    by_class = _linked_classes(classes, union_all(links))
+    linked = lookup(linkable.select("doc_id", "size", "class_key"), by_class, ["class_key"])
     alone = profiles.where(F.isnull("class_key")).select("doc_id", "size")
-    return linked.unionByName(alone, allowMissingColumns=True).select(
+    result = linked.unionByName(alone, allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component, with all its columns."""
-    components = similarity_components(documents, shingle_words, threshold)
+    components = similarity_components(documents, shingle_words, threshold, count_links=False)
     repeats = components.where("component_id != doc_id").select("doc_id")
     return join_by_id(identified(documents), repeats, "left_anti")
 
@@ -167,41 +182,84 @@ def _profiles(least: Fraction, shared: SharedOccurrences) -> pa.Table:
     return pa.Table.from_pylist(profiles, _PROFILE)
 
 
-def _classes_in_blocks(profiles: DataFrame, block_classes: int) -> DataFrame:
-    """The first profile of each class, with its ``copies``, its ``block`` and the ``crowd`` of its cell."""
-    classes = profiles.groupBy("class_key", "cell", "size").agg(
+def _classes(profiles: DataFrame) -> DataFrame:
+    """Each class under its smallest ``doc_id``, with its number of ``copies``."""
+    firsts = profiles.groupBy("class_key", "cell", "size").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    cells = classes.groupBy("cell").agg(F.count("*").alias("crowd"), F.sum("size").alias("load"))
-    n_blocks = F.ceil(F.greatest(F.col("crowd") / block_classes, F.col("load") / _BLOCK_SHINGLES))
-    block = F.xxhash64("cell", F.pmod(F.xxhash64("doc_id"), n_blocks))
-    placed = lookup(classes, written(cells), ["cell"], "inner")
-    return profiles.join(placed.select("doc_id", "copies", "crowd", block.alias("block")), "doc_id")
+    return firsts.withColumn("united", F.lit(False))
+
+
+def _in_blocks(classes: DataFrame, profiles: DataFrame, block_classes: int) -> DataFrame:
+    """The profile of each class, with its place. A cell of ``crowd`` classes is cut into ``n_parts`` blocks.
+
+    Classes of one ``team`` need no visit to each other: they share a block, or are known to be connected.
+    """
+    n_parts = F.ceil(F.greatest(F.count("*") / block_classes, F.sum("size") / _BLOCK_SHINGLES))
+    cells = classes.groupBy("cell", "united").agg(F.count("*").alias("crowd"), n_parts.alias("n_parts"))
+    placed = lookup(classes, written(cells), ["cell", "united"], "inner")
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_parts"))
+    placed = placed.withColumn("block", F.xxhash64("cell", "united", "part"))
+    placed = placed.withColumn("team", F.when(F.col("united"), F.col("cell")).otherwise(F.col("block")))
+    places = placed.select("doc_id", "copies", "united", "crowd", "n_parts", "part", "block", "team")
+    return written(profiles.join(places, "doc_id"))
+
+
+def _links_along_trees(classes: DataFrame, least: Fraction) -> DataFrame:
+    """In cells of several blocks: the links within each block, and those to its parent in a binary tree."""
+    crowded = classes.where("n_parts > 1")
+    parent = F.xxhash64("cell", "united", F.expr("(part - 1) div 2"))
+    return _verified_links(crowded, crowded.where("part > 0").withColumn("block", parent), least)
+
+
+def _with_crowds_united(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes, with a ``united`` cell of its own for each component of the links that overfills a block."""
+    roots = connected_components(links.select("doc_id", "partner")).toDF("doc_id", "root")
+    rooted = classes.drop("united").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    overfills = F.count("*") > F.max(F.col("crowd") / F.col("n_parts"))
+    large = rooted.where("n_parts > 1").groupBy("root").agg(overfills.alias("united")).where("united")
+    regrouped = lookup(rooted.select("doc_id", "copies", "size", "cell", "root"), written(large), ["root"])
+    return written(regrouped.withColumns({"cell": F.expr("if(united, root, cell)"), "united": F.isnotnull("united")}))
+
+
+def _contested_postings(classes: DataFrame) -> DataFrame:
+    """A row per class and prefix ``shingle`` that another team has too, and whether it ``may_visit`` or ``may_host``.
+
+    Teams are ranked by their crowd. A shingle's hosts are dealt over ``n_lists`` lists, which bounds each list.
+    """
+    shingle = F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("shingle")
+    postings = classes.select(shingle, "doc_id", "size", "matches", "crowd", "team", "block")
+    rank, n_lists = F.struct("crowd", "team"), F.ceil(F.count("*") / _POSTINGS_PER_LIST).alias("n_lists")
+    ranks = postings.groupBy("shingle").agg(F.min(rank).alias("lowest"), F.max(rank).alias("highest"), n_lists)
+    contested = lookup(postings, written(ranks.where("lowest != highest")), ["shingle"], "inner")
+    roles = {"may_visit": rank < F.col("highest"), "may_host": rank > F.col("lowest")}
+    return written(contested.withColumns(roles).drop("lowest", "highest"))
 
 
 def _visits(classes: DataFrame, least: Fraction) -> DataFrame:
-    """The other blocks in which a class may have a partner. Of two blocks, the less crowded does the visiting."""
-    prefixes = classes.withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))))
-    in_block = prefixes.groupBy("shingle", "crowd", "block").agg(
+    """The blocks of other teams in which a class may have a partner. The less crowded team does the visiting."""
+    postings = _contested_postings(classes)
+    listed = postings.where("may_host").withColumn("list", F.pmod("block", "n_lists"))
+    in_block = listed.groupBy("shingle", "list", "crowd", "team", "block").agg(
         F.min("matches").alias("matches"), F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
-    host = F.struct("crowd", "block", "matches", "smallest", "largest")
-    hosts = in_block.groupBy("shingle").agg(F.collect_list(host).alias("hosts")).where(F.size("hosts") > 1)
-    worth_a_visit = f"""filter(hosts, host -> (host.crowd, host.block) > (crowd, block)
+    host = F.struct("crowd", "team", "block", "matches", "smallest", "largest")
+    hosts = written(in_block.groupBy("shingle", "list").agg(F.collect_list(host).alias("hosts")))
+    worth_a_visit = f"""filter(hosts, host -> (host.crowd, host.team) > (crowd, team)
         AND host.largest * {least.denominator} >= size * {least.numerator}
         AND size * {least.denominator} >= host.smallest * {least.numerator})"""
-    probes = prefixes.select("shingle", "doc_id", "size", "matches", "crowd", "block")
-    met = lookup(probes, written(hosts), ["shingle"], "inner").withColumn("host", F.explode(F.expr(worth_a_visit)))
+    every_list = F.expr("explode(sequence(0L, n_lists - 1)) AS list")
+    probes = postings.where("may_visit").select("shingle", every_list, "doc_id", "size", "matches", "crowd", "team")
+    met = lookup(probes, hosts, ["shingle", "list"], "inner").withColumn("host", F.explode(F.expr(worth_a_visit)))
     enough = F.count("*") >= F.min(F.least("matches", "host.matches"))
     return met.groupBy("doc_id", "host.block").agg(enough.alias("enough")).where("enough").drop("enough")
 
 
-def _verified_links(classes: DataFrame, least: Fraction) -> DataFrame:
+def _verified_links(residents: DataFrame, visitors: DataFrame, least: Fraction) -> DataFrame:
     """Rows that add ``n_links`` to the class of ``doc_id``, and may tie it to that of ``partner``."""
-    visitors = classes.drop("block").join(_visits(classes, least), "doc_id").withColumn("visiting", F.lit(True))
-    members = classes.withColumn("visiting", F.lit(False)).unionByName(visitors).select(*_Member._fields)
-    in_order = members.repartition("block").sortWithinPartitions("block", "visiting", "doc_id")
-    return in_order.mapInArrow(partial(_verify_blocks, least), "doc_id long, partner long, n_links long")
+    members = residents.withColumn("visiting", F.lit(False)).unionByName(visitors.withColumn("visiting", F.lit(True)))
+    in_order = members.select(*_Member._fields).repartition("block").sortWithinPartitions("block", "visiting", "doc_id")
+    return written(in_order.mapInArrow(partial(_verify_blocks, least), "doc_id long, partner long, n_links long"))
 
 
 def _verify_blocks(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
