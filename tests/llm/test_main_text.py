@@ -41,6 +41,17 @@ PAGES = {
         f"<div class=content-sidebar-wrap><article><p>{ONE}</p></article><div class=sidebar>{TWO}</div></div>",
         ONE,
     ),
+    "a page inside a form, without an article": (
+        f"<form><nav>{LINKS}</nav><div><h1>Title</h1><p>{ONE}</p></div><footer>{TWO}</footer></form>",
+        f"Title {ONE}",
+    ),
+    "a page inside a layout, without an article": (
+        f"<div class=layout-right-sidebar><div><p>{ONE}</p></div><div class=sidebar><p>{TWO}</p></div></div>",
+        ONE,
+    ),
+    "only a form": (f"<form><p>{ONE}</p><p>{TWO}</p></form>", ""),
+    "a form beside the menu": (f"<nav>{LINKS}</nav><form><p>{ONE}</p><div class=notice>{TWO}</div></form>", ""),
+    "only a footer": (f"<footer><nav>{LINKS}</nav><p>{ONE}</p></footer>", ""),
     "an article that takes comments": (f"<article class='post comments-open'><p>{ONE}</p></article>", ONE),
     "a teaser beside the content": (f"<p>{ONE}</p><div class=sidebar><article>{TWO}</article></div>", ONE),
     "a teaser beside an empty article": (f"<article></article><div class=sidebar><article>{TWO}</article></div>", ""),

@@ -1,5 +1,6 @@
 """Cutting a web page, however badly formed, into blocks of visible text."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
@@ -47,6 +48,8 @@ class Block:
     in_article: bool
     # Whether it lies in the page's only article, and any furniture around it may be mere layout.
     in_sole_article: bool
+    # The depth of the innermost furniture around it: 0 without any, and infinite if some can't be mere layout.
+    layout_depth: float
     # The number of block-level elements that enclose both this block and the one before it.
     shared_depth: int
 
@@ -62,6 +65,7 @@ class _Element(NamedTuple):
     furniture: frozenset[str] = frozenset()
     in_article: bool = False
     in_sole_article: bool = False
+    layout_depth: float = 0
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -124,7 +128,7 @@ class _BlockParser(HTMLParser):
         if words := "".join(self._pieces).split():
             holder, links = self._open[-1], self._link_chars / sum(map(len, words))
             marks = (holder.is_heading, bool(holder.furniture), holder.in_article, holder.in_sole_article)
-            self.blocks.append(Block(" ".join(words), links, *marks, self._shared_depth))
+            self.blocks.append(Block(" ".join(words), links, *marks, holder.layout_depth, self._shared_depth))
             self._shared_depth = holder.depth
         self._pieces, self._link_chars = [], 0
 
@@ -138,15 +142,20 @@ def _opened(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
         roles.discard("header")
     is_inline = tag in _INLINE
     may_be_sole_article = tag == "article" and parent.furniture <= _LAYOUT_WORDS
+    depth, layout_depth = parent.depth + (not is_inline), parent.layout_depth
+    if roles:
+        may_be_layout = roles <= _LAYOUT_WORDS and tag not in ("header", "footer")
+        layout_depth = max(layout_depth, depth) if may_be_layout else math.inf
     return _Element(
         tag,
-        depth=parent.depth + (not is_inline),
+        depth,
         is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden or (is_inline and bool(roles)),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         is_heading=tag in _HEADINGS or (is_inline and parent.is_heading),
         furniture=frozenset() if is_main else parent.furniture | roles,
         in_article=parent.in_article or is_main or tag == "article",
         in_sole_article=not roles and (parent.in_sole_article or may_be_sole_article),
+        layout_depth=layout_depth,
     )
 
 

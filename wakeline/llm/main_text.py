@@ -72,12 +72,22 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page.
 
     Some sites wrap everything in a form, or in an element named like ``content-sidebar-wrap``. So a page
-    that has no content otherwise is judged again, with the layout around its only article overlooked.
+    that has no content otherwise is judged again, overlooking the layout around its only article, or
+    around all of its text.
     """
     blocks = page_blocks(html)
     if text := _content(blocks, rules):
         return text
-    return _content([replace(block, in_furniture=False) if block.in_sole_article else block for block in blocks], rules)
+    return _content(list(_unwrapped(blocks)), rules)
+
+
+def _unwrapped(blocks: Sequence[Block]) -> Iterator[Block]:
+    """An element around all blocks is layout if the page's other furniture lies in it too. A bare form isn't."""
+    around_all = min((block.shared_depth for block in blocks[1:]), default=0)
+    has_inner_furniture = any(block.layout_depth > around_all for block in blocks)
+    for block in blocks:
+        is_only_wrapped = block.in_sole_article or (has_inner_furniture and block.layout_depth <= around_all)
+        yield replace(block, in_furniture=False) if is_only_wrapped else block
 
 
 def _content(blocks: Sequence[Block], rules: BlockRules) -> str:
