@@ -16,7 +16,7 @@ from tests.compare import rows_of
 from wakeline.operators.dedup import commonest, first_labels, keep_last
 from wakeline.operators.hot_groups import MIN_SLICE_ROWS_SETTING, find_hot_groups
 from wakeline.operators.joins import join_matching_nulls, lookup
-from wakeline.operators.ordered import OrderedGroups, number_rows
+from wakeline.operators.ordered import OrderedGroups, number_by_counter, number_rows
 from wakeline.operators.quantiles import quantiles, with_median_and_mad
 from wakeline.session import settings_applied
 
@@ -44,6 +44,17 @@ def test_running_totals_equal_a_plain_window(spark_at_scale, skewed, keys):
     assert rows_of(sliced) == rows_of(plain)
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_numbering_by_a_counter_closes_gaps_within_and_between_pages(request, session):
+    lines = [("dense", n) for n in range(2, 9000)] + [("gapped", n) for n in range(-50, 9000) if n % 7]
+    lines += [("sparse", 5**n) for n in range(27)] + [("", 4095), ("", 4096)]
+    shuffled = random.Random(1).sample(lines, len(lines))
+    rows = request.getfixturevalue(session).createDataFrame(pa.table(list(zip(*shuffled)), ["file", "line"]))
+    expected = [(*line, nth) for nth, line in enumerate(sorted(lines), start=1)]
+    assert rows_of(number_by_counter(rows, ["file", "line"], "nth")) == expected
+    assert number_by_counter(rows.limit(0), ["file", "line"], "nth").count() == 0
+
+
 @pytest.mark.parametrize("depth", [1, 20])
 def test_looking_back_reaches_across_slices(spark_at_scale, skewed, depth):
     def columns(window):

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.operators.hot_groups import HotGroups, find_hot_groups, group_hash_sql
-from wakeline.operators.joins import join_matching_nulls
+from wakeline.operators.joins import join_matching_nulls, lookup
 from wakeline.sources.scratch import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+# A page spans 4,096 values of a counter.
+_PAGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -175,6 +177,22 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return OrderedGroups.of(rows, [], order).numbered(name, after).rows
 
 
+def number_by_counter(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Like :func:`number_rows`, for an order without nulls that ends in a counter with few gaps, such as a line number.
+
+    The rows aren't sorted. Each takes its place within a page of the counter, plus the rows of all
+    earlier pages. Only a page with gaps lists its values, so the table of pages is tiny.
+    """
+    *outer, counter = order
+    page, size, first = [*outer, "_page"], F.count("*"), F.min(counter)
+    paged = rows.withColumn("_page", F.shiftright(counter, _PAGE_BITS))
+    values = F.when(F.max(counter) - first >= size, F.sort_array(F.collect_list(counter)))
+    pages = materialize(paged.groupBy(*page).agg(size.alias("_size"), first.alias("_first"), values.alias("_values")))
+    pages = OrderedGroups.of(pages, [], page).running_totals({"_through": F.col("_size")}).rows
+    place = F.coalesce(F.array_position("_values", F.col(counter)), F.col(counter) - F.col("_first") + 1)
+    return lookup(paged, pages, page).select(*rows.columns, (F.col("_through") - F.col("_size") + place).alias(name))
+
+
 def _all_equal() -> Column:
     """Whether the slice is one that holds only rows equal to a cut."""
     return F.col(_SLICE) % 2 == 1

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
-from wakeline.operators.ordered import OrderedGroups
 from wakeline.plans import star
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, ROUTES, SHIPS, SOURCE_ORDER
 from wakeline.plans.warehouse import Warehouse
@@ -39,7 +38,7 @@ def append_records(
     mentions = star.first_mentions(records, order)
     in_order, last_id, *additions = run_together(
         warehouse.spark,
-        lambda: OrderedGroups.of(records, [], order, mentions.record_count),
+        lambda: star.numbered(records, order, mentions.record_count),
         warehouse.last_fact_id,
         lambda: unseen(SHIPS, star.ships_as_first_reported(mentions.ships, order)),
         lambda: unseen(ROUTES, star.routes(mentions.routes)),
@@ -48,5 +47,5 @@ def append_records(
     added = {name: rows for name, rows in zip((SHIPS, ROUTES, MONTHS), additions) if rows is not None}
     months = known_months.unionByName(added[MONTHS]) if MONTHS in added else known_months
     facts = star.keyed_facts(in_order, months, last_id, thresholds)
-    highest_keys = {"last_id": last_id + in_order.row_count, "last_month_id": last_month_id}
+    highest_keys = {"last_id": last_id + mentions.record_count, "last_month_id": last_month_id}
     warehouse.append(added | {FACTS: facts}, tag, highest_keys)

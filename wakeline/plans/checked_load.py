@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.functions.text import stored_length
 from wakeline.operators.constraints import cut_to_widths, is_too_wide, key_violations
-from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import union_all
 from wakeline.plans import star
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, ROUTES, SHIPS, SOURCE_ORDER, Star
@@ -99,7 +98,7 @@ def strict_append(
     mentions = star.first_mentions(records, order)
     in_order, ships, routes, months = run_together(
         warehouse.spark,
-        lambda: OrderedGroups.of(records, [], order, mentions.record_count),
+        lambda: star.numbered(records, order, mentions.record_count),
         lambda: materialize(star.ships_as_first_reported(mentions.ships, order)),
         lambda: materialize(star.routes(mentions.routes)),
         lambda: star.months(mentions.months, order),
@@ -110,7 +109,7 @@ def strict_append(
     once_checked()
     last_id = warehouse.last_fact_id()
     numbered = star.keyed_facts(in_order, months, last_id, thresholds)
-    warehouse.append(dimensions | {FACTS: numbered}, highest_keys={"last_id": last_id + in_order.row_count})
+    warehouse.append(dimensions | {FACTS: numbered}, highest_keys={"last_id": last_id + mentions.record_count})
     return audit
 
 

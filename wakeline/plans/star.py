@@ -15,8 +15,9 @@ from wakeline.functions.dates import month_number
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, with_grades
 from wakeline.operators.dedup import first_labels
 from wakeline.operators.joins import join_matching_nulls, lookup
-from wakeline.operators.ordered import OrderedGroups, number_rows
+from wakeline.operators.ordered import OrderedGroups, number_by_counter, number_rows
 from wakeline.schema import FACT_VALUES, GRADES, KPIS, SHIP_COLUMNS
+from wakeline.sources.csv_files import FILE_ORDER
 from wakeline.sources.scratch import materialize
 
 SHIPS, ROUTES, MONTHS, FACTS = "ship_dimension", "route_dimension", "month_dimension", "fuel_fact"
@@ -105,11 +106,18 @@ def with_load_time(facts: DataFrame) -> DataFrame:
     return facts.withColumn("created_at", F.lit(now.isoformat()).cast("timestamp_ntz"))
 
 
+def numbered(records: DataFrame, order: Sequence[str], record_count: int) -> DataFrame:
+    """The records with an ``id`` from 1 in source order. Lines of files get theirs without being sorted."""
+    if tuple(order) == FILE_ORDER:
+        return number_by_counter(records, order, "id")
+    return OrderedGroups.of(records, [], order, record_count).numbered("id").rows
+
+
 def keyed_facts(
-    records: OrderedGroups, month_rows: DataFrame, last_id: int, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    records: DataFrame, month_rows: DataFrame, last_id: int, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Facts ready to be appended: graded, stamped, and numbered on from ``last_id`` in the records' order."""
-    keyed = with_month_id(records.numbered("id", last_id).rows, month_rows)
+    """The :func:`numbered` records as facts ready to be appended: graded, stamped, and with ids after ``last_id``."""
+    keyed = with_month_id(records.withColumn("id", F.col("id") + last_id), month_rows)
     return with_load_time(fact_columns(keyed, "month_id", "id", thresholds=thresholds))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.ordered import number_rows
+from wakeline.operators.ordered import number_by_counter
 from wakeline.schema import SOURCE_COLUMNS
 from wakeline.sources.csv_files import FILE_ORDER, extract, faulty_lines, file_accounts, parse_lines
 from wakeline.sources.datasets import read_dataset
@@ -17,7 +17,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     unpack_lines(read_dataset(spark, data_dir, "voyage_csv_lines"), f"{folder}/restored")
     extraction = extract(read_unpacked_lines(spark, f"{folder}/restored"))
     extraction.report_faults(folder)
-    return number_rows(extraction.records, FILE_ORDER, "src_seq").select(*FILE_ORDER, "src_seq", *SOURCE_COLUMNS)
+    return number_by_counter(extraction.records, FILE_ORDER, "src_seq").select(*FILE_ORDER, "src_seq", *SOURCE_COLUMNS)
 
 
 def csv_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
