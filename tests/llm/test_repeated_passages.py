@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from wakeline.llm.chaining import (
     chain_scores,
     without_redundant,
 )
-from wakeline.llm.repeated_passages import cut_repeated_passages, passage_report
+from wakeline.llm.repeated_passages import PassageRules, cut_repeated_passages, passage_report
 
 PASSAGE, OTHER, LONG = words(1, 90), words(2, 70), words(3, 40_000)
 
@@ -80,6 +82,38 @@ def test_passages_of_one_word_or_of_stock_phrases_are_found(report):
     assert (spans(report[101]), report[101].source_ids) == ([(9, 69)], [100])
 
 
+def test_earlier_quotations_hide_neither_exact_nor_edited_copies(spark):
+    texts, expected = {}, {}
+    for n in range(0, 120, 3):
+        passage = words(500 + n, 52)
+        copy = [*passage[:20], "new", *passage[21:]] if n % 2 else passage
+        texts |= {n: joined(passage[:45]), n + 1: joined(passage), n + 2: joined(words(700 + n, 9), copy)}
+        expected[n + 2] = ([(9, 61)], [n + 1])
+
+    # Quotations take all the seeds of this long passage but those in its middle.
+    passage = words(900, 2000)
+    texts |= {1000 + at: joined(passage[at : at + 40]) for at in range(0, 2000, 20) if not 960 <= at <= 1000}
+    texts |= {4000: joined(passage), 4001: joined(edited(passage, 24))}
+    expected[4001] = ([(0, len(edited(passage, 24)))], [4000])
+    found = by_id(passage_report(documents(spark, texts)))
+    assert {doc_id: (spans(row), row.source_ids) for doc_id, row in found.items() if row.spans} == expected
+
+
+@pytest.mark.parametrize("min_words", [50, 9])
+def test_exact_repeats_equal_those_of_brute_force(spark, min_words):
+    chooser, common, texts = random.Random(3), words(800, 20 * min_words), {}
+    for n in range(150):
+        at, length = chooser.randrange(len(common)), min_words + (chooser.randint(0, 5) if n >= 90 else -1)
+        texts[n] = [f"before{n}"] * (n % 4) + common[at : at + length] + [f"after{n}"] * (n % 3)
+    found = by_id(passage_report(documents(spark, {n: joined(texts[n]) for n in texts}), PassageRules(min_words, 1)))
+
+    holders = {}
+    for n, text in texts.items():
+        windows = [range(at, at + min_words) for at in range(len(text) - min_words + 1)]
+        repeated = [own for own in windows if holders.setdefault(tuple(text[at] for at in own), n) < n]
+        assert {at for span in spans(found[n]) for at in range(*span)} == set().union(*repeated)
+
+
 def test_cutting_keeps_the_columns_and_drops_only_emptied_documents(spark):
     text = joined(PASSAGE)
     given_rows = documents(spark, [(1, text), (1, text), (2, text), (3, f"né\n{text} fin"), (4, None), (None, text)])

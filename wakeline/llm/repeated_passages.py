@@ -2,12 +2,11 @@
 
 1. *Seeds* are word k-mers sampled as minimizers, so that equal text yields equal seeds. Each is
    joined to its first occurrence in the corpus: a passage held by n documents gives n - 1 pairs.
-2. The seeds that a document shares with one earlier document are chained in order, with gap costs.
-3. The words around each chain are fetched from both documents in fixed tiles, and aligned.
-
-Every sampled place has a short seed, which survives edits, and one as long as a whole passage. The
-long one finds the right source even where all the short ones are stock phrases that occur first
-in unrelated documents.
+2. Where repeated seeds follow each other for the length of a passage, a second join takes a seed
+   as long as a whole passage at every word. It finds every exact repeat, even where all the short
+   seeds are stock phrases or quotations that occur first in other documents.
+3. The seeds that a document shares with one earlier document are chained in order, with gap costs.
+4. The words around each chain are fetched from both documents in fixed tiles, and aligned.
 """
 
 from collections.abc import Iterator
@@ -28,8 +27,12 @@ from wakeline.llm.words import WHITE_SPACE, split_words
 from wakeline.operators.joins import lookup
 
 _TILE_WORDS = 256
-_BYTES_PER_SEED = 12
+_BYTES_PER_SEED = 24
+_MARGIN_GROWTH = 32
 
+# Both lists hold rows end to end: source, start, end and source start of an anchor; start and end of a stretch.
+_REPEATS = pa.schema({"doc_id": pa.int64(), "anchors": pa.list_(pa.int64()), "stretches": pa.list_(pa.int64())})
+_REPEATS_DDL = "doc_id long, anchors array<long>, stretches array<long>"
 _CHAIN = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -43,6 +46,7 @@ _CHAIN_DDL = (
     "anchors array<struct<start: long, end: long, source_start: long, source_end: long>>"
 )
 _PASSAGE_COLUMNS = ("doc_id", "source_id", "first_word", "end_word", "source_first_word", "source_end_word", "edits")
+_ALIGNED_COLUMNS = (*_PASSAGE_COLUMNS, "chain", "open_start", "open_end")
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class PassageRules:
     """A passage has ``min_words`` or more, of which the share ``min_identity`` needs no edit.
 
     Any ``2 * seed_words - 1`` equal words in a row hold a short seed. An exact repeat of
-    ``min_words + seed_words - 1`` words is always found, whatever else the corpus holds.
+    ``min_words`` is always found, whatever else the corpus holds.
     """
 
     min_words: int = 50
@@ -61,6 +65,11 @@ class PassageRules:
         if not (0 < self.seed_words < self.min_words and 0 < self.min_identity <= 1):
             raise ValueError("seeds must be shorter than passages, and the identity must lie in (0, 1]")
 
+    @property
+    def spacing(self) -> int:
+        """The most words from one short seed to the next."""
+        return min(self.seed_words, self.min_words - self.seed_words + 1)
+
 
 def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """A row per passage of ``doc_id`` that repeats one of ``source_id``, a document with a smaller id.
@@ -74,11 +83,12 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     no rows.
     """
     corpus = measured(documents)
-    seeds, n_seeds = partial(_seeds, rules), corpus.text_bytes // _BYTES_PER_SEED
-    found = written(join_on_keys(corpus.documents, seeds, n_seeds, partial(_chains, rules), _CHAIN_DDL))
-    with_words = found.join(_excerpts(found, corpus.documents, margin=2 * rules.min_words), ["doc_id", "chain"])
-    schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
-    return written(with_words.mapInArrow(partial(_align_chains, rules), schema))
+    seeds, n_seeds = partial(_short_seeds, rules), corpus.text_bytes // _BYTES_PER_SEED
+    repeats = written(join_on_keys(corpus.documents, seeds, n_seeds, partial(_short_repeats, rules), _REPEATS_DDL))
+    anchors = repeats.union(_exact_repeats(repeats, corpus.documents, rules)).where(F.size("anchors") > 0)
+    by_document = anchors.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    found = written(by_document.mapInArrow(partial(_chain_anchors, rules), _CHAIN_DDL))
+    return _whole_passages(found, corpus.documents, rules)
 
 
 def passage_report(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -114,17 +124,24 @@ def _cuts(passages: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> Occurrences:
-    """Short and long seeds. The tag is twice the position, plus one for a long seed."""
+def _short_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Occurrences:
+    """The minimizers, tagged with their positions."""
     words = split_words(batch["text"])
     rows, starts = words.window_starts(rules.seed_words)
-    short = words.window_hashes(starts, rules.seed_words)
-    sampled = _minimizers(short, rules.seed_words)
-    rows, starts, short = rows[sampled], starts[sampled], short[sampled]
-    docs, tags = batch["doc_id"].to_numpy()[rows], 2 * (starts - words.offsets[rows])
-    has_room = starts + rules.min_words <= words.offsets[rows + 1]
-    keys = np.concatenate((short, words.window_hashes(starts[has_room], rules.min_words))).view(np.int64)
-    return Occurrences(keys, np.concatenate((docs, docs[has_room])), np.concatenate((tags, tags[has_room] + 1)))
+    keys = words.window_hashes(starts, rules.seed_words)
+    sampled = _minimizers(keys, rules.spacing)
+    rows, starts, keys = rows[sampled], starts[sampled], keys[sampled]
+    return Occurrences(keys.view(np.int64), batch["doc_id"].to_numpy()[rows], starts - words.offsets[rows])
+
+
+def _long_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Occurrences:
+    """Every window of a passage's length within the ``stretches``, tagged with its position."""
+    words = split_words(batch["text"])
+    rows, (starts, ends) = _unpacked(batch["stretches"], 2)
+    n_windows = np.maximum(np.minimum(ends, words.counts[rows]) - starts - rules.min_words + 1, 0)
+    rows, starts = np.repeat(rows, n_windows), ranges(starts, n_windows)
+    keys = words.window_hashes(words.offsets[rows] + starts, rules.min_words)
+    return Occurrences(keys.view(np.int64), batch["doc_id"].to_numpy()[rows], starts)
 
 
 def _minimizers(hashes: np.ndarray, spacing: int) -> np.ndarray:
@@ -138,40 +155,137 @@ def _minimizers(hashes: np.ndarray, spacing: int) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
-def _anchors(rules: PassageRules, seeds: SharedOccurrences) -> np.ndarray:
-    """Sorted rows of document, source and the four bounds of a match. Seeds that overlap in line are one."""
+def _short_repeats(rules: PassageRules, seeds: SharedOccurrences) -> pa.Table:
+    return _packed(_anchors(seeds, rules.seed_words), _stretches(rules, seeds))
+
+
+def _long_repeats(rules: PassageRules, seeds: SharedOccurrences) -> pa.Table:
+    return _packed(_anchors(seeds, rules.min_words), np.zeros((0, 3), np.int64))
+
+
+def _exact_repeats(repeats: DataFrame, documents: DataFrame, rules: PassageRules) -> DataFrame:
+    """Anchors over every window of a passage's length that an earlier document holds."""
+    stretches = repeats.where(F.size("stretches") > 0).select("doc_id", "stretches")
+    bounds = stretches.select(F.posexplode("stretches").alias("place", "bound"))
+    n_words = bounds.agg(F.expr("sum(if(place % 2 = 0, -bound, bound))")).first()[0] or 0
+    holders = join_by_id(documents, stretches, "inner")
+    seeds, finish = partial(_long_seeds, rules), partial(_long_repeats, rules)
+    return written(join_on_keys(holders, seeds, n_words, finish, _REPEATS_DDL))
+
+
+def _stretches(rules: PassageRules, seeds: SharedOccurrences) -> np.ndarray:
+    """Sorted rows of document, start and end that enclose every exact repeat, also in its first holder.
+
+    All copies of a repeat share the seeds sampled within it. Those are at most ``spacing`` apart,
+    and leave out fewer than ``spacing`` words at either end.
+    """
+    order = np.lexsort((seeds.tag, seeds.doc))
+    doc, at = seeds.doc[order], seeds.tag[order].astype(np.int64)
+    first = _group_starts(at, at + rules.spacing, doc)
+    start = np.maximum(at[first] - rules.spacing + 1, 0)
+    end = np.maximum.reduceat(at, first) + rules.seed_words + rules.spacing - 1
+    return np.stack((doc[first], start, end), axis=1)[end - start >= rules.min_words]
+
+
+def _anchors(seeds: SharedOccurrences, width: int) -> np.ndarray:
+    """The matches that seeds of ``width`` words make with earlier documents; see :func:`_merged`."""
     seeds = SharedOccurrences(*(field[seeds.doc != seeds.first_doc] for field in seeds))
-    start = seeds.tag.astype(np.int64) >> 1
-    end = start + np.where(seeds.tag & 1, rules.min_words, rules.seed_words)
-    shift = (seeds.first_tag >> 1) - start
-    order = np.lexsort((start, shift, seeds.first_doc, seeds.doc))
-    doc, source, shift, start, end = (field[order] for field in (seeds.doc, seeds.first_doc, shift, start, end))
-
-    # Moving each diagonal to a stretch of its own lets one running maximum serve them all.
-    _, lengths = runs(doc, source, shift)
-    apart = np.repeat(np.arange(len(lengths)) << 32, lengths)
-    first = np.flatnonzero(start + apart > np.maximum.accumulate(np.append(-1, end + apart))[:-1])
+    start = seeds.tag.astype(np.int64)
+    return _merged(seeds.doc, seeds.first_doc, start, start + width, seeds.first_tag)
+
+
+def _merged(
+    doc: np.ndarray, source: np.ndarray, start: np.ndarray, end: np.ndarray, source_start: np.ndarray
+) -> np.ndarray:
+    """Sorted rows of document, source, start, end and source start. Matches that overlap in line are one."""
+    shift = source_start - start
+    order = np.lexsort((start, shift, source, doc))
+    doc, source, shift, start, end = (field[order] for field in (doc, source, shift, start, end))
+    first = _group_starts(start, end, doc, source, shift)
     end = np.maximum.reduceat(end, first)
     doc, source, shift, start = (field[first] for field in (doc, source, shift, start))
-    return np.stack((doc, source, start, end, start + shift, end + shift), axis=1)[np.lexsort((start, source, doc))]
+    return np.stack((doc, source, start, end, start + shift), axis=1)[np.lexsort((start, source, doc))]
+
+
+def _group_starts(start: np.ndarray, end: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Given intervals in order of keys and start: those that touch no earlier one with the same keys."""
+    # Moving each key to a range of its own lets one running maximum serve them all.
+    _, lengths = runs(*keys)
+    apart = np.repeat(np.arange(len(lengths)) << 32, lengths)
+    return np.flatnonzero(start + apart > np.maximum.accumulate(np.append(-1, end + apart))[:-1])
+
+
+def _packed(anchors: np.ndarray, stretches: np.ndarray) -> pa.Table:
+    """One row per document, from sorted rows that begin with its id."""
+    docs, lists = np.union1d(anchors[:, 0], stretches[:, 0]), []
+    for rows in (anchors, stretches):
+        offsets = np.append(np.searchsorted(rows[:, 0], docs), len(rows)) * (rows.shape[1] - 1)
+        lists.append(pa.ListArray.from_arrays(offsets, rows[:, 1:].ravel()))
+    return pa.table([docs, *lists], schema=_REPEATS)
+
+
+def _unpacked(lists: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of ``width`` numbers laid end to end: the list that holds each, and their columns."""
+    holders = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy() // width)
+    return holders, lists.flatten().to_numpy().reshape(-1, width).T
+
+
+def _chain_anchors(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, columns = _unpacked(batch["anchors"], 4)
+        anchors = _far_reaching(rules, _merged(batch["doc_id"].to_numpy()[rows], *columns))
+        yield from _chains(rules, anchors).to_batches()
+
 
+def _far_reaching(rules: PassageRules, anchors: np.ndarray) -> np.ndarray:
+    """The anchors that reach over a third of a passage together with their neighbours.
 
-def _chains(rules: PassageRules, seeds: SharedOccurrences) -> pa.Table:
-    """The chains that reach over a third of a passage; alignment may find the rest at their ends."""
-    anchors, min_reach = _anchors(rules, seeds), rules.min_words / 3
-    firsts, lengths = runs(anchors[:, 0], anchors[:, 1])
-    reaches = np.maximum.reduceat(anchors[:, 3], firsts) - anchors[firsts, 2] >= min_reach
+    Neighbours of any source count, since a document that quotes part of a passage takes those
+    seeds from the one that holds all of it.
+    """
+    order = np.lexsort((anchors[:, 2], anchors[:, 0]))
+    doc, _, start, end, _ = anchors[order].T
+    first = _group_starts(start, end + 2 * rules.min_words, doc)
+    reaches = np.maximum.reduceat(end, first) - start[first] >= rules.min_words / 3
+    return anchors[np.sort(order[np.repeat(reaches, np.diff(first, append=len(order)))])]
+
+
+def _chains(rules: PassageRules, anchors: np.ndarray) -> pa.Table:
     found = []
-    for first, length in zip(firsts[reaches], lengths[reaches]):
+    for first, length in zip(*runs(anchors[:, 0], anchors[:, 1])):
         doc_id, source_id = anchors[first, :2]
-        of_pair = [Match(*bounds) for bounds in anchors[first : first + length, 2:].tolist()]
+        places = anchors[first : first + length, 2:].tolist()
+        of_pair = [Match(start, end, at, at + end - start) for start, end, at in places]
         for chain in chains(without_redundant(of_pair, rules.min_words)):
-            if max(anchor.end for anchor in chain) - chain[0].start >= min_reach:
-                bounds = [anchor[:4] for anchor in chain]
-                found.append({"doc_id": doc_id, "chain": len(found), "source_id": source_id, "anchors": bounds})
+            bounds = [anchor[:4] for anchor in chain]
+            found.append({"doc_id": doc_id, "chain": len(found), "source_id": source_id, "anchors": bounds})
     return pa.Table.from_pylist(found, _CHAIN)
 
 
+def _whole_passages(found: DataFrame, documents: DataFrame, rules: PassageRules) -> DataFrame:
+    """Align the chains, and again with wider margins wherever a cut would end for want of fetched words."""
+
+    def aligned(chosen: DataFrame, margin: int) -> DataFrame:
+        with_words = chosen.join(_excerpts(chosen, documents, margin), key)
+        return written(with_words.mapInArrow(partial(_align_chains, rules, margin), schema))
+
+    key, margin = ["doc_id", "chain"], 2 * rules.min_words
+    schema = ", ".join(f"{name} long" for name in _ALIGNED_COLUMNS)
+    ends_a_cut = (
+        "open_start = 1 AND array_contains(spans.first_word, first_word) "
+        "OR open_end = 1 AND array_contains(spans.end_word, end_word)"
+    )
+    passages = aligned(found, margin)
+    while True:
+        with_cuts = join_by_id(passages.where("open_start + open_end > 0"), _cuts(passages), "inner")
+        unfinished = written(with_cuts.where(ends_a_cut).select(key))
+        if unfinished.isEmpty():
+            return passages.select(*_PASSAGE_COLUMNS)
+        margin *= _MARGIN_GROWTH
+        longer = aligned(found.join(unfinished, key, "left_semi"), margin)
+        passages = written(passages.join(unfinished, key, "left_anti").unionByName(longer))
+
+
 def _excerpts(found: DataFrame, documents: DataFrame, margin: int) -> DataFrame:
     """For each chain, the ``tiles`` of both documents that hold it and a margin on either side."""
 
@@ -200,14 +314,16 @@ def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"holder": batch["doc_id"].take(rows), "tile": tiles, "words": packed})
 
 
-def _align_chains(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_chains(rules: PassageRules, margin: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        passages = [passage for row in batch.to_struct_array() for passage in _passages(rules, row.as_py())]
-        columns = np.array(passages, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
-        yield pa.record_batch(list(columns), _PASSAGE_COLUMNS)
+        passages = [passage for row in batch.to_struct_array() for passage in _passages(rules, margin, row.as_py())]
+        columns = np.array(passages, np.int64).reshape(-1, len(_ALIGNED_COLUMNS)).T
+        yield pa.record_batch(list(columns), _ALIGNED_COLUMNS)
+
 
+def _passages(rules: PassageRules, margin: int, chain: dict) -> Iterator[tuple[int, ...]]:
+    """The passages along a chain. An end is open if it lies in the outer half of the margin."""
 
-def _passages(rules: PassageRules, chain: dict) -> Iterator[tuple[int, ...]]:
     def excerpt(of_source: bool) -> tuple[int, list[int]]:
         tiles = [tile for tile in chain["tiles"] if tile["of_source"] == of_source]
         words = np.frombuffer(b"".join(tile["words"] for tile in tiles), "<u4")
@@ -218,4 +334,5 @@ def _passages(rules: PassageRules, chain: dict) -> Iterator[tuple[int, ...]]:
     anchors = np.array([list(anchor.values()) for anchor in chain["anchors"]]) - origin
     within = [Match(*bounds) for bounds in anchors.tolist()]
     for *bounds, edits in align(within, text, source, rules.min_words, rules.min_identity):
-        yield chain["doc_id"], chain["source_id"], *(origin + bounds), edits
+        is_open = within[0].start - bounds[0] > margin // 2, bounds[1] - within[-1].end > margin // 2
+        yield chain["doc_id"], chain["source_id"], *(origin + bounds), edits, chain["chain"], *is_open
