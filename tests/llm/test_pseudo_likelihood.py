@@ -59,6 +59,22 @@ def test_held_out_text_beats_its_shuffle_and_odd_rows_are_scored(spark):
     assert score_documents(documents(spark, rows[:1] * 2), model).count() == 2
 
 
+@pytest.mark.parametrize("max_words", [0, 1])
+def test_repeated_words_beyond_the_list_keep_their_counts(spark, max_words):
+    counts = {"the": 20, "harbour": 6, "lighthouse": 2, "quay": 1}
+    training = documents(spark, {1: " ".join(word for word, n in counts.items() for _ in range(n))})
+    rows = [*enumerate(counts), (7, "Harbour unseen harbour the"), (7, "lighthouse"), (None, "harbour"), (8, None)]
+
+    def scores(**limit):
+        model = train_masked_model(training, epochs=0, **limit)
+        scored = score_documents(documents(spark, rows + rows[-2:]), model).orderBy("doc_id", "n_words").collect()
+        return [row[:2] for row in scored], [row.pseudo_log_likelihood for row in scored]
+
+    (ids, joined), (listed_ids, listed) = scores(max_words=max_words), scores()
+    assert ids == listed_ids and joined == pytest.approx(listed, rel=1e-5)
+    assert joined[ids.index((2, 1))] == pytest.approx(math.log(2 / (sum(counts.values()) + 1)), rel=1e-5)
+
+
 def test_an_empty_corpus_gives_an_untrained_model(spark):
     model = train_masked_model(documents(spark, {}))
     assert score_documents(documents(spark, {}), model).count() == 0

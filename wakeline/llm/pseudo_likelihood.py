@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood: the sum of log P(word | its neighbours on both sides).
 
 Words are counted over the whole corpus. Frequent ones get a token of the network each; rarer ones
-share a token and divide its probability by their counts; the rarest are spelled out byte by byte.
+share a token and divide its probability by their counts; only those seen at most once are spelled
+out byte by byte. Tasks hold a bounded list of the commonest words, and the other counts are joined.
 The network trains on every document: each task runs Adam on its own share, and Spark averages the
 results several times per epoch.
 """
@@ -16,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import BATCH_BYTES, offsets_of, ranges, text_batches
+from wakeline.llm.arrays import BATCH_BYTES, offsets_of, ranges, runs, text_batches
 from wakeline.llm.corpus import ids_and_texts, most_frequent, spread, written
 from wakeline.llm.window_network import WindowNetwork
 from wakeline.llm.words import WHITE_SPACE, Words, split_words
+from wakeline.operators.joins import lookup
 
 _END_OF_WORD = ord(" ")
+_SCORES = "doc_id long, n_words long, pseudo_log_likelihood double"
+_UNLISTED = "unlisted array<struct<key: long, times: long, log_share: double>>"
 
 
 @dataclass(frozen=True)
@@ -29,6 +33,9 @@ class MaskedModel:
     """A network and its vocabulary. The last entry of ``tokens`` and ``log_shares`` is for unlisted words.
 
     ``log_spelling`` has the log-probability of each byte within a word; that of a space ends the word.
+    ``rare_words``, unless the list holds all repeated words, has the ``key`` and ``counted_log_share`` of
+    the others. They divide the last token with the spelled words, whose part is the last of ``log_shares``.
+    That table lies in scratch space; see ``scratch.scratch_folder`` for how long it lasts.
     """
 
     network: WindowNetwork
@@ -37,6 +44,7 @@ class MaskedModel:
     tokens: np.ndarray
     log_shares: np.ndarray
     log_spelling: np.ndarray
+    rare_words: DataFrame | None = None
 
 
 def train_masked_model(
@@ -50,12 +58,13 @@ def train_masked_model(
 ) -> MaskedModel:
     """Fit a model to all of the column ``text``.
 
-    It lists at most ``max_words`` words that occur twice or more, which bounds its size. Repeated
-    rows count each time, and without any word the network stays untrained. The fit depends slightly
-    on how the input is partitioned.
+    Every word that occurs twice or more keeps its count. At most ``max_words`` of them are listed,
+    which bounds what a task holds, and the others stay in a table. Repeated rows count each time,
+    and without any word the network stays untrained. The fit depends slightly on how the input is
+    partitioned.
     """
     texts = documents.select(F.col("text").cast("string"))
-    model = _frequency_model(spread(texts), network, max_words, seed)
+    model, rare_words = _frequency_model(spread(texts), network, max_words, seed)
     share_of_text = F.pmod(F.xxhash64("text"), F.lit(averagings_per_epoch))
     n_steps = epochs * averagings_per_epoch
     for step in range(n_steps):
@@ -66,7 +75,7 @@ def train_masked_model(
         mean = by_place.agg(F.expr("sum(double(value) * n_words) / sum(n_words) AS value")).toArrow().sort_by("place")
         if len(mean):
             model = replace(model, parameters=mean["value"].to_numpy().astype(np.float32))
-    return model
+    return replace(model, rare_words=rare_words)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -77,12 +86,30 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     rows and null ids each get their row, equal texts score alike but for rounding, other columns are
     ignored, and an empty table gives no rows.
     """
-    schema = "doc_id long, n_words long, pseudo_log_likelihood double"
-    scored = spread(ids_and_texts(documents)).mapInArrow(partial(_score, model), schema)
+    texts = spread(ids_and_texts(documents))
+    if model.rare_words is None:
+        scored = texts.mapInArrow(partial(_score, model, False), _SCORES)
+    else:
+        scored = _scored_with_rare_words(texts, model)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_words")))
 
 
-def _frequency_model(texts: DataFrame, network: WindowNetwork, max_words: int, seed: int) -> MaskedModel:
+def _scored_with_rare_words(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Spell out all unlisted words, and then give those that have a count their counted share instead."""
+    spelled = texts.mapInArrow(partial(_score, replace(model, rare_words=None), True), f"{_SCORES}, {_UNLISTED}")
+    # Ids may be null or repeated, so rows get numbers, which writing them makes final.
+    spelled = written(spelled.withColumn("row", F.monotonically_increasing_id()))
+    unlisted = spelled.select("row", F.inline("unlisted"))
+    counted = lookup(unlisted, model.rare_words.hint("shuffle_hash"), ["key"], "inner")
+    gains = counted.groupBy("row").agg(F.expr("sum(times * (counted_log_share - log_share)) AS gain"))
+    scored = spelled.drop("unlisted").join(gains.hint("shuffle_hash"), "row", "left")
+    return scored.selectExpr("doc_id", "n_words", "pseudo_log_likelihood + coalesce(gain, 0) AS pseudo_log_likelihood")
+
+
+def _frequency_model(
+    texts: DataFrame, network: WindowNetwork, max_words: int, seed: int
+) -> tuple[MaskedModel, DataFrame | None]:
+    """The untrained model as tasks hold it, and apart from it the table of its rare words."""
     counted = texts.mapInArrow(_count_words_and_bytes, "is_word boolean, key long, n long")
     counted = written(counted.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
     seen_bytes = counted.where("NOT is_word").toArrow()
@@ -90,11 +117,16 @@ def _frequency_model(texts: DataFrame, network: WindowNetwork, max_words: int, s
     listed = most_frequent(counted.where("is_word"), "n", max_words, min_count=2)
     listed = listed.sort_by([("n", "descending"), ("key", "ascending")])
     counts = listed["n"].to_numpy()
+    rare = counted.where("is_word AND n >= 2")
+    if len(counts):
+        rare = rare.where(F.col("n") < int(counts[-1]))
+    n_rare = rare.agg(F.sum("n")).first()[0] or 0
 
     tokens = np.append(_tokens_by_frequency(counts, network.n_tokens - 1), network.n_tokens - 1)
     counts = np.append(counts, byte_counts[_END_OF_WORD] - counts.sum())
     token_counts = np.bincount(tokens, counts, network.n_tokens)
-    return MaskedModel(
+    counts[-1] -= n_rare
+    model = MaskedModel(
         network,
         parameters=network.initial_parameters(token_counts, seed),
         words=pd.Index(listed["key"].to_numpy().view(np.uint64)),
@@ -102,6 +134,8 @@ def _frequency_model(texts: DataFrame, network: WindowNetwork, max_words: int, s
         log_shares=np.log(counts / token_counts[tokens]),
         log_spelling=np.log(byte_counts / byte_counts.sum()),
     )
+    log_share = F.log(F.col("n") / float(token_counts[-1])).alias("counted_log_share")
+    return model, rare.select("key", log_share) if n_rare else None
 
 
 def _tokens_by_frequency(counts: np.ndarray, n_tokens: int) -> np.ndarray:
@@ -141,15 +175,28 @@ def _train_locally(
         yield pa.record_batch({"n_words": [n_words], "parameters": [parameters]})
 
 
-def _score(model: MaskedModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(model: MaskedModel, with_unlisted: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words = split_words(batch["text"])
-        entries = model.words.get_indexer(words.hashes)
-        scores = model.network.log_probabilities(model.parameters, model.tokens[entries], words.counts)
-        scores = scores + model.log_shares[entries]
-        scores[entries < 0] += _spelled(words, entries < 0, model.log_spelling)
-        totals = np.bincount(np.repeat(np.arange(len(batch)), words.counts), scores, len(batch)).astype(np.float64)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "pseudo_log_likelihood": totals})
+        rows, entries = np.repeat(np.arange(len(batch)), words.counts), model.words.get_indexer(words.hashes)
+        log_shares, unlisted = model.log_shares[entries], entries < 0
+        log_shares[unlisted] += _spelled(words, unlisted, model.log_spelling)
+        scores = model.network.log_probabilities(model.parameters, model.tokens[entries], words.counts) + log_shares
+        totals = np.bincount(rows, scores, len(batch)).astype(np.float64)
+        columns = {"doc_id": batch["doc_id"], "n_words": words.counts, "pseudo_log_likelihood": totals}
+        if with_unlisted:
+            columns["unlisted"] = _by_row(len(batch), rows[unlisted], words.hashes[unlisted], log_shares[unlisted])
+        yield pa.record_batch(columns)
+
+
+def _by_row(n_rows: int, rows: np.ndarray, hashes: np.ndarray, log_shares: np.ndarray) -> pa.ListArray:
+    """For each row its distinct words: the hash, how often it occurs there, and the share it was scored by."""
+    order = np.lexsort((hashes, rows))
+    starts, times = runs(rows[order], hashes[order])
+    first = order[starts]
+    fields = [hashes[first].view(np.int64), times, log_shares[first]]
+    distinct = pa.StructArray.from_arrays(fields, ["key", "times", "log_share"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows[first], minlength=n_rows)), distinct)
 
 
 def _spelled(words: Words, chosen: np.ndarray, log_spelling: np.ndarray) -> np.ndarray:
