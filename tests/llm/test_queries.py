@@ -55,6 +55,15 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert extracted == [(page_id, article(page)) for page_id, page in pages]
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
+    texts = [prose(1, 100), f"{prose(1, 99)} new", "été", "ÉTÉ", " ", " ", prose(2, 100), None]
+    write_tables(spark, tmp_path, documents=[(n, text, "en", f"site{n}", None) for n, text in enumerate(texts)])
+    placed = by_id(queries.packed_sequences(spark, str(tmp_path)))
+    assert set(placed) == set(range(len(texts)))
+    assert all(placed[n].sequence_id != placed[n + 1].sequence_id for n in (0, 2, 4))
+    assert len({row.sequence_id for row in placed.values() if row.n_tokens}) == 2
+
+
 def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     texts = {n: prose(n, 200) for n in range(30)} | {
         40: None,

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import ranges
-from wakeline.llm.corpus import identified, spread, written
+from wakeline.llm.corpus import identified, join_by_id, spread, written
+from wakeline.llm.jaccard_join import similarity_components
 from wakeline.llm.tokens import Tokenizer
 
 _PLACEMENT = "doc_id long, piece long, first_token long, n_tokens long, sequence_id long, position long"
@@ -28,14 +29,31 @@ _PLACEMENT = "doc_id long, piece long, first_token long, n_tokens long, sequence
 def pack_documents(documents: DataFrame, tokenizer: Tokenizer, capacity: int = 2048) -> DataFrame:
     """Count the tokens of whole texts and :func:`pack` them, with copies of a text as its cluster.
 
-    Texts that differ only in case are copies. To keep near copies apart too, call :func:`pack` with the
-    ``component_id`` of the Jaccard join as the cluster.
+    Texts that differ only in case are copies. This suits a corpus whose near copies were dropped;
+    :func:`pack_near_copies_apart` is for any other.
     """
     texts = spread(identified(documents.select("doc_id", "text", "source")))
     n_tokens, cluster = tokenizer.token_count(F.col("text")), F.xxhash64(F.lower("text"))
     return pack(texts.select("doc_id", n_tokens.alias("n_tokens"), "source", cluster.alias("cluster_id")), capacity)
 
 
+def pack_near_copies_apart(
+    documents: DataFrame, tokenizer: Tokenizer, capacity: int = 2048, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Like :func:`pack_documents`, with the components of ``jaccard_join.similarity_components`` as clusters.
+
+    Texts are compared in lower case, so all that :func:`pack_documents` keeps apart stays apart.
+    """
+    texts = identified(documents.select("doc_id", "text", "source"))
+    lowered = texts.withColumn("text", F.lower("text"))
+    components = similarity_components(lowered, shingle_words, threshold, count_links=False)
+    n_tokens, copy = tokenizer.token_count(F.col("text")), F.xxhash64(F.lower("text"))
+    sized = spread(texts).select("doc_id", n_tokens.alias("n_tokens"), "source", copy.alias("copy"))
+    # Wordless texts link to nothing, but have tokens and may be copies of each other.
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("copy"))
+    return pack(join_by_id(sized, components, "left").withColumn("cluster_id", cluster), capacity)
+
+
 def pack(sized: DataFrame, capacity: int = 2048, shard_documents: int = 4096) -> DataFrame:
     """Place documents, given as ``doc_id``, ``n_tokens``, ``source`` and ``cluster_id``, in sequences.
 

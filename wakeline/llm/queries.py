@@ -7,7 +7,7 @@ from wakeline.llm.corpus import read_table
 from wakeline.llm.decontamination import find_contamination
 from wakeline.llm.jaccard_join import similarity_components
 from wakeline.llm.main_text import extract_main_text
-from wakeline.llm.packing import pack_documents
+from wakeline.llm.packing import pack_near_copies_apart
 from wakeline.llm.pseudo_likelihood import score_documents, train_masked_model
 from wakeline.llm.quality import judge_quality
 from wakeline.llm.repeated_passages import passage_report
@@ -84,5 +84,5 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, sf_dir, "documents"), Tokenizer.from_file())
+    """The place of every piece of every document in sequences of 2,048 tokens, with near copies kept apart."""
+    return pack_near_copies_apart(read_table(spark, sf_dir, "documents"), Tokenizer.from_file())
