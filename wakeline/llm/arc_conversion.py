@@ -27,7 +27,8 @@ def convert_arc_to_warc(
     ``resource``. Of HTTP answers with equal payloads of ``min_revisit_bytes`` or more, the first by
     ``precedence`` stays a response; the others become ``revisit`` records, which keep their HTTP headers
     and refer to it. ``precedence`` may use ``warc_date`` and the columns of ``arc_records``; ties go to
-    the earlier file name and offset.
+    the earlier file name and offset. ``files`` is read twice and must give the same paths and bytes each
+    time, as stored files do.
 
     Damaged records aren't written. They are returned as ``archive``, ``offset`` and ``fault``, which is
     ``bad_date`` or one of those of ``arc_records``. Null and empty files give no records, a null path
