@@ -1,16 +1,23 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
-from hypothesis import given
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.texts import by_id, documents, prose
 from wakeline.llm.packing import assemble_sequences, best_fit, pack, pack_documents
-from wakeline.llm.tokens import Tokenizer
+from wakeline.llm.tokens import Tokenizer, _encode, _TokenCounter
 
 BITS = st.sampled_from([0, 1, 2, 4, 8])
+CHARACTERS = "aZ7.'é字😀—¿ \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u3000"
+# The broken UTF-8 is made up for the test.
+SNIPPETS = [*map(str.encode, CHARACTERS), b"  ", b"\n\n", b"'ll", b"'s", b" the", b"<|endoftext|>", b"\xff", b"\xe2"]
+TEXTS = st.none() | st.lists(st.sampled_from(SNIPPETS), max_size=20).map(b"".join)
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), max_size=40))
@@ -68,3 +75,32 @@ def test_sequences_decode_to_the_documents(spark):
         decoded[piece.doc_id] += b"".join(map(spelled.get, ids))
     assert decoded == {doc_id: f"{text}[end]".encode() for doc_id, text in texts.items()}
     assert pack_documents(documents(spark, {}), tokenizer).count() == 0
+
+
+@pytest.fixture(scope="module")
+def vocabulary():
+    tokenizer = Tokenizer.from_file()
+    return tokenizer._encoding(), tokenizer.ranks
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(TEXTS, min_size=1, max_size=6), max_size=3))
+def test_counting_by_words_equals_encoding_whole_texts(vocabulary, batches):
+    counter = _TokenCounter(*vocabulary)
+    for texts in (pa.array(batch, pa.binary()) for batch in batches):
+        assert counter.count(texts).tolist() == [len(_encode(vocabulary[0], text)) for text in texts]
+
+
+def test_long_texts_and_forgotten_words_are_counted_exactly(vocabulary, monkeypatch):
+    monkeypatch.setattr("wakeline.llm.tokens._REMEMBERED_WORDS", 5)
+    counter, texts = _TokenCounter(*vocabulary), pa.array([prose(0, 9000), "\n" * 20_001 + "é" * 20_001])
+    expected = [len(_encode(vocabulary[0], text)) for text in texts.cast(pa.binary())]
+    assert [counter.count(texts).tolist() for _ in range(2)] == [expected] * 2
+
+
+def test_a_repeated_word_is_encoded_once(vocabulary):
+    encoding = Mock(wraps=vocabulary[0], n_vocab=vocabulary[0].n_vocab)
+    counter = _TokenCounter(encoding, vocabulary[1])
+    for _ in range(3):
+        counter.count(pa.array([" calm sea." * 100, " sea calm."]))
+    assert "".join(call.args[0] for call in encoding.method_calls) == " calm sea."

@@ -44,6 +44,23 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(is_start))
 
 
+def hash_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of signed 64-bit keys, found quickly if they differ in their high bits, as hashes do."""
+    # Sorting values is far faster than sorting places, so each place rides in the low bits of its key.
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = keys & ~low_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low_bits
+    nearly_sorted = keys[order]
+    return order[np.argsort(nearly_sorted, kind="stable")] if (nearly_sorted[1:] < nearly_sorted[:-1]).any() else order
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up in the smallest type that holds them. Up to 16 bits, a stable sort takes linear time."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches begins, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import ranges, runs, scrambled
+from wakeline.llm.arrays import hash_order, narrowed, ranges, runs, scrambled
 from wakeline.llm.components import connected_components
 from wakeline.llm.corpus import identified, join_by_id, measured, written
 from wakeline.llm.shared_keys import Occurrences, SharedOccurrences, join_on_keys
@@ -78,6 +78,7 @@ def similarity_components(
     threshold: float = 0.8,
     block_classes: int = 1024,
     count_links: bool = True,
+    fold_case: bool = False,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
@@ -90,14 +91,17 @@ def similarity_components(
     A null or wordless text has no shingles and no links. Texts of any length are taken whole. Null
     and repeated ids are treated as in ``corpus.identified``, other columns are ignored, and an empty
     table gives no rows. ``block_classes`` bounds a task's memory and doesn't change the result.
+    With ``fold_case``, the letters of all alphabets count as lower case.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
     least = Fraction(threshold).limit_denominator(1_000_000)
     corpus = measured(documents)
     sets, n_shingles = partial(_shingle_sets, shingle_words), corpus.text_bytes // _BYTES_PER_WORD
+    texts = corpus.documents.withColumn("text", F.lower("text")) if fold_case else corpus.documents
     profile = partial(_profiles, least)
-    profiles = written(join_on_keys(corpus.documents, sets, n_shingles, profile, _PROFILE_DDL, with_first=False))
+    joined = join_on_keys(texts, sets, n_shingles, profile, _PROFILE_DDL, with_first=False, store_answers=True)
+    profiles = written(joined)
     linkable = profiles.where(F.isnotnull("class_key"))
     classes = _in_blocks(_classes(linkable), linkable, block_classes)
     links = []
@@ -158,7 +162,8 @@ def _shingle_sets(width: int, batch: pa.RecordBatch) -> Occurrences:
 
 def _profiles(least: Fraction, shared: SharedOccurrences) -> pa.Table:
     """A row per document. Only those that share enough shingles for a link have more than a size."""
-    order = np.lexsort((shared.key, shared.total, shared.doc))
+    by_key, holder = hash_order(shared.key), pa.array(shared.doc).dictionary_encode().indices.to_numpy()
+    order = by_key[np.lexsort((narrowed(shared.total)[by_key], narrowed(holder)[by_key]))]
     profiles = []
     for start, length in zip(*runs(shared.doc[order])):
         own = order[start : start + length]

@@ -45,11 +45,10 @@ def pack_near_copies_apart(
     Texts are compared in lower case, so all that :func:`pack_documents` keeps apart stays apart.
     """
     texts = identified(documents.select("doc_id", "text", "source"))
-    lowered = texts.withColumn("text", F.lower("text"))
-    components = similarity_components(lowered, shingle_words, threshold, count_links=False)
-    n_tokens, copy = tokenizer.token_count(F.col("text")), F.xxhash64(F.lower("text"))
+    components = similarity_components(texts, shingle_words, threshold, count_links=False, fold_case=True)
+    # Wordless texts link to nothing, but have tokens and may be copies of each other. They have no case.
+    n_tokens, copy = tokenizer.token_count(F.col("text")), F.xxhash64("text")
     sized = spread(texts).select("doc_id", n_tokens.alias("n_tokens"), "source", copy.alias("copy"))
-    # Wordless texts link to nothing, but have tokens and may be copies of each other.
     cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("copy"))
     return pack(join_by_id(sized, components, "left").withColumn("cluster_id", cluster), capacity)
 

@@ -6,15 +6,23 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.llm.arrays import binary_slices, byte_view, offsets_of, text_batches
+
 # How byte-level BPE vocabularies of the GPT-2 kind split a text before they merge bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The encoder's time and stack grow faster than the length of an unbroken run of one kind of character.
 _MAX_RUN_CHARS = 20_000
+# Kinds of byte, as tables for ``bytes.translate``. No white space begins with a byte that begins a word.
+_BEGINS_WORD = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
+_COUNTED_BYTES = 8 << 20
+_REMEMBERED_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -43,13 +51,13 @@ class Tokenizer:
         return encoded(text)
 
     def token_count(self, text: Column) -> Column:
-        """The number of a text's tokens."""
+        """The number of a text's tokens, which is the length of its :meth:`token_ids`."""
 
         @F.arrow_udf("long")
         def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = self._encoding()
-            for texts in batches:
-                yield pa.array([len(_encode(encoding, text)) for text in texts.cast(pa.binary())], pa.int64())
+            counter = _TokenCounter(self._encoding(), self.ranks)
+            for batch in text_batches((pa.record_batch({"text": texts}) for texts in batches), _COUNTED_BYTES):
+                yield pa.array(counter.count(batch["text"]))
 
         return counted(text)
 
@@ -57,18 +65,80 @@ class Tokenizer:
         return tiktoken.Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
 
+class _TokenCounter:
+    """Adds up the tokens of texts word by word, and encodes only the words that it doesn't remember."""
+
+    def __init__(self, encoding: tiktoken.Encoding, ranks: dict[bytes, int]):
+        self.encoding = encoding
+        self.token_bytes = np.zeros(encoding.n_vocab, np.int32)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self.words, self.counts = pa.array([], pa.binary()), np.zeros(0, np.int32)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        parts = [[part.encode() for part in _parts(text)] for text in texts.cast(pa.binary())]
+        data, offsets = byte_view(pa.array([part for own in parts for part in own], pa.binary()))
+        cuts = _safe_cuts(data, offsets)
+        first_words = np.searchsorted(cuts, offsets[offsets_of(list(map(len, parts)))])
+        totals = np.diff(offsets_of(self._word_counts(binary_slices(data, cuts)))[first_words])
+        return totals + (totals > 0)
+
+    def _word_counts(self, words: pa.Array) -> np.ndarray:
+        n_known = len(self.words)
+        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
+        counts = np.append(self.counts, self._encoded_counts(coded.dictionary[n_known:]))
+        self.words, self.counts = coded.dictionary[:_REMEMBERED_WORDS], counts[:_REMEMBERED_WORDS]
+        return counts[coded.indices.to_numpy()[n_known:]]
+
+    def _encoded_counts(self, words: pa.Array) -> np.ndarray:
+        """Words that open with their space can't merge with each other, so they are encoded as one text."""
+        data, offsets = byte_view(words)
+        word_follows = np.frombuffer(_BEGINS_WORD, bool)[data.take(offsets[:-1] + 1, mode="clip")]
+        spaced = (data[offsets[:-1]] == ord(" ")) & (np.diff(offsets) > 1) & word_follows
+        data, offsets = byte_view(words.filter(spaced))
+        ids = self.encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        counts = np.zeros(len(words), np.int32)
+        counts[spaced] = np.diff(np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
+        others = words.filter(~spaced).cast(pa.string()).to_pylist()
+        counts[~spaced] = [len(self.encoding.encode_ordinary(word)) for word in others]
+        return counts
+
+
 def _encode(encoding: tiktoken.Encoding, value: pa.Scalar) -> list[int]:
-    text = (value.as_py() or b"").decode(errors="replace")
-    ids, start = [], 0
-    while start < len(text):
-        end = _end_of_part(text, start)
-        ids += encoding.encode_ordinary(text[start:end])
-        start = end
+    ids = []
+    for part in _parts(value):
+        ids += encoding.encode_ordinary(part)
     if ids:
         ids.append(encoding.n_vocab)
     return ids
 
 
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The offsets that part texts laid end to end, and those within them at which a cut changes no token.
+
+    These lie before a space that a word follows, around such a line end, and after an ASCII letter or
+    digit that any other ASCII character follows.
+    """
+    raw = data.tobytes()
+    begins_word, alphanumeric = (np.frombuffer(raw.translate(kind), bool) for kind in (_BEGINS_WORD, _ALPHANUMERIC))
+    word_follows = np.roll(begins_word, -1)
+    word_follows[offsets[1:] - 1] = False
+    ends_line = word_follows & (data == ord("\n"))
+    is_cut = np.append(ends_line | word_follows & (data == ord(" ")), True)
+    is_cut[1:] |= ends_line
+    is_cut[1:-1] |= (alphanumeric[:-1] > alphanumeric[1:]) & (data[1:] < 0x80)
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _parts(value: pa.Scalar) -> Iterator[str]:
+    text, start = (value.as_py() or b"").decode(errors="replace"), 0
+    while start < len(text):
+        end = _end_of_part(text, start)
+        yield text[start:end]
+        start = end
+
+
 def _end_of_part(text: str, start: int) -> int:
     """After the last word that fits, where the vocabulary splits anyway; only a longer run is cut inside."""
     if len(text) - start <= _MAX_RUN_CHARS:
