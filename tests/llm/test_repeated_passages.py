@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -11,6 +12,7 @@ from wakeline.llm.chaining import (
     _OVERLAP,
     Match,
     _edit_distance,
+    _waves,
     align,
     chain_scores,
     without_redundant,
@@ -163,3 +165,32 @@ def test_gaps_get_their_edit_distance(text, source):
 def test_one_anchor_is_extended_over_edits_on_both_sides():
     text = [*PASSAGE[:10], "new", *PASSAGE[11:70], *PASSAGE[71:]]
     assert list(align([Match(40, 47, 40, 47)], text, PASSAGE, 50, 0.8)) == [Match(0, 89, 0, 90, edits=2)]
+
+
+def test_a_stock_phrase_between_unrelated_words_is_given_up_without_trying_edits():
+    tried = []
+
+    def watched(*arguments):
+        for edits, wave in enumerate(_waves(*arguments)):
+            tried.append(edits)
+            yield wave
+
+    text, source = list(range(200)), [word if 90 <= word < 97 else -1 - word for word in range(200)]
+    with patch("wakeline.llm.chaining._waves", watched):
+        assert list(align([Match(90, 97, 90, 97)], text, source, 50, 0.8)) == []
+    assert tried == [0, 0]
+
+
+@pytest.mark.parametrize("min_identity", [0.3, 0.5, 0.7, 0.75, 0.8, 0.9, 1])
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2), st.integers(0, 12)), max_size=10), st.integers(2, 200))
+def test_giving_up_early_changes_no_alignment(min_identity, steps, n_words):
+    chooser, text, source = random.Random(n_words), [], []
+    for inserted, dropped, kept in steps:
+        equal = chooser.choices(range(n_words), k=kept)
+        text += chooser.choices(range(n_words), k=inserted) + equal
+        source += chooser.choices(range(n_words), k=dropped) + equal
+    anchor = Match(len(text), len(text) + 1, len(source), len(source) + 1)
+    arguments = [anchor], [*text[::-1], -1, *text], [*source[::-1], -1, *source], 1, min_identity
+    with patch("wakeline.llm.chaining._edits_may_pay", return_value=True):
+        expected = list(align(*arguments))
+    assert list(align(*arguments)) == expected

@@ -12,6 +12,8 @@ _OVERLAP = 3
 _MAX_GAP_EDITS = 12
 # An extension gives up after so many edits that didn't pay.
 _PATIENCE = 4
+# Before it tries edits, an extension looks for a run of equal words, of at most this length.
+_TELLING_RUN = 4
 
 
 class Match(NamedTuple):
@@ -102,7 +104,9 @@ def chains(anchors: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(chain: Sequence[Match], text: list, source: list, min_words: int, min_identity: float) -> Iterator[Match]:
+def align(
+    chain: Sequence[Match], text: Sequence, source: Sequence, min_words: int, min_identity: float
+) -> Iterator[Match]:
     """The passages along a chain that are long and similar enough.
 
     Gaps between anchors are aligned by edit distance. A passage that isn't similar enough is cut at
@@ -135,17 +139,17 @@ def _without_overlaps(chain: Sequence[Match]) -> Iterator[Match]:
             yield Match(anchor.start + overlap, end, anchor.source_start + overlap, source_end)
 
 
-def _waves(text: list, source: list, at: int, source_at: int, step: int) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits: the most words of the text covered on each diagonal, walking by ``step``.
+def _waves(text: Sequence, source: Sequence) -> Iterator[dict[int, int]]:
+    """For 0, 1, 2... edits: the most words of the text covered on each diagonal.
 
     On diagonal ``d``, ``d`` more words of the source are covered than of the text.
     """
-    room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
+    room, source_room = len(text), len(source)
     wave = {0: 0}
     while True:
         for diagonal, reach in wave.items():
             limit = min(room, source_room - diagonal)
-            while reach < limit and text[at + step * reach] == source[source_at + step * (reach + diagonal)]:
+            while reach < limit and text[reach] == source[reach + diagonal]:
                 reach += 1
             wave[diagonal] = min(reach, limit)
         yield wave
@@ -155,16 +159,16 @@ def _waves(text: list, source: list, at: int, source_at: int, step: int) -> Iter
         }
 
 
-def _edit_distance(text: list, source: list) -> int:
+def _edit_distance(text: Sequence, source: Sequence) -> int:
     """Exact up to ``_MAX_GAP_EDITS``, and one more for anything beyond."""
-    for edits, wave in enumerate(_waves(text, source, 0, 0, 1)):
+    for edits, wave in enumerate(_waves(text, source)):
         if edits > _MAX_GAP_EDITS or wave.get(len(source) - len(text)) == len(text):
             return edits
 
 
-def _extended(core: Match, text: list, source: list, min_identity: float) -> Match:
-    before = _extension(_waves(text, source, core.start - 1, core.source_start - 1, -1), min_identity)
-    after = _extension(_waves(text, source, core.end, core.source_end, 1), min_identity)
+def _extended(core: Match, text: Sequence, source: Sequence, min_identity: float) -> Match:
+    before = _extension(text[: core.start][::-1], source[: core.source_start][::-1], min_identity)
+    after = _extension(text[core.end :], source[core.source_end :], min_identity)
     return Match(
         core.start - before.end,
         core.end + after.end,
@@ -174,10 +178,26 @@ def _extended(core: Match, text: list, source: list, min_identity: float) -> Mat
     )
 
 
-def _extension(waves: Iterator[dict[int, int]], min_identity: float) -> Match:
+def _edits_may_pay(text: Sequence, source: Sequence, min_identity: float) -> bool:
+    """False only if no extension gains from edits, given texts that differ in their first word.
+
+    An edit pays by gaining ``1 / (1 - min_identity)`` words. So one of the first ``_PATIENCE`` edits
+    must be followed by a run of equal words that is at most one shorter than that.
+    """
+    run = int(1 / max(1 - min_identity, 1 / (_TELLING_RUN + 1))) - 1
+    ahead = [list(words[: _PATIENCE * (run + 1)]) for words in (text, source)]
+    in_text, in_source = [zip(*[words[shift:] for shift in range(run)]) for words in ahead]
+    return run == 0 or not set(in_text).isdisjoint(in_source)
+
+
+def _extension(text: Sequence, source: Sequence, min_identity: float) -> Match:
     """The stretch from 0 in which the words covered best outweigh the edits spent."""
-    best, best_score = Match(0, 0, 0, 0), -1.0
-    for edits, wave in enumerate(waves):
+    waves = _waves(text, source)
+    equal = next(waves)[0]
+    best, best_score = Match(0, equal, 0, equal), equal * (1 - min_identity)
+    if not _edits_may_pay(text[equal:], source[equal:], min_identity):
+        return best
+    for edits, wave in enumerate(waves, start=1):
         if edits > best.edits + _PATIENCE:
             return best
         for diagonal, reach in wave.items():

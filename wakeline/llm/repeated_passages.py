@@ -9,16 +9,18 @@
 4. The words around each chain are fetched from both documents in fixed tiles, and aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import binary_slices, offsets_of, ranges, runs, text_batches
+from wakeline.llm.arrays import binary_slices, byte_view, offsets_of, ranges, runs, text_batches
 from wakeline.llm.chaining import Match, align, chains, without_redundant
 from wakeline.llm.corpus import identified, ids_and_texts, join_by_id, measured, written
 from wakeline.llm.shared_keys import Occurrences, SharedOccurrences, join_on_keys
@@ -49,6 +51,24 @@ _PASSAGE_COLUMNS = ("doc_id", "source_id", "first_word", "end_word", "source_fir
 _ALIGNED_COLUMNS = (*_PASSAGE_COLUMNS, "chain", "open_start", "open_end")
 
 
+class _Excerpt(NamedTuple):
+    """The word hashes fetched from a document, and the number of its words ``skipped`` before them."""
+
+    skipped: int
+    words: Sequence[int]
+
+
+class _FetchedChain(NamedTuple):
+    """A chain whose anchors count words from the start of each excerpt."""
+
+    doc_id: int
+    source_id: int
+    chain: int
+    anchors: list[Match]
+    text: _Excerpt
+    source: _Excerpt
+
+
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has ``min_words`` or more, of which the share ``min_identity`` needs no edit.
@@ -316,23 +336,35 @@ def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _align_chains(rules: PassageRules, margin: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        passages = [passage for row in batch.to_struct_array() for passage in _passages(rules, margin, row.as_py())]
+        passages = [passage for chain in _fetched_chains(batch) for passage in _passages(rules, margin, chain)]
         columns = np.array(passages, np.int64).reshape(-1, len(_ALIGNED_COLUMNS)).T
         yield pa.record_batch(list(columns), _ALIGNED_COLUMNS)
 
 
-def _passages(rules: PassageRules, margin: int, chain: dict) -> Iterator[tuple[int, ...]]:
-    """The passages along a chain. An end is open if it lies in the outer half of the margin."""
+def _fetched_chains(batch: pa.RecordBatch) -> Iterator[_FetchedChain]:
+    """The rows of a batch. Their words stay in its buffer, as most alignments look at only a few."""
+    tiles, anchors = batch["tiles"].flatten(), batch["anchors"].flatten()
+    data, byte_offsets = byte_view(tiles.field("words"))
+    words = memoryview(data.view(np.uint32))
+    # The tiles of a row are sorted, so its document's make one run and its source's the next.
+    firsts, _ = runs(tiles.field("of_source").to_numpy(zero_copy_only=False))
+    skipped = tiles.field("tile").to_numpy()[firsts] * _TILE_WORDS
+    cuts = np.append(byte_offsets[firsts], len(data)) // words.itemsize
+    excerpts = map(_Excerpt, skipped.tolist(), (words[start:end] for start, end in pairwise(cuts.tolist())))
+
+    n_anchors = batch["anchors"].value_lengths().to_numpy()
+    origins = skipped.repeat(2).reshape(-1, 4).repeat(n_anchors, axis=0)
+    bounds = np.stack([field.to_numpy() for field in anchors.flatten()], axis=1) - origins
+    ids = (batch[name].to_numpy().tolist() for name in _FetchedChain._fields[:3])
+    for *own, (start, end) in zip(*ids, pairwise(offsets_of(n_anchors).tolist())):
+        within = [Match(*anchor) for anchor in bounds[start:end].tolist()]
+        yield _FetchedChain(*own, within, next(excerpts), next(excerpts))
 
-    def excerpt(of_source: bool) -> tuple[int, list[int]]:
-        tiles = [tile for tile in chain["tiles"] if tile["of_source"] == of_source]
-        words = np.frombuffer(b"".join(tile["words"] for tile in tiles), "<u4")
-        return tiles[0]["tile"] * _TILE_WORDS, words.tolist()
-
-    (skipped, text), (source_skipped, source) = excerpt(False), excerpt(True)
-    origin = np.array([skipped, skipped, source_skipped, source_skipped])
-    anchors = np.array([list(anchor.values()) for anchor in chain["anchors"]]) - origin
-    within = [Match(*bounds) for bounds in anchors.tolist()]
-    for *bounds, edits in align(within, text, source, rules.min_words, rules.min_identity):
-        is_open = within[0].start - bounds[0] > margin // 2, bounds[1] - within[-1].end > margin // 2
-        yield chain["doc_id"], chain["source_id"], *(origin + bounds), edits, chain["chain"], *is_open
+
+def _passages(rules: PassageRules, margin: int, fetched: _FetchedChain) -> Iterator[tuple[int, ...]]:
+    """The passages along a chain. An end is open if it lies in the outer half of the margin."""
+    doc_id, source_id, chain, anchors, text, source = fetched
+    for *bounds, edits in align(anchors, text.words, source.words, rules.min_words, rules.min_identity):
+        origin = np.repeat([text.skipped, source.skipped], 2)
+        is_open = anchors[0].start - bounds[0] > margin // 2, bounds[1] - anchors[-1].end > margin // 2
+        yield doc_id, source_id, *(origin + bounds), edits, chain, *is_open
