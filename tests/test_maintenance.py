@@ -2,16 +2,21 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, rows_of
+from tests.records import dataset_rows
+from tests.scans import watched
 from wakeline.functions.kpis import Thresholds
+from wakeline.operators.hot_groups import MIN_SLICE_ROWS_SETTING
 from wakeline.operators.reshape import nans_as_nulls
 from wakeline.plans import maintenance
-from wakeline.plans.exported import restored_warehouse
+from wakeline.plans.exported import restored_warehouse, scratch_warehouse
 from wakeline.plans.star import FACTS, MONTHS, SHIPS
 from wakeline.plans.warehouse import declared_schema, highest
 from wakeline.quality.deliveries import confirmed_copies, files_sent_again
+from wakeline.session import settings_applied
 from wakeline.sources.datasets import read_dataset
 
 
@@ -19,6 +24,13 @@ def contents(rows):
     return Counter(rows_of(nans_as_nulls(rows), *maintenance.RECORD_CONTENT))
 
 
+def warehouse_of(spark, facts):
+    warehouse = scratch_warehouse(spark)
+    warehouse.create()
+    warehouse.append({FACTS: dataset_rows(spark, "stored_facts", facts)})
+    return warehouse
+
+
 def test_reconciling_holds_each_content_as_often_as_the_larger_side(spark, awkward_dir):
     warehouse = restored_warehouse(spark, awkward_dir)
     records = read_dataset(spark, awkward_dir, "voyages")
@@ -34,6 +46,28 @@ def test_reconciling_holds_each_content_as_often_as_the_larger_side(spark, awkwa
     assert new_ids == [(last_id + nth + 1,) for nth in range(appended)]
 
 
+def test_reconciling_reads_the_source_once_to_plan_and_once_to_compare(spark):
+    warehouse = warehouse_of(spark, [{"id": nth, "distance": float(nth)} for nth in range(30)])
+    different = [{"src_seq": nth, "distance": float(nth)} for nth in range(100)]
+    records, scans = watched(dataset_rows(spark, "voyages", different))
+    with settings_applied(spark, {MIN_SLICE_ROWS_SETTING: "7"}):
+        assert maintenance.append_unloaded(warehouse, records).count() == 70
+    assert scans() == 2
+
+
+@pytest.mark.parametrize("stored_copies", [0, 151])
+def test_reconciling_copes_with_a_hot_content_of_nulls_and_repeated_places(spark, stored_copies):
+    warehouse = warehouse_of(spark, [{"id": nth + 1} for nth in range(stored_copies)])
+    blank = [{"src_seq": 2 * (nth // 2) ** 5} for nth in range(160)]
+    filled = [{"src_seq": 2 * nth**6 + 1, "distance": float(nth)} for nth in range(40)]
+    with settings_applied(spark, {MIN_SLICE_ROWS_SETTING: "7"}):
+        appended = maintenance.append_unloaded(warehouse, dataset_rows(spark, "voyages", filled + blank))
+    new = sorted((record["src_seq"], record.get("distance")) for record in blank[stored_copies:] + filled)
+    assert rows_of(appended, "src_seq", "distance") == new
+    facts = rows_of(warehouse.read(FACTS), "id", "distance")[stored_copies:]
+    assert facts == [(nth, distance) for nth, (_, distance) in enumerate(new, start=stored_copies + 1)]
+
+
 def test_purging_removes_only_what_it_lists(spark, awkward_dir):
     warehouse = restored_warehouse(spark, awkward_dir, FACTS)
     before = warehouse.read(FACTS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from wakeline.operators.dedup import commonest, first_labels, keep_last
-from wakeline.operators.hot_groups import MIN_SLICE_ROWS_SETTING, find_hot_groups
+from wakeline.operators.hot_groups import MIN_SLICE_ROWS_SETTING, draw_sample, find_hot_groups
 from wakeline.operators.joins import join_matching_nulls, lookup
 from wakeline.operators.ordered import OrderedGroups, number_by_counter, number_rows
 from wakeline.operators.quantiles import quantiles, with_median_and_mad
@@ -101,6 +101,14 @@ def test_medians_of_small_groups_leave_out_nulls(spark):
     assert rows_of(found, "key", "group_rows", "group_median", "group_mad") == expected
 
 
+def test_a_stored_sample_is_thinned_out_for_an_input_with_larger_slices(spark):
+    rows = spark.range(90_000)
+    with settings_applied(spark, {MIN_SLICE_ROWS_SETTING: "80"}):
+        hot = find_hot_groups(rows, [], ["id"], sample=draw_sample(rows))
+        assert len(hot.cuts) == pytest.approx(len(find_hot_groups(rows, [], ["id"]).cuts), rel=0.1)
+    assert hot.row_count == pytest.approx(90_000, rel=0.1)
+
+
 def test_evenly_spread_keys_are_left_whole(spark):
     assert not find_hot_groups(spark.range(50_000).selectExpr("id % 5000 AS key"), ["key"])
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.operators.hot_groups import HotGroups, find_hot_groups, group_hash_sql
+from wakeline.operators.hot_groups import HotGroups, Sample, find_hot_groups, group_hash_sql
 from wakeline.operators.joins import join_matching_nulls, lookup
 from wakeline.sources.scratch import materialize
 
@@ -36,10 +36,15 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        sample: Sample | None = None,
     ) -> OrderedGroups:
-        """Plan the slices. ``rows`` is scanned more than once, so materialize costly input first."""
-        hot = find_hot_groups(rows, keys, order, row_count)
+        """Plan the slices, from ``sample`` if given. ``rows`` is scanned repeatedly, so materialize costly input."""
+        hot = find_hot_groups(rows, keys, order, row_count, sample)
         return cls(_with_slice(rows, keys, order, hot.cuts), keys, order, hot)
 
     @property

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds
+from wakeline.operators.hot_groups import Sample
 from wakeline.plans import star
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, ROUTES, SHIPS, SOURCE_ORDER
 from wakeline.plans.warehouse import Warehouse
@@ -19,10 +20,12 @@ def append_records(
     order: Sequence[str] = SOURCE_ORDER,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     tag: str = "",
+    sample: Sample | None = None,
 ) -> None:
     """Append every record as a fact. Stored dimension rows never change, and no text is cut.
 
     All tables change at once, and only once per ``tag``. A dimension without a new key isn't written.
+    A ``sample`` that covers the records spares the scan that plans how their numbering is spread over tasks.
     """
     if tag and warehouse.holds(tag):
         return
@@ -38,7 +41,7 @@ def append_records(
     mentions = star.first_mentions(records, order)
     in_order, last_id, *additions = run_together(
         warehouse.spark,
-        lambda: star.numbered(records, order, mentions.record_count),
+        lambda: star.numbered(records, order, mentions.record_count, sample),
         warehouse.last_fact_id,
         lambda: unseen(SHIPS, star.ships_as_first_reported(mentions.ships, order)),
         lambda: unseen(ROUTES, star.routes(mentions.routes)),

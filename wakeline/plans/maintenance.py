@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, with_grades
 from wakeline.functions.numeric import all_of
+from wakeline.operators.hot_groups import Sample, draw_sample
 from wakeline.operators.joins import lookup
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.reshape import nans_as_nulls
@@ -25,27 +26,41 @@ def regrade_facts(warehouse: ParquetWarehouse, thresholds: Thresholds = DEFAULT_
     warehouse.rewrite({FACTS: with_grades(warehouse.read(FACTS), thresholds)})
 
 
-def unloaded_records(records: DataFrame, facts: DataFrame, months: DataFrame) -> DataFrame:
+def unloaded_records(
+    records: DataFrame, facts: DataFrame, months: DataFrame, sample: Sample | None = None
+) -> DataFrame:
     """The records that the facts don't account for.
 
     If a content is stored s times, its first s records count as loaded. Stored copies enter one
     running balance per content as a debt, and each record pays off one; the rest are new.
+    ``sample`` is one of the records, if it was drawn already. It only decides how the work is spread.
     """
     labelled = lookup(facts, months.select("month_id", "month"), ["month_id"])
     stored = labelled.select(*RECORD_CONTENT, F.col("id").alias("src_seq"), F.lit(-1).alias("sign"))
-    entries = records.withColumn("sign", F.lit(1)).unionByName(stored, allowMissingColumns=True)
-    by_content = OrderedGroups.of(nans_as_nulls(entries), RECORD_CONTENT, ["sign", "src_seq"])
+    of_records, of_stored = sample or _sample_records(records), draw_sample(stored)
+    row_count = of_records.row_count + of_stored.row_count
+    of_both = Sample(_entries(of_records.rows, of_stored.rows), of_stored.fraction, row_count)
+    by_content = OrderedGroups.of(_entries(records, stored), RECORD_CONTENT, ["sign", "src_seq"], sample=of_both)
     balanced = by_content.running_totals({"balance": F.col("sign")}).rows
     return balanced.where(F.col("balance") > 0).select(*records.columns)
 
 
+def _entries(records: DataFrame, stored: DataFrame) -> DataFrame:
+    return nans_as_nulls(records.withColumn("sign", F.lit(1)).unionByName(stored, allowMissingColumns=True))
+
+
+def _sample_records(records: DataFrame) -> Sample:
+    return draw_sample(records.select("src_seq", *RECORD_CONTENT))
+
+
 def append_unloaded(
     warehouse: ParquetWarehouse, records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Reconcile a re-read source with the warehouse: append the records it lacks, and return them."""
     facts, months = warehouse.read(FACTS), warehouse.read(MONTHS)
-    unloaded = materialize(unloaded_records(records, facts, months))
-    append_records(warehouse, unloaded, thresholds=thresholds)
+    sample = _sample_records(records)
+    unloaded = materialize(unloaded_records(records, facts, months, sample))
+    append_records(warehouse, unloaded, thresholds=thresholds, sample=sample)
     return unloaded
 
 

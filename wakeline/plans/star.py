@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.dates import month_number
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, with_grades
 from wakeline.operators.dedup import first_labels
+from wakeline.operators.hot_groups import Sample
 from wakeline.operators.joins import join_matching_nulls, lookup
 from wakeline.operators.ordered import OrderedGroups, number_by_counter, number_rows
 from wakeline.schema import FACT_VALUES, GRADES, KPIS, SHIP_COLUMNS
@@ -106,11 +107,11 @@ def with_load_time(facts: DataFrame) -> DataFrame:
     return facts.withColumn("created_at", F.lit(now.isoformat()).cast("timestamp_ntz"))
 
 
-def numbered(records: DataFrame, order: Sequence[str], record_count: int) -> DataFrame:
+def numbered(records: DataFrame, order: Sequence[str], record_count: int, sample: Sample | None = None) -> DataFrame:
     """The records with an ``id`` from 1 in source order. Lines of files get theirs without being sorted."""
     if tuple(order) == FILE_ORDER:
         return number_by_counter(records, order, "id")
-    return OrderedGroups.of(records, [], order, record_count).numbered("id").rows
+    return OrderedGroups.of(records, [], order, record_count, sample).numbered("id").rows
 
 
 def keyed_facts(
