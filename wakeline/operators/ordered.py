@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +35,10 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     hot: HotGroups
+    # For rows without keys: how many of ``sliced`` have each value of ``slice_column``, if that is known.
+    slice_sizes: Mapping[int, int] | None = None
+
+    slice_column: ClassVar[str] = _SLICE
 
     @classmethod
     def of(
@@ -57,7 +63,12 @@ class OrderedGroups:
         return self.hot.row_count
 
     def numbered(self, name: str, after: int = 0) -> OrderedGroups:
-        """Number each group's rows on from ``after``, without gaps."""
+        """Number each group's rows on from ``after``, without gaps. Known ``slice_sizes`` spare a scan and a join."""
+        if self.slice_sizes and not self.keys:
+            sizes = [self.slice_sizes.get(nth, 0) for nth in range(max(self.slice_sizes))]
+            starts = _array_literal([str(start) for start in accumulate(sizes, initial=after)], "bigint")
+            number = F.get(F.expr(starts), _SLICE) + F.row_number().over(self._in_slice())
+            return replace(self, sliced=self.sliced.withColumn(name, number))
         counted = self.running_totals({name: F.lit(1)})
         return replace(self, sliced=counted.sliced.withColumn(name, F.col(name) + after))
 
@@ -177,9 +188,11 @@ class OrderedGroups:
         return join_matching_nulls(rows, F.broadcast(renamed), slice_key, "left")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, row_count: int | None = None
+) -> DataFrame:
     """Number all rows in the given unique order, counting on from ``after`` without gaps."""
-    return OrderedGroups.of(rows, [], order).numbered(name, after).rows
+    return OrderedGroups.of(rows, [], order, row_count).numbered(name, after).rows
 
 
 def number_by_counter(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from wakeline.plans import star
 from wakeline.plans.star import DIMENSION_KEYS, FACTS, MONTHS, ROUTES, SHIPS, SOURCE_ORDER
 from wakeline.plans.warehouse import Warehouse
 from wakeline.session import run_together
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import materialize_counted
 
 
 def append_records(
@@ -31,17 +31,18 @@ def append_records(
         return
 
     def unless_empty(rows: DataFrame) -> DataFrame | None:
-        return None if rows.isEmpty() else rows
+        stored, count = materialize_counted(rows)
+        return stored if count else None
 
     def unseen(dimension: str, rows: DataFrame) -> DataFrame | None:
         key = DIMENSION_KEYS[dimension]
-        return unless_empty(materialize(rows.where(F.isnotnull(key)).join(warehouse.read(dimension), key, "left_anti")))
+        return unless_empty(rows.where(F.isnotnull(key)).join(warehouse.read(dimension), key, "left_anti"))
 
     known_months, last_month_id = warehouse.read(MONTHS), warehouse.last_month_id()
-    mentions = star.first_mentions(records, order)
+    mentions = star.first_mentions(records, order, star.source_slices(records, order, sample))
     in_order, last_id, *additions = run_together(
         warehouse.spark,
-        lambda: star.numbered(records, order, mentions.record_count, sample),
+        lambda: star.numbered(records, order, mentions.record_count, mentions.slices),
         warehouse.last_fact_id,
         lambda: unseen(SHIPS, star.ships_as_first_reported(mentions.ships, order)),
         lambda: unseen(ROUTES, star.routes(mentions.routes)),

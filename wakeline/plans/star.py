@@ -5,6 +5,7 @@ line number. It decides which month gets which key, and which record describes a
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from wakeline.functions.dates import month_number
 from wakeline.functions.kpis import DEFAULT_THRESHOLDS, Thresholds, with_grades
 from wakeline.operators.dedup import first_labels
-from wakeline.operators.hot_groups import Sample
+from wakeline.operators.hot_groups import Sample, draw_sample
 from wakeline.operators.joins import join_matching_nulls, lookup
 from wakeline.operators.ordered import OrderedGroups, number_by_counter, number_rows
 from wakeline.schema import FACT_VALUES, GRADES, KPIS, SHIP_COLUMNS
 from wakeline.sources.csv_files import FILE_ORDER
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import materialize, materialize_counted
 
 SHIPS, ROUTES, MONTHS, FACTS = "ship_dimension", "route_dimension", "month_dimension", "fuel_fact"
 DIMENSION_KEYS = {SHIPS: "ship_id", ROUTES: "route_id", MONTHS: "month_id"}
@@ -38,6 +39,8 @@ class Mentions(NamedTuple):
     routes: DataFrame
     months: DataFrame
     record_count: int
+    # The records' slices with their sizes, if they were cut beforehand.
+    slices: OrderedGroups | None = None
 
 
 def ship_variants(records: DataFrame) -> DataFrame:
@@ -60,23 +63,41 @@ def month_labels(records: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> Dat
     return first_labels(records, ["month"], [], order)
 
 
-def first_mentions(records: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> Mentions:
-    """Reduce the records, in one scan, to what all three dimensions are built from."""
+def source_slices(records: DataFrame, order: Sequence[str], sample: Sample | None = None) -> OrderedGroups | None:
+    """Cut the records into the slices in which they are :func:`numbered`. Lines of files need none."""
+    if tuple(order) == FILE_ORDER:
+        return None
+    return OrderedGroups.of(records, [], order, sample=sample or draw_sample(records.select(*order)))
+
+
+def first_mentions(
+    records: DataFrame, order: Sequence[str] = SOURCE_ORDER, slices: OrderedGroups | None = None
+) -> Mentions:
+    """Reduce the records, in one scan, to what all three dimensions are built from.
+
+    Given their :func:`source_slices`, the same scan counts the records of each slice.
+    """
     *outer, inner = order
     labels = {SHIPS: SHIP_COLUMNS, ROUTES: ["route_id"], MONTHS: ["month"]}
+    if slices:
+        records, labels = slices.sliced, labels | {FACTS: [slices.slice_column]}
     all_labels = [name for own in labels.values() for name in own]
-    dimension = F.coalesce(*[F.when(F.grouping(own[0]) == 0, name) for name, own in labels.items()])
+    table = F.coalesce(*[F.when(F.grouping(own[0]) == 0, name) for name, own in labels.items()])
     shrunk = records.groupingSets([[*own, *outer] for own in labels.values()], *all_labels, *outer).agg(
-        dimension.alias("dimension"), F.min(inner).alias(inner), F.count("*").alias("records")
-    )
-    firsts = materialize(
-        shrunk.groupBy("dimension", *all_labels).agg(
-            F.min(F.struct(*order)).alias("place"), F.sum("records").alias("records")
-        )
+        table.alias("table"), F.min(inner).alias(inner), F.count("*").alias("records")
     )
-    parts = {name: firsts.where(F.col("dimension") == name) for name in labels}
-    record_count = parts[MONTHS].agg(F.sum("records")).first()[0] or 0
-    return Mentions(*[parts[name].select(*own, "place.*") for name, own in labels.items()], record_count)
+    firsts = shrunk.select("table", *all_labels, F.struct(*order).alias("place"), "records")
+    if outer:
+        by_label = firsts.groupBy("table", *all_labels)
+        firsts = by_label.agg(F.min("place").alias("place"), F.sum("records").alias("records"))
+    firsts = materialize(firsts)
+    parts = {name: firsts.where(F.col("table") == name) for name in labels}
+    mentioned = [parts[name].select(*labels[name], "place.*") for name in (SHIPS, ROUTES, MONTHS)]
+    if not slices:
+        return Mentions(*mentioned, parts[MONTHS].agg(F.sum("records")).first()[0] or 0)
+    # At most two slices per cut, and MAX_SLICES bounds the cuts whatever the size of the input.
+    sizes = dict(parts[FACTS].select(slices.slice_column, "records").collect())
+    return Mentions(*mentioned, sum(sizes.values()), replace(slices, slice_sizes=sizes))
 
 
 def months(
@@ -86,7 +107,8 @@ def months(
     labels = month_labels(records, order)
     if known is not None:
         labels = join_matching_nulls(labels, known.select("month"), ["month"], "left_anti")
-    keyed = number_rows(materialize(labels), order, "month_id", after)
+    labels, label_count = materialize_counted(labels)
+    keyed = number_rows(labels, order, "month_id", after, label_count)
     return keyed.select("month_id", "month", month_number("month").alias("month_num"))
 
 
@@ -107,11 +129,13 @@ def with_load_time(facts: DataFrame) -> DataFrame:
     return facts.withColumn("created_at", F.lit(now.isoformat()).cast("timestamp_ntz"))
 
 
-def numbered(records: DataFrame, order: Sequence[str], record_count: int, sample: Sample | None = None) -> DataFrame:
+def numbered(
+    records: DataFrame, order: Sequence[str], record_count: int, slices: OrderedGroups | None = None
+) -> DataFrame:
     """The records with an ``id`` from 1 in source order. Lines of files get theirs without being sorted."""
     if tuple(order) == FILE_ORDER:
         return number_by_counter(records, order, "id")
-    return OrderedGroups.of(records, [], order, record_count, sample).numbered("id").rows
+    return (slices or OrderedGroups.of(records, [], order, record_count)).numbered("id").rows
 
 
 def keyed_facts(

@@ -57,9 +57,10 @@ def create_statement(table: str) -> str:
     return f"CREATE TABLE {table} ({', '.join(parts)})"
 
 
-def highest(rows: DataFrame, key: str) -> int:
-    """The largest value of an integer key, or 0 if there is none."""
-    return rows.agg(F.max(key)).first()[0] or 0
+def highest(rows: DataFrame, key: str, *more_keys: str) -> int | list[int]:
+    """The largest value of an integer key, or 0 if there is none. Several keys give a list, from one scan."""
+    values = [value or 0 for value in rows.agg(*map(F.max, (key, *more_keys))).first()]
+    return values if more_keys else values[0]
 
 
 class Warehouse(ABC):
@@ -126,6 +127,8 @@ class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # The highest keys of the facts, under the folder of the write after which they were scanned.
+        self._scanned_keys: dict[str, dict[str, int]] = {}
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
@@ -151,7 +154,7 @@ class ParquetWarehouse(Warehouse):
     def last_month_id(self) -> int:
         # Orphaned facts count too: they would change month if a new label took their key.
         noted = self.table(FACTS).notes().get("last_month_id")
-        return max(super().last_month_id(), highest(self.read(FACTS), "month_id") if noted is None else noted)
+        return max(super().last_month_id(), self._highest_in_facts("month_id") if noted is None else noted)
 
     def remove_facts(self, ids: DataFrame) -> None:
         """Rewrite the facts without those of the given ``id``. Their ids are never handed out again."""
@@ -160,7 +163,7 @@ class ParquetWarehouse(Warehouse):
 
     def last_fact_id(self) -> int:
         noted = self.table(FACTS).notes().get("last_id")
-        return highest(self.read(FACTS), "id") if noted is None else noted
+        return self._highest_in_facts("id") if noted is None else noted
 
     def describe(self) -> DataFrame:
         """One row per column of the four tables: how it is declared and how full it is."""
@@ -170,6 +173,16 @@ class ParquetWarehouse(Warehouse):
         self.table(name).create(declared_schema(name))
         return self.table(name).schema().names
 
+    def _highest_in_facts(self, key: str) -> int:
+        """A load needs both ``id`` and ``month_id``, so one scan finds them. They hold until the next write."""
+        keys, table = ("id", "month_id"), self.table(FACTS)
+        if not set(keys) <= set(table.schema().names):
+            return highest(self.read(FACTS), key)
+        latest = table.live_folders()[0]
+        if latest not in self._scanned_keys:
+            self._scanned_keys = {latest: dict(zip(keys, highest(self.read(FACTS), *keys)))}
+        return self._scanned_keys[latest][key]
+
     def _write(self, star: Star, write: Callable[[Table, DataFrame], None]) -> None:
         commit = uuid.uuid4().hex
         writes = {
