stream_message_ingest: stop repeating work on a batch

Symptom: Much of each batch was parsed twice, and all of it was hashed and shuffled again to find a few redeliveries.
Evidence: Ingesting 299,812 deliveries read 1,580,962 rows in 27 stages. Two writes raced to fill the batch's cache and parsed 187,381 rows again; 141,732 keys were written out and read back for the lookup.
Fix: One write fills the cache, which now holds each digest instead of the readable text. Repeats are dropped on the join's own key, and a large batch looks up only messages sent no later than the newest stored one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 476 -> 466 s, shuffle 1.09 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 211 -> 117 MB; at 6 GB of input CPU 1408 -> 1121 s, shuffle 6.52 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 23.79 -> 7.69 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 531 -> 450 s, shuffle 1.09 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.28 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 211 -> 117 MB.

@@ -48,15 +48,21 @@ def lookup(
     return joined.drop(_SALT)
 
 
-def keys_already_stored(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
+def keys_already_stored(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition: str, time_key: str | None = None
+) -> DataFrame:
     """The keys of a batch that a much larger table holds.
 
     Only the batch's values of the ``partition`` column are read, and they aren't shuffled while the
-    batch's keys fit a broadcast.
+    batch's keys fit a broadcast. A larger batch first drops the keys whose ``time_key`` is later than
+    every stored one. They can't match, and in a log they are most of the batch.
     """
     partitions = batch.agg(F.collect_set(partition)).first()[0]
     nearby = stored.where(F.col(partition).isin(partitions)).select(*keys)
-    return lookup(nearby, batch.select(*keys).distinct(), keys, "left_semi").distinct()
+    candidates = batch.select(*keys)
+    if time_key and not fits_broadcast(candidates):
+        candidates = candidates.where(F.col(time_key) <= nearby.agg(F.max(time_key)).scalar())
+    return lookup(nearby, candidates.distinct(), keys, "left_semi").distinct()
 
 
 def _scatter(rows: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from wakeline.functions.dates import seconds_between
 from wakeline.functions.kpis import with_grades
 from wakeline.operators.dedup import keep_last
 from wakeline.operators.joins import keys_already_stored
-from wakeline.schema import SOURCE_COLUMNS
+from wakeline.schema import MEASURES, SOURCE_COLUMNS
 from wakeline.session import run_together
 from wakeline.sources.messages import READABLE, UNREADABLE, WITHDRAWAL, parse_messages
 from wakeline.sources.table import MergeTable, Table
@@ -38,28 +38,35 @@ class MessageIngest(StreamJob):
         return self.table("unreadable_deliveries")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream)
+        digested = parse_messages(stream).withColumn("payload_digest", F.unhex(F.sha2("payload", 256)))
+        # Only the quarantine needs the text from here on, so the cached batch does without the rest.
+        return digested.withColumn("payload", F.when(F.col("status") == UNREADABLE, F.col("payload")))
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        unreadable = batch.where(F.col("status") == UNREADABLE).drop("status", *SOURCE_COLUMNS)
+        unreadable = batch.where(F.col("status") == UNREADABLE).drop("status", "payload_digest", *SOURCE_COLUMNS)
         readable = batch.where(F.col("status") == READABLE)
-        run_together(
+        # Two writes at once would both parse the batch. So one fills its cache while the stored files are listed.
+        _, stored = run_together(
             self.spark,
             lambda: self.quarantine.append(unreadable, tag),
-            lambda: self.messages.append(with_grades(self._unseen(readable)), tag),
+            lambda: self.messages.read() if self.messages.exists() else None,
         )
+        self.messages.append(with_grades(self._unseen(readable, stored)), tag)
 
     def result(self) -> DataFrame:
         return self.messages.read().drop("payload_digest", "sent_month")
 
-    def _unseen(self, readable: DataFrame) -> DataFrame:
-        deliveries = readable.withColumns(
-            {"payload_digest": F.unhex(F.sha2("payload", 256)), "sent_month": F.trunc("sent_at", "month")}
-        ).select(*self._IDENTITY, *SOURCE_COLUMNS, "sent_month")
-        if not self.messages.exists():
-            return deliveries.distinct()
-        stored = keys_already_stored(self.messages.read(), deliveries, self._IDENTITY, "sent_month")
-        return deliveries.distinct().join(stored, self._IDENTITY, "left_anti")
+    def _unseen(self, readable: DataFrame, stored: DataFrame | None) -> DataFrame:
+        # Adding zero stores -0.0 as 0.0.
+        deliveries = readable.withColumns({name: F.col(name) + 0.0 for name in MEASURES}).select(
+            *self._IDENTITY, *SOURCE_COLUMNS, F.trunc("sent_at", "month").alias("sent_month")
+        )
+        # The identity decides all other columns, and its shuffle serves the join too.
+        messages = deliveries.dropDuplicates(self._IDENTITY)
+        if stored is None:
+            return messages
+        redelivered = keys_already_stored(stored, deliveries, self._IDENTITY, "sent_month", time_key="sent_at")
+        return messages.join(redelivered, self._IDENTITY, "left_anti")
 
 
 class CurrentReports(StreamJob):
